@@ -126,7 +126,9 @@ def _touched(changes: DataFrame, keys: list[str]) -> DataFrame:
 
 def _split(target: DataFrame, touched: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Target rows of keys the load touches, and the rest (passed through)."""
-    return (target.join(touched, keys, "left_semi"), target.join(touched, keys, "left_anti"))
+    cols = target.columns
+    return (target.join(touched, keys, "left_semi").select(*cols),
+            target.join(touched, keys, "left_anti").select(*cols))
 
 
 def merge_latest(target: DataFrame, changes: DataFrame, keys: str | list[str],
@@ -170,7 +172,7 @@ def merge_tracked_history(target: DataFrame, change_log: DataFrame, changes: Dat
     """
     keys = _as_list(keys)
     touched = _touched(changes, keys)
-    untouched = target.join(touched, keys, "left_anti")
-    rebuilt = tracked_history(change_log.join(touched, keys, "left_semi"),
+    untouched = target.join(touched, keys, "left_anti").select(*target.columns)
+    rebuilt = tracked_history(change_log.join(touched, keys, "left_semi").select(*change_log.columns),
                               keys, sequence, tracked, carried)
     return untouched.unionByName(rebuilt.select(*target.columns))

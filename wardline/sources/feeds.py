@@ -91,7 +91,7 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -100,7 +100,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """Path a file stream can list: the directory itself, or a one-file glob."""
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return path
     # The file stream source only lists directories or globs; the bracket
     # class matches the final character literally, so the glob names one file.
