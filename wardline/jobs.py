@@ -164,59 +164,115 @@ def gold_transactions_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- reports ---------------------------------------------------------------
 
+_CHARGE_COLUMNS = ["fk_provider_id", "fk_dept_id", "amount", "service_date"]
+
+
 def charges_by_provider_dept(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.charges_by_provider_dept(gold_transactions(spark, source_dir),
-                                            gold_providers(spark, source_dir),
-                                            gold_department(spark, source_dir))
+    return reports.charges_by_provider_dept(
+        clean_transaction_versions(spark, source_dir, _CHARGE_COLUMNS),
+        gold_providers(spark, source_dir), gold_department(spark, source_dir))
 
 
 def monthly_charges_by_provider_dept(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
-    return reports.monthly_charges_by_provider_dept(gold_transactions(spark, source_dir),
-                                                    gold_providers(spark, source_dir),
-                                                    gold_department(spark, source_dir), year)
+    return reports.monthly_charges_by_provider_dept(
+        clean_transaction_versions(spark, source_dir, _CHARGE_COLUMNS),
+        gold_providers(spark, source_dir), gold_department(spark, source_dir), year)
 
 
 def charges_by_provider_dept_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.charges_by_provider_dept(gold_transactions_latest(spark, source_dir),
-                                            gold_providers(spark, source_dir),
-                                            gold_department(spark, source_dir))
+    return reports.charges_by_provider_dept(
+        latest_clean_transactions(spark, source_dir, _CHARGE_COLUMNS),
+        gold_providers(spark, source_dir), gold_department(spark, source_dir))
 
 
 def monthly_charges_latest(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
-    return reports.monthly_charges_by_provider_dept(gold_transactions_latest(spark, source_dir),
-                                                    gold_providers(spark, source_dir),
-                                                    gold_department(spark, source_dir), year)
+    return reports.monthly_charges_by_provider_dept(
+        latest_clean_transactions(spark, source_dir, _CHARGE_COLUMNS),
+        gold_providers(spark, source_dir), gold_department(spark, source_dir), year)
+
+
+# Columns every published transaction needs: key, sequence, flag and the
+# inputs of the three foreign keys.
+_TX_BASE = ["transaction_id", "src_modified_date", "is_quarantined", "data_source",
+            "src_patient_id", "src_provider_id", "src_dept_id"]
+_FK_SOURCES = {"fk_patient_id": "src_patient_id", "fk_provider_id": "src_provider_id",
+               "fk_dept_id": "src_dept_id"}
+
+
+def narrow_transactions(src: DataFrame, columns: list[str] | None) -> DataFrame:
+    """Keep only what a consumer reads (plus key, sequence and flag).
+
+    The latest-row step packs its input into one struct, which Catalyst cannot
+    prune afterwards; narrowing first lets the Parquet scans read only these
+    columns. Rows tied on key and sequence may then resolve to a different
+    (equally valid) row than in the full-width table.
+    """
+    if not columns:
+        return src
+    wanted = [_FK_SOURCES.get(c, c) for c in columns]
+    keep = list(dict.fromkeys(_TX_BASE + [c for c in wanted if c in src.columns]
+                              + ([LOAD_TIME] if LOAD_TIME in src.columns else [])))
+    return src.select(*keep)
+
+
+def latest_clean_transactions(spark: SparkSession, source_dir: str,
+                              columns: list[str] | None = None) -> DataFrame:
+    """gold_transactions_latest, optionally narrowed to ``columns``."""
+    src = narrow_transactions(transactions_src(spark, source_dir), columns)
+    return hospital.gold_transactions_latest(src)
+
+
+def clean_transaction_versions(spark: SparkSession, source_dir: str,
+                               columns: list[str] | None = None) -> DataFrame:
+    """gold_transactions (one load), optionally narrowed to ``columns``."""
+    src = narrow_transactions(transactions_src(spark, source_dir), columns)
+    return hospital.gold_transactions(hospital.silver_transactions(src))
 
 
-def _latest_report(fn):
+def _latest_report(fn, columns: list[str]):
     def job(spark: SparkSession, source_dir: str, *args, **kwargs) -> DataFrame:
-        return fn(gold_transactions_latest(spark, source_dir), *args, **kwargs)
+        return fn(latest_clean_transactions(spark, source_dir, columns), *args, **kwargs)
     job.__name__ = fn.__name__
     job.__doc__ = f"{fn.__doc__ or fn.__name__} (over the latest clean transactions)"
     return job
 
 
-charges_by_provider_key = _latest_report(reports.charges_by_provider_key)
-department_charge_share = _latest_report(reports.department_charge_share)
-provider_monthly_rank = _latest_report(reports.provider_monthly_rank)
-top_icd_codes_by_charges = _latest_report(reports.top_icd_codes_by_charges)
-charges_by_payor_month = _latest_report(reports.charges_by_payor_month)
-paid_vs_charged_by_provider = _latest_report(reports.paid_vs_charged_by_provider)
-unpaid_claims_aging = _latest_report(reports.unpaid_claims_aging)
-collection_rate_by_payor = _latest_report(reports.collection_rate_by_payor)
-claim_rollup = _latest_report(reports.claim_rollup)
-payment_lag_by_payor = _latest_report(reports.payment_lag_by_payor)
-patient_lifetime_charges = _latest_report(reports.patient_lifetime_charges)
-daily_charges_running = _latest_report(reports.daily_charges_running)
-late_transactions = _latest_report(reports.late_transactions)
-approx_distinct_patients_by_dept = _latest_report(reports.approx_distinct_patients_by_dept)
-approx_distinct_claims_by_payor_month = _latest_report(reports.approx_distinct_claims_by_payor_month)
-approx_amount_quantiles_by_provider = _latest_report(reports.approx_amount_quantiles_by_provider)
+_AMOUNTS = ["amount", "paid_amount"]
+charges_by_provider_key = _latest_report(reports.charges_by_provider_key,
+                                         ["fk_provider_id", "fk_dept_id", "amount"])
+department_charge_share = _latest_report(reports.department_charge_share,
+                                         ["data_source", "fk_dept_id", "amount"])
+provider_monthly_rank = _latest_report(reports.provider_monthly_rank,
+                                       ["service_date", "fk_provider_id", "amount"])
+top_icd_codes_by_charges = _latest_report(reports.top_icd_codes_by_charges, ["icd_code", "amount"])
+charges_by_payor_month = _latest_report(reports.charges_by_payor_month,
+                                        ["payor_id", "line_of_business", "service_date", *_AMOUNTS])
+paid_vs_charged_by_provider = _latest_report(reports.paid_vs_charged_by_provider,
+                                             ["fk_provider_id", "paid_date", *_AMOUNTS])
+unpaid_claims_aging = _latest_report(reports.unpaid_claims_aging,
+                                     ["amount_type", "paid_date", "service_date", "amount"])
+collection_rate_by_payor = _latest_report(reports.collection_rate_by_payor,
+                                          ["amount_type", "service_date", "payor_id", *_AMOUNTS])
+claim_rollup = _latest_report(reports.claim_rollup, ["src_claim_id", "paid_date", *_AMOUNTS])
+payment_lag_by_payor = _latest_report(reports.payment_lag_by_payor,
+                                      ["paid_date", "service_date", "payor_id", "line_of_business"])
+patient_lifetime_charges = _latest_report(reports.patient_lifetime_charges,
+                                          ["fk_patient_id", "service_date", *_AMOUNTS])
+daily_charges_running = _latest_report(reports.daily_charges_running, ["service_date", "amount"])
+late_transactions = _latest_report(reports.late_transactions,
+                                   ["src_insert_date", "service_date", "amount"])
+approx_distinct_patients_by_dept = _latest_report(reports.approx_distinct_patients_by_dept,
+                                                  ["fk_dept_id", "fk_patient_id"])
+approx_distinct_claims_by_payor_month = _latest_report(
+    reports.approx_distinct_claims_by_payor_month, ["src_claim_id", "service_date", "payor_id"])
+approx_amount_quantiles_by_provider = _latest_report(reports.approx_amount_quantiles_by_provider,
+                                                     ["amount", "fk_provider_id"])
 
 
 def encounter_charge_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.encounter_charge_rollup(gold_encounters(spark, source_dir),
-                                           gold_transactions_latest(spark, source_dir))
+    return reports.encounter_charge_rollup(
+        gold_encounters(spark, source_dir),
+        latest_clean_transactions(spark, source_dir, ["src_encounter_id", "amount"]))
 
 
 def encounters_without_patient(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,12 +310,13 @@ def departments_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def provider_department_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.provider_department_mismatch(gold_transactions_latest(spark, source_dir),
-                                                providers_deduplicated(spark, source_dir))
+    return reports.provider_department_mismatch(
+        latest_clean_transactions(spark, source_dir, ["fk_provider_id", "fk_dept_id"]),
+        providers_deduplicated(spark, source_dir))
 
 
 def orphan_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.orphan_transactions(gold_transactions_latest(spark, source_dir),
+    return reports.orphan_transactions(latest_clean_transactions(spark, source_dir, ["data_source"]),
                                        gold_providers(spark, source_dir),
                                        gold_department(spark, source_dir),
                                        gold_patient(spark, source_dir))

@@ -86,6 +86,7 @@ class Refresh:
     load_time: str = field(default_factory=hospital.load_time_text)
     year: int = 2024
     max_files_per_trigger: int | None = None
+    _schemas: dict = field(default_factory=dict, repr=False)
 
     # --- rules -------------------------------------------------------------
 
@@ -108,6 +109,9 @@ class Refresh:
 
     def conform_stream(self, spec: FeedSpec, rules: list[Rule] | None = None) -> dict:
         """Stream both feeds of ``spec`` into its append table; returns per-batch metrics."""
+        return self._finish_conform(*self._start_conform(spec, rules))
+
+    def _start_conform(self, spec: FeedSpec, rules: list[Rule] | None = None):
         rules = rules if rules is not None else rules_by_tag(self.rules_table(), spec.tags)
         frames = {src: feeds.stream_feed(self.spark, self.source_dir, src, self.max_files_per_trigger)
                   for src in spec.sources}
@@ -115,9 +119,11 @@ class Refresh:
         observed = df.observe(f"{spec.name}_rules", *rule_pass_counts(rules))
         query = (observed.writeStream.format("parquet").partitionBy(FLAG)
                  .option("checkpointLocation", self.warehouse.checkpoint_path(spec.name))
-                 .queryName(f"conform_{spec.name}_{id(self)}")
                  .trigger(availableNow=True)
                  .start(self.warehouse.table_path(spec.name)))
+        return spec, rules, query
+
+    def _finish_conform(self, spec: FeedSpec, rules: list[Rule], query) -> dict:
         query.awaitTermination()
         return self._store_metrics(spec.name, rules, query.recentProgress)
 
@@ -136,9 +142,13 @@ class Refresh:
                 .coalesce(1).write.mode("overwrite").parquet(path)
         return out
 
+    def conformed_schema(self, name: str) -> T.StructType:
+        if name not in self._schemas:
+            self._schemas[name] = conformed_schema(self.spark, self.source_dir, hospital.SPECS[name])
+        return self._schemas[name]
+
     def conformed(self, name: str) -> DataFrame:
-        spec = hospital.SPECS[name]
-        return self.warehouse.read_append(name, conformed_schema(self.spark, self.source_dir, spec))
+        return self.warehouse.read_append(name, self.conformed_schema(name))
 
     def expectation_metrics(self) -> DataFrame:
         """Per feed and rule, passes and failures summed over every stored load."""
@@ -159,7 +169,12 @@ class Refresh:
     # --- change targets -------------------------------------------------------
 
     def _change_stream(self, source: str, target: str, merge) -> SnapshotTable:
-        schema = self.conformed(source).schema
+        table, query = self._start_change_stream(source, target, merge)
+        query.awaitTermination()
+        return table
+
+    def _start_change_stream(self, source: str, target: str, merge):
+        schema = self.conformed_schema(source)
         history = target != "silver_patients"
         table = self.warehouse.snapshot(target, with_history_schema(schema) if history else schema)
         table.create_empty(table.schema)
@@ -175,31 +190,43 @@ class Refresh:
                  .foreachBatch(apply)
                  .option("checkpointLocation", self.warehouse.checkpoint_path(target))
                  .trigger(availableNow=True).start())
-        query.awaitTermination()
-        return table
+        return table, query
+
+    # Change targets: (source table, merge of one micro-batch into the target).
+    CHANGE_TARGETS = {
+        "silver_transactions": ("transactions_src", lambda cur, b: changes.merge_load_versions(
+            cur, b, hospital.TRANSACTION_KEY, LOAD_TIME, "src_modified_date")),
+        "silver_patients": ("patient_src", lambda cur, b: changes.merge_latest(
+            cur, b, hospital.PATIENT_KEY, "modified_date")),
+        "silver_encounters": ("encounters_src", lambda cur, b: changes.merge_load_versions(
+            cur, b, hospital.ENCOUNTER_KEY, LOAD_TIME, "src_modified_date")),
+    }
+
+    def change_target(self, target: str) -> SnapshotTable:
+        source, merge = self.CHANGE_TARGETS[target]
+        return self._change_stream(source, target, merge)
 
     def silver_transactions(self) -> SnapshotTable:
-        return self._change_stream("transactions_src", "silver_transactions", lambda cur, b: (
-            changes.merge_load_versions(cur, b, hospital.TRANSACTION_KEY, LOAD_TIME, "src_modified_date")))
+        return self.change_target("silver_transactions")
 
     def silver_encounters(self) -> SnapshotTable:
-        return self._change_stream("encounters_src", "silver_encounters", lambda cur, b: (
-            changes.merge_load_versions(cur, b, hospital.ENCOUNTER_KEY, LOAD_TIME, "src_modified_date")))
+        return self.change_target("silver_encounters")
 
     def silver_patients(self) -> SnapshotTable:
-        return self._change_stream("patient_src", "silver_patients", lambda cur, b: (
-            changes.merge_latest(cur, b, hospital.PATIENT_KEY, "modified_date")))
+        return self.change_target("silver_patients")
 
     # --- gold ----------------------------------------------------------------
 
     def gold_stream(self, silver: str, gold: str) -> None:
         """Append the clean rows of an append-only silver table to its gold table."""
-        schema = self.conformed(silver).schema
+        self._start_gold_stream(silver, gold).awaitTermination()
+
+    def _start_gold_stream(self, silver: str, gold: str):
+        schema = self.conformed_schema(silver)
         clean = self.warehouse.stream_append(silver, schema).where(~F.col(FLAG))
-        query = (clean.writeStream.format("parquet")
-                 .option("checkpointLocation", self.warehouse.checkpoint_path(gold))
-                 .trigger(availableNow=True).start(self.warehouse.table_path(gold)))
-        query.awaitTermination()
+        return (clean.writeStream.format("parquet")
+                .option("checkpointLocation", self.warehouse.checkpoint_path(gold))
+                .trigger(availableNow=True).start(self.warehouse.table_path(gold)))
 
     def gold_snapshot(self, silver: str, gold: str, publish) -> DataFrame:
         """Publish from the latest change-target snapshot, as the same version number."""
@@ -213,7 +240,7 @@ class Refresh:
     def gold(self, name: str) -> DataFrame:
         if name in ("gold_department", "gold_providers"):
             silver = "silver_department" if name == "gold_department" else "silver_providers"
-            return self.warehouse.read_append(name, self.conformed(silver).schema)
+            return self.warehouse.read_append(name, self.conformed_schema(silver))
         return self.warehouse.snapshot(name).read()
 
     # --- reports ---------------------------------------------------------------
@@ -227,25 +254,33 @@ class Refresh:
     # --- the whole refresh -------------------------------------------------------
 
     def run(self) -> DataFrame:
-        """Run every step in order; returns (table_name, row_count) per step."""
+        """Run every step in order; returns (table_name, row_count) per step.
+
+        Steps that do not depend on each other run as concurrent streams in
+        the same session: the five conforming streams, then the three change
+        streams together with the two gold streams.
+        """
         counts: dict[str, int] = {}
         counts["rules_seed"] = self.seed_rules().count()
         rules = self.rules_table()
         # Each conforming step selects its rules from the table as it starts.
+        started = [self._start_conform(spec, rules_by_tag(rules, spec.tags)) for spec in CONFORM_STEPS]
+        for item in started:
+            self._finish_conform(*item)
         for spec in CONFORM_STEPS:
-            self.conform_stream(spec, rules_by_tag(rules, spec.tags))
             counts[spec.name] = self.conformed(spec.name).count()
-        self.silver_transactions()
-        self.silver_patients()
-        self.silver_encounters()
+        running = [self._start_change_stream(self.CHANGE_TARGETS[t][0], t, self.CHANGE_TARGETS[t][1])[1]
+                   for t in CHANGE_STEPS]
+        running += [self._start_gold_stream("silver_department", "gold_department"),
+                    self._start_gold_stream("silver_providers", "gold_providers")]
+        for query in running:
+            query.awaitTermination()
         for name in CHANGE_STEPS:
             counts[name] = self.warehouse.snapshot(name).read().count()
         counts["gold_patient"] = self.gold_snapshot("silver_patients", "gold_patient", hospital.clean).count()
-        self.gold_stream("silver_department", "gold_department")
         counts["gold_department"] = self.gold("gold_department").count()
         counts["gold_encounters"] = self.gold_snapshot("silver_encounters", "gold_encounters",
                                                        hospital.clean).count()
-        self.gold_stream("silver_providers", "gold_providers")
         counts["gold_providers"] = self.gold("gold_providers").count()
         counts["gold_transactions"] = self.gold_snapshot("silver_transactions", "gold_transactions",
                                                          hospital.gold_transactions).count()
