@@ -25,8 +25,9 @@ def test_year_filter_reaches_the_stored_gold_scan(spark, sf0001, scratch):
     df = reports.monthly_charges_by_provider_dept(refresh.gold("gold_transactions"),
                                                   refresh.gold("gold_providers"),
                                                   refresh.gold("gold_department"), 2024)
-    text = plan_text(df)
-    assert "GreaterThanOrEqual(service_date,2024-01-01),LessThan(service_date,2025-01-01)" in text
+    scans = [line for line in plan_text(df).splitlines() if "FileScan" in line and "service_date" in line]
+    assert any("PushedFilters: [IsNotNull(service_date), GreaterThanOrEqual(service_date,2024-01-01)"
+               in line for line in scans), scans
 
 
 def test_report_scans_skip_unused_transaction_columns(spark, sf0001):

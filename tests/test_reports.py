@@ -50,7 +50,8 @@ def test_monthly_report_sorts_null_names_first_and_filters_the_year(spark):
 
 def test_ranks_share_ties(spark):
     schema = "data_source string, service_date date, fk_provider_id string, amount decimal(18,2)"
-    rows = [("hos-a", D, p, Decimal(a)) for p, a in [("A", "5"), ("B", "5"), ("C", "4"), ("D", "3"), ("E", None)]]
+    rows = [("hos-a", D, p, Decimal(a) if a else None)
+            for p, a in [("A", "5"), ("B", "5"), ("C", "4"), ("D", "3"), ("E", None)]]
     got = sorted((r.fk_provider_id, r.rank) for r in
                  reports.provider_monthly_rank(spark.createDataFrame(rows, schema), 2024).collect())
     assert got == [("A", 1), ("B", 1), ("C", 3)]

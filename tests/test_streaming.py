@@ -60,5 +60,5 @@ def test_replayed_load_is_not_applied_twice(spark, sf0001, scratch):
     before = target.read().count()
     assert target.apply(src, 1) is False
     assert target.read().count() == before
-    assert sorted(map(tuple, target.read().collect())) == sorted(
-        map(tuple, jobs.transaction_history_from(src).select(*target.read().columns).collect()))
+    assert sorted(map(tuple, target.read().collect()), key=repr) == sorted(
+        map(tuple, jobs.transaction_history_from(src).select(*target.read().columns).collect()), key=repr)

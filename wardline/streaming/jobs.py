@@ -158,3 +158,16 @@ def stream_enrich_transactions(spark: SparkSession, source_dir: str, warehouse_r
     return live.enrich_transactions_stream(
         spark, source_dir, refresh.warehouse, refresh.rules_table(), refresh.load_time,
         refresh.gold("gold_providers"), refresh.gold("gold_department"))
+
+
+def expectation_metrics_by_load(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
+                                load_time: str | None = None) -> DataFrame:
+    """Per-rule pass and fail counts as each conforming stream recorded them, per micro-batch.
+
+    This is the side output of the conforming jobs: (feed, batch_id, load_time, rule, passed,
+    failed). Summed over batches it equals ``expectation_metrics`` over the same rows.
+    """
+    refresh = _refresh(spark, source_dir, "metrics", warehouse_root, load_time)
+    for spec in (DEPARTMENTS, PROVIDERS, TRANSACTIONS, PATIENTS, ENCOUNTERS):
+        refresh.conform_stream(spec)
+    return refresh.metrics_by_load()

@@ -52,7 +52,8 @@ REPORT_STEPS = ("charges_by_provider_dept", "monthly_charges_by_provider_dept")
 ALL_STEPS = ("rules_seed",) + tuple(s.name for s in CONFORM_STEPS) + CHANGE_STEPS + GOLD_STEPS \
     + REPORT_STEPS
 
-METRICS_SCHEMA = "feed string, batch_id bigint, rule string, passed bigint, failed bigint"
+METRICS_SCHEMA = ("feed string, batch_id bigint, load_time string, rule string, passed bigint, "
+                  "failed bigint")
 
 
 def conformed_schema(spark: SparkSession, source_dir: str, spec: FeedSpec) -> T.StructType:
@@ -134,8 +135,8 @@ class Refresh:
             metrics = (p.observedMetrics or {}).get(f"{feed}_rules")
             if metrics is None:
                 continue
-            rows = [(feed, p.batchId, r.name, metrics[f"pass_{i}"], metrics["rows"] - metrics[f"pass_{i}"])
-                    for i, r in enumerate(rules)]
+            rows = [(feed, p.batchId, self.load_time, r.name, metrics[f"pass_{i}"],
+                     metrics["rows"] - metrics[f"pass_{i}"]) for i, r in enumerate(rules)]
             out[p.batchId] = rows
             path = f"{self.warehouse.metrics_path(feed)}/batch_id={p.batchId}"
             self.spark.createDataFrame(rows, METRICS_SCHEMA).drop("batch_id") \
@@ -150,21 +151,25 @@ class Refresh:
     def conformed(self, name: str) -> DataFrame:
         return self.warehouse.read_append(name, self.conformed_schema(name))
 
-    def expectation_metrics(self) -> DataFrame:
-        """Per feed and rule, passes and failures summed over every stored load."""
+    def metrics_by_load(self) -> DataFrame:
+        """The stored rule counts: one row per feed, micro-batch and rule, with the load time."""
         parts = []
+        schema = feeds.ddl_to_struct(METRICS_SCHEMA)
         for spec in CONFORM_STEPS:
             path = self.warehouse.metrics_path(spec.name)
-            schema = feeds.ddl_to_struct(METRICS_SCHEMA.replace("batch_id bigint, ", ""))
             if feeds.is_directory(self.spark, path):
                 parts.append(self.spark.read.schema(schema).parquet(path))
         if not parts:
-            return self.spark.createDataFrame([], "feed string, rule string, passed bigint, failed bigint")
+            return self.spark.createDataFrame([], schema)
         df = parts[0]
         for p in parts[1:]:
             df = df.unionByName(p)
-        return df.groupBy("feed", "rule").agg(F.sum("passed").cast("bigint").alias("passed"),
-                                              F.sum("failed").cast("bigint").alias("failed"))
+        return df.select(*schema.fieldNames())
+
+    def expectation_metrics(self) -> DataFrame:
+        """Per feed and rule, passes and failures summed over every stored load."""
+        return self.metrics_by_load().groupBy("feed", "rule").agg(
+            F.sum("passed").cast("bigint").alias("passed"), F.sum("failed").cast("bigint").alias("failed"))
 
     # --- change targets -------------------------------------------------------
 
