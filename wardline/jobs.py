@@ -29,48 +29,58 @@ from wardline.sources import feeds
 DEFAULT_TRANSACTION_TAGS = TRANSACTIONS.tags
 
 
-def _src(spark: SparkSession, source_dir: str) -> RawSources:
-    return RawSources(spark, source_dir)
+def _src(spark: SparkSession, source_dir: str | RawSources) -> RawSources:
+    """The job's raw sources; steps of one job share one instance."""
+    return source_dir if isinstance(source_dir, RawSources) else RawSources(spark, source_dir)
 
 
 # --- conformed feeds (one load) --------------------------------------------
 
-def silver_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _src(spark, source_dir).conformed(DEPARTMENTS)
+def silver_department(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return raw.conformed(DEPARTMENTS)
 
 
-def silver_providers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _src(spark, source_dir).conformed(PROVIDERS)
+def silver_providers(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return raw.conformed(PROVIDERS)
 
 
-def transactions_src(spark: SparkSession, source_dir: str, load_time: str | None = None) -> DataFrame:
-    return _src(spark, source_dir).conformed(TRANSACTIONS, load_time)
+def transactions_src(spark: SparkSession, source_dir: str | RawSources, load_time: str | None = None) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return raw.conformed(TRANSACTIONS, load_time)
 
 
-def patient_src(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _src(spark, source_dir).conformed(PATIENTS)
+def patient_src(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return raw.conformed(PATIENTS)
 
 
-def encounters_src(spark: SparkSession, source_dir: str, load_time: str | None = None) -> DataFrame:
-    return _src(spark, source_dir).conformed(ENCOUNTERS, load_time)
+def encounters_src(spark: SparkSession, source_dir: str | RawSources, load_time: str | None = None) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return raw.conformed(ENCOUNTERS, load_time)
 
 
 # --- change tables ---------------------------------------------------------
 
-def silver_transactions(spark: SparkSession, source_dir: str, load_time: str | None = None) -> DataFrame:
-    return hospital.silver_transactions(transactions_src(spark, source_dir, load_time))
+def silver_transactions(spark: SparkSession, source_dir: str | RawSources, load_time: str | None = None) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return hospital.silver_transactions(transactions_src(spark, raw, load_time))
 
 
-def silver_encounters(spark: SparkSession, source_dir: str, load_time: str | None = None) -> DataFrame:
-    return hospital.silver_encounters(encounters_src(spark, source_dir, load_time))
+def silver_encounters(spark: SparkSession, source_dir: str | RawSources, load_time: str | None = None) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return hospital.silver_encounters(encounters_src(spark, raw, load_time))
 
 
-def silver_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hospital.silver_patients(patient_src(spark, source_dir))
+def silver_patients(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return hospital.silver_patients(patient_src(spark, raw))
 
 
-def transactions_current(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hospital.transactions_current(transactions_src(spark, source_dir))
+def transactions_current(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return hospital.transactions_current(transactions_src(spark, raw))
 
 
 TRANSACTION_TRACKED = ["amount", "paid_amount", "paid_date", "amount_type"]
@@ -86,8 +96,9 @@ def transaction_history_from(src: DataFrame) -> DataFrame:
                        *changes.HISTORY_COLUMNS)
 
 
-def transaction_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return transaction_history_from(transactions_src(spark, source_dir))
+def transaction_history(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return transaction_history_from(transactions_src(spark, raw))
 
 
 def encounter_type_history_from(src: DataFrame) -> DataFrame:
@@ -98,8 +109,9 @@ def encounter_type_history_from(src: DataFrame) -> DataFrame:
                        *changes.HISTORY_COLUMNS)
 
 
-def encounter_type_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return encounter_type_history_from(encounters_src(spark, source_dir))
+def encounter_type_history(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return encounter_type_history_from(encounters_src(spark, raw))
 
 
 def patient_contact_history_from(src: DataFrame) -> DataFrame:
@@ -110,27 +122,30 @@ def patient_contact_history_from(src: DataFrame) -> DataFrame:
                        *changes.HISTORY_COLUMNS)
 
 
-def patient_contact_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return patient_contact_history_from(patient_src(spark, source_dir))
+def patient_contact_history(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return patient_contact_history_from(patient_src(spark, raw))
 
 
 DEFAULT_AS_OF = "2024-12-31 23:59:59"
 
 
-def transactions_as_of(spark: SparkSession, source_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
+def transactions_as_of(spark: SparkSession, source_dir: str | RawSources, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each transaction as it stood at ``as_of`` (a UTC timestamp)."""
+    raw = _src(spark, source_dir)
     if isinstance(as_of, datetime):
         as_of = as_of.astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
     # A trailing 'Z' pins the text to UTC whatever the session time zone.
     instant = F.lit(f"{as_of}Z").cast("timestamp")
-    hist = transaction_history(spark, source_dir)
+    hist = transaction_history(spark, raw)
     return changes.as_of(hist, instant).select(
         "transaction_id", "data_source", "amount", "paid_amount", "paid_date", "amount_type",
         changes.VALID_FROM)
 
 
-def transaction_version_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    hist = transaction_history(spark, source_dir)
+def transaction_version_counts(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    hist = transaction_history(spark, raw)
     return hist.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("versions"), F.min(changes.VALID_FROM).alias("first_seen"),
         F.max(changes.VALID_FROM).alias("last_change"))
@@ -138,28 +153,34 @@ def transaction_version_counts(spark: SparkSession, source_dir: str) -> DataFram
 
 # --- gold ------------------------------------------------------------------
 
-def gold_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hospital.clean(silver_department(spark, source_dir))
+def gold_department(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return hospital.clean(silver_department(spark, raw))
 
 
-def gold_providers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hospital.clean(silver_providers(spark, source_dir))
+def gold_providers(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return hospital.clean(silver_providers(spark, raw))
 
 
-def gold_patient(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hospital.clean(silver_patients(spark, source_dir))
+def gold_patient(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return hospital.clean(silver_patients(spark, raw))
 
 
-def gold_encounters(spark: SparkSession, source_dir: str, load_time: str | None = None) -> DataFrame:
-    return hospital.clean(silver_encounters(spark, source_dir, load_time))
+def gold_encounters(spark: SparkSession, source_dir: str | RawSources, load_time: str | None = None) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return hospital.clean(silver_encounters(spark, raw, load_time))
 
 
-def gold_transactions(spark: SparkSession, source_dir: str, load_time: str | None = None) -> DataFrame:
-    return hospital.gold_transactions(silver_transactions(spark, source_dir, load_time))
+def gold_transactions(spark: SparkSession, source_dir: str | RawSources, load_time: str | None = None) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return hospital.gold_transactions(silver_transactions(spark, raw, load_time))
 
 
-def gold_transactions_latest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hospital.gold_transactions_latest(transactions_src(spark, source_dir))
+def gold_transactions_latest(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return hospital.gold_transactions_latest(transactions_src(spark, raw))
 
 
 # --- reports ---------------------------------------------------------------
@@ -167,28 +188,32 @@ def gold_transactions_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 _CHARGE_COLUMNS = ["fk_provider_id", "fk_dept_id", "amount", "service_date"]
 
 
-def charges_by_provider_dept(spark: SparkSession, source_dir: str) -> DataFrame:
+def charges_by_provider_dept(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
     return reports.charges_by_provider_dept(
-        clean_transaction_versions(spark, source_dir, _CHARGE_COLUMNS),
-        gold_providers(spark, source_dir), gold_department(spark, source_dir))
+        clean_transaction_versions(spark, raw, _CHARGE_COLUMNS),
+        gold_providers(spark, raw), gold_department(spark, raw))
 
 
-def monthly_charges_by_provider_dept(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
+def monthly_charges_by_provider_dept(spark: SparkSession, source_dir: str | RawSources, year: int = 2024) -> DataFrame:
+    raw = _src(spark, source_dir)
     return reports.monthly_charges_by_provider_dept(
-        clean_transaction_versions(spark, source_dir, _CHARGE_COLUMNS),
-        gold_providers(spark, source_dir), gold_department(spark, source_dir), year)
+        clean_transaction_versions(spark, raw, _CHARGE_COLUMNS),
+        gold_providers(spark, raw), gold_department(spark, raw), year)
 
 
-def charges_by_provider_dept_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+def charges_by_provider_dept_latest(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
     return reports.charges_by_provider_dept(
-        latest_clean_transactions(spark, source_dir, _CHARGE_COLUMNS),
-        gold_providers(spark, source_dir), gold_department(spark, source_dir))
+        latest_clean_transactions(spark, raw, _CHARGE_COLUMNS),
+        gold_providers(spark, raw), gold_department(spark, raw))
 
 
-def monthly_charges_latest(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
+def monthly_charges_latest(spark: SparkSession, source_dir: str | RawSources, year: int = 2024) -> DataFrame:
+    raw = _src(spark, source_dir)
     return reports.monthly_charges_by_provider_dept(
-        latest_clean_transactions(spark, source_dir, _CHARGE_COLUMNS),
-        gold_providers(spark, source_dir), gold_department(spark, source_dir), year)
+        latest_clean_transactions(spark, raw, _CHARGE_COLUMNS),
+        gold_providers(spark, raw), gold_department(spark, raw), year)
 
 
 # Columns every published transaction needs: key, sequence, flag and the
@@ -215,23 +240,26 @@ def narrow_transactions(src: DataFrame, columns: list[str] | None) -> DataFrame:
     return src.select(*keep)
 
 
-def latest_clean_transactions(spark: SparkSession, source_dir: str,
+def latest_clean_transactions(spark: SparkSession, source_dir: str | RawSources,
                               columns: list[str] | None = None) -> DataFrame:
     """gold_transactions_latest, optionally narrowed to ``columns``."""
-    src = narrow_transactions(transactions_src(spark, source_dir), columns)
+    raw = _src(spark, source_dir)
+    src = narrow_transactions(transactions_src(spark, raw), columns)
     return hospital.gold_transactions_latest(src)
 
 
-def clean_transaction_versions(spark: SparkSession, source_dir: str,
+def clean_transaction_versions(spark: SparkSession, source_dir: str | RawSources,
                                columns: list[str] | None = None) -> DataFrame:
     """gold_transactions (one load), optionally narrowed to ``columns``."""
-    src = narrow_transactions(transactions_src(spark, source_dir), columns)
+    raw = _src(spark, source_dir)
+    src = narrow_transactions(transactions_src(spark, raw), columns)
     return hospital.gold_transactions(hospital.silver_transactions(src))
 
 
 def _latest_report(fn, columns: list[str]):
-    def job(spark: SparkSession, source_dir: str, *args, **kwargs) -> DataFrame:
-        return fn(latest_clean_transactions(spark, source_dir, columns), *args, **kwargs)
+    def job(spark: SparkSession, source_dir: str | RawSources, *args, **kwargs) -> DataFrame:
+        raw = _src(spark, source_dir)
+        return fn(latest_clean_transactions(spark, raw, columns), *args, **kwargs)
     job.__name__ = fn.__name__
     job.__doc__ = f"{fn.__doc__ or fn.__name__} (over the latest clean transactions)"
     return job
@@ -269,70 +297,83 @@ approx_amount_quantiles_by_provider = _latest_report(reports.approx_amount_quant
                                                      ["amount", "fk_provider_id"])
 
 
-def encounter_charge_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def encounter_charge_rollup(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
     return reports.encounter_charge_rollup(
-        gold_encounters(spark, source_dir),
-        latest_clean_transactions(spark, source_dir, ["src_encounter_id", "amount"]))
+        gold_encounters(spark, raw),
+        latest_clean_transactions(spark, raw, ["src_encounter_id", "amount"]))
 
 
-def encounters_without_patient(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.encounters_without_patient(gold_encounters(spark, source_dir),
-                                              gold_patient(spark, source_dir))
+def encounters_without_patient(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return reports.encounters_without_patient(gold_encounters(spark, raw),
+                                              gold_patient(spark, raw))
 
 
-def patient_encounter_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.patient_encounter_counts(gold_patient(spark, source_dir),
-                                            gold_encounters(spark, source_dir))
+def patient_encounter_counts(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return reports.patient_encounter_counts(gold_patient(spark, raw),
+                                            gold_encounters(spark, raw))
 
 
-def encounter_type_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.encounter_type_mix_by_month(encounter_type_history(spark, source_dir))
+def encounter_type_mix_by_month(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return reports.encounter_type_mix_by_month(encounter_type_history(spark, raw))
 
 
-def namesake_providers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.namesake_providers(gold_providers(spark, source_dir))
+def namesake_providers(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return reports.namesake_providers(gold_providers(spark, raw))
 
 
-def shared_providers_by_npi(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.shared_providers_by_npi(gold_providers(spark, source_dir))
+def shared_providers_by_npi(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return reports.shared_providers_by_npi(gold_providers(spark, raw))
 
 
-def provider_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.provider_duplicates(gold_providers(spark, source_dir))
+def provider_duplicates(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return reports.provider_duplicates(gold_providers(spark, raw))
 
 
-def providers_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.providers_deduplicated(gold_providers(spark, source_dir))
+def providers_deduplicated(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return reports.providers_deduplicated(gold_providers(spark, raw))
 
 
-def departments_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.departments_deduplicated(gold_department(spark, source_dir))
+def departments_deduplicated(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return reports.departments_deduplicated(gold_department(spark, raw))
 
 
-def provider_department_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+def provider_department_mismatch(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
     return reports.provider_department_mismatch(
-        latest_clean_transactions(spark, source_dir, ["fk_provider_id", "fk_dept_id"]),
-        providers_deduplicated(spark, source_dir))
+        latest_clean_transactions(spark, raw, ["fk_provider_id", "fk_dept_id"]),
+        providers_deduplicated(spark, raw))
 
 
-def orphan_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.orphan_transactions(latest_clean_transactions(spark, source_dir, ["data_source"]),
-                                       gold_providers(spark, source_dir),
-                                       gold_department(spark, source_dir),
-                                       gold_patient(spark, source_dir))
+def orphan_transactions(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return reports.orphan_transactions(latest_clean_transactions(spark, raw, ["data_source"]),
+                                       gold_providers(spark, raw),
+                                       gold_department(spark, raw),
+                                       gold_patient(spark, raw))
 
 
 # --- data quality ----------------------------------------------------------
 
-def rules_by_tag(spark: SparkSession, source_dir: str,
+def rules_by_tag(spark: SparkSession, source_dir: str | RawSources,
                  tags: str | list[str] | tuple[str, ...] = DEFAULT_TRANSACTION_TAGS) -> DataFrame:
     """The (name, constraint) rules a job applies for ``tags``; raises on none or a conflict."""
-    return checked_rules_frame(_src(spark, source_dir).rules_table(), tags)
+    raw = _src(spark, source_dir)
+    return checked_rules_frame(raw.rules_table(), tags)
 
 
-def _tag_schemas(spark: SparkSession, source_dir: str) -> dict:
+def _tag_schemas(spark: SparkSession, source_dir: str | RawSources) -> dict:
     """Conformed schema(s) each tag is evaluated over, from the feed specs."""
     raw = _src(spark, source_dir)
+    raw = raw
     schemas = {}
     for spec in SPECS.values():
         frames = {s: raw.feed(s).limit(0) for s in spec.sources}
@@ -343,40 +384,48 @@ def _tag_schemas(spark: SparkSession, source_dir: str) -> dict:
     return schemas
 
 
-def rules_table_check(spark: SparkSession, source_dir: str) -> DataFrame:
+def rules_table_check(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
     raw = _src(spark, source_dir)
-    return checks.rules_table_check(spark, raw.rules_table(), _tag_schemas(spark, source_dir))
+    raw = raw
+    return checks.rules_table_check(spark, raw.rules_table(), _tag_schemas(spark, raw))
 
 
-def feed_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    found = {name: feeds.read_table(spark, source_dir, name).schema for name in feeds.FEEDS}
+def feed_schema_check(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    found = {name: feeds.read_table(spark, raw.source_dir, name).schema for name in feeds.FEEDS}
     return checks.feed_schema_check(spark, found)
 
 
-def raw_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+def raw_exact_duplicates(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
     return checks.raw_exact_duplicates(
-        {name: feeds.read_table(spark, source_dir, name) for name in feeds.FEEDS})
+        {name: feeds.read_table(spark, raw.source_dir, name) for name in feeds.FEEDS})
 
 
-def _conformed_all(spark: SparkSession, source_dir: str) -> dict:
+def _conformed_all(spark: SparkSession, source_dir: str | RawSources) -> dict:
     raw = _src(spark, source_dir)
+    raw = raw
     return {spec.name: (raw.conformed(spec), raw.rules(spec.tags)) for spec in SPECS.values()}
 
 
-def expectation_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.expectation_metrics(_conformed_all(spark, source_dir))
+def expectation_metrics(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return checks.expectation_metrics(_conformed_all(spark, raw))
 
 
-def quarantine_summary_by_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.quarantine_summary({k: v[0] for k, v in _conformed_all(spark, source_dir).items()})
+def quarantine_summary_by_feed(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return checks.quarantine_summary({k: v[0] for k, v in _conformed_all(spark, raw).items()})
 
 
-def rule_failure_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return checks.rule_failure_matrix(_conformed_all(spark, source_dir))
+def rule_failure_matrix(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return checks.rule_failure_matrix(_conformed_all(spark, raw))
 
 
-def surrogate_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+def surrogate_key_collisions(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
     raw = _src(spark, source_dir)
+    raw = raw
     return checks.surrogate_key_collisions({
         "silver_providers": (raw.conformed(PROVIDERS), "provider_id", "src_provider_id"),
         "patient_src": (raw.conformed(PATIENTS), "patient_id", "src_patient_id"),
@@ -385,15 +434,17 @@ def surrogate_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     })
 
 
-def transactions_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+def transactions_quarantine(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
     """Flagged (TRUE) and undecided (NULL) transaction rows, for review at the source."""
-    src = transactions_src(spark, source_dir).drop(LOAD_TIME)
+    raw = _src(spark, source_dir)
+    src = transactions_src(spark, raw).drop(LOAD_TIME)
     return src.where(is_not_false("is_quarantined"))
 
 
-def quarantine_flag_any_fail(spark: SparkSession, source_dir: str,
+def quarantine_flag_any_fail(spark: SparkSession, source_dir: str | RawSources,
                              tags: tuple[str, ...] = DEFAULT_TRANSACTION_TAGS) -> DataFrame:
     raw = _src(spark, source_dir)
+    raw = raw
     src = raw.conformed(TRANSACTIONS).withColumn("is_quarantined",
                                                  quarantine_flag(raw.rules(tags), ANY_FAIL))
     return src.select("transaction_id", "src_transaction_id", "src_patient_id", "visit_date",
@@ -405,19 +456,22 @@ def reflag_transactions(src: DataFrame, rules) -> DataFrame:
     return src.drop(LOAD_TIME).withColumn("is_quarantined", quarantine_flag(rules))
 
 
-def reflag_with_current_rules(spark: SparkSession, source_dir: str,
+def reflag_with_current_rules(spark: SparkSession, source_dir: str | RawSources,
                               tags: tuple[str, ...] = hospital.TRANSACTION_REFLAG_TAGS) -> DataFrame:
     raw = _src(spark, source_dir)
+    raw = raw
     return reflag_transactions(raw.conformed(TRANSACTIONS), raw.rules(tags))
 
 
-def dedup_transactions_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return transactions_src(spark, source_dir).drop(LOAD_TIME).dropDuplicates()
+def dedup_transactions_feed(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return transactions_src(spark, raw).drop(LOAD_TIME).dropDuplicates()
 
 
-def rules_seed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def rules_seed_rows(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
     """The authored rules as the rules table holds them: every row, unchanged."""
-    return _src(spark, source_dir).rules_table().select("name", "constraint", "tag")
+    raw = _src(spark, source_dir)
+    return raw.rules_table().select("name", "constraint", "tag")
 
 
 # --- identity --------------------------------------------------------------
@@ -446,5 +500,6 @@ def patient_identity_clusters_from(gold: DataFrame) -> DataFrame:
         "patient_id", F.col("component").alias("cluster_id"), "cluster_size")
 
 
-def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return patient_identity_clusters_from(gold_patient(spark, source_dir))
+def patient_identity_clusters(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    raw = _src(spark, source_dir)
+    return patient_identity_clusters_from(gold_patient(spark, raw))

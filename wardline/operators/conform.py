@@ -61,16 +61,30 @@ class FeedSpec:
         return tuple(self.renames)
 
 
-def conform_sources(frames: dict[str, DataFrame], spec: FeedSpec) -> DataFrame:
+def conform_sources(frames: dict[str, DataFrame], spec: FeedSpec,
+                    added: dict[str, Column] | None = None) -> DataFrame:
     """Rename each source with its own map, then union them by name.
 
     Declared conformed columns come first in ``spec.columns`` order; columns a
-    source carries beyond its rename map follow.
+    source carries beyond its rename map follow, then the ``added`` columns
+    (expressions over conformed names, evaluated per source before the union,
+    which keeps the whole step one projection per source).
     """
-    renamed = [rename_columns(frames[src], spec.renames[src]) for src in spec.sources]
-    unioned = union_by_name(renamed)
-    extra = [c for c in unioned.columns if c not in spec.columns]
-    return unioned.select(*spec.columns, *extra)
+    added = added or {}
+    parts = []
+    for src in spec.sources:
+        df = frames[src]
+        found = {f.name.lower(): f.name for f in df.schema.fields}
+        mapping = {old.lower(): new for old, new in spec.renames[src].items()}
+        missing = [old for old in spec.renames[src] if old.lower() not in found]
+        if missing:
+            raise ValueError(f"{src}: columns to rename are missing: {missing}")
+        by_new = {new: found[old] for old, new in mapping.items()}
+        extra = [f.name for f in df.schema.fields if f.name.lower() not in mapping]
+        renamed = df.select(*[F.col(f"`{by_new[c]}`").alias(c) for c in spec.columns],
+                            *[F.col(f"`{c}`") for c in extra])
+        parts.append(renamed.select("*", *[e.alias(n) for n, e in added.items()]) if added else renamed)
+    return union_by_name(parts)
 
 
 def add_keys(df: DataFrame, keys: dict[str, Column]) -> DataFrame:

@@ -51,6 +51,17 @@ def rules_by_tag(rules: DataFrame, tags: str | list[str] | tuple[str, ...]) -> l
     rows = select_rules(rules, tags).limit(MAX_SELECTED_RULES + 1).collect()
     if len(rows) > MAX_SELECTED_RULES:
         raise ValueError(f"more than {MAX_SELECTED_RULES} rules selected for tags {tags}")
+    return _checked(rows, tags)
+
+
+def rules_from_rows(rows: list, tags: str | list[str] | tuple[str, ...]) -> list[Rule]:
+    """``rules_by_tag`` over rules already read (rows with name, constraint and tag)."""
+    wanted = set(_as_list(tags))
+    selected = {(r["name"], r["constraint"]) for r in rows if r["tag"] in wanted}
+    return _checked([{"name": n, "constraint": c} for n, c in selected], tags)
+
+
+def _checked(rows: list, tags: str | list[str] | tuple[str, ...]) -> list[Rule]:
     if not rows:
         raise ValueError(f"no quality rule has any of the tags {_as_list(tags)}")
     by_name: dict[str, set[str]] = {}

@@ -8,6 +8,7 @@ here treat everything they are given as one load; the streaming jobs in
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from wardline.functions.columns import is_false, prefixed_provider_key, surrogate_key
 from wardline.operators import changes
 from wardline.operators.conform import FeedSpec, conform_sources
-from wardline.operators.quality import ALL_FAIL, Rule, add_quarantine_flag, rules_by_tag
+from wardline.operators.quality import ALL_FAIL, Rule, quarantine_flag, rules_from_rows
 from wardline.sources import feeds
 
 LOAD_TIME = "file_processed_date"
+# The rules table is configuration; a job reads it once, within this bound.
+MAX_RULES_TABLE_ROWS = 10_000
 LOAD_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 # Rename maps from each source system's column names to the common names.
@@ -124,34 +127,66 @@ def load_time_text(when: datetime | None = None) -> str:
 
 def conform(frames: dict[str, DataFrame], spec: FeedSpec, rules: list[Rule],
             load_time: str | None = None, policy: str = ALL_FAIL) -> DataFrame:
-    """Rename, union, key and flag one entity's feeds (no shuffle)."""
-    df = conform_sources(frames, spec)
-    df = df.withColumns({k: surrogate_key(src) for k, src in spec.keys.items()})
-    df = add_quarantine_flag(df, rules, policy)
+    """Rename, union, key and flag one entity's feeds (no shuffle).
+
+    Keys, flag and load time are computed per source in the same projection
+    as the renames; every expression refers to conformed names only.
+    """
+    added: dict[str, Column] = {k: surrogate_key(src) for k, src in spec.keys.items()}
+    added["is_quarantined"] = quarantine_flag(rules, policy)
     if spec.load_time:
-        df = df.withColumn(LOAD_TIME, F.lit(load_time or load_time_text()))
-    return df
+        added[LOAD_TIME] = F.lit(load_time or load_time_text())
+    return conform_sources(frames, spec, added)
 
 
 class RawSources:
-    """The raw feeds and rules of one source folder, read lazily in batch."""
+    """The raw feeds and rules of one source folder, read lazily in batch.
+
+    One instance serves one job: each feed's DataFrame is built once, and the
+    rules table (configuration, a few rows) is read once and kept as a small
+    local DataFrame, so every step of the job selects from the same rules.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._feeds: dict[str, DataFrame] = {}
+        self._rules: DataFrame | None = None
+        self._rule_rows: list = []
 
     def feed(self, table: str) -> DataFrame:
-        return feeds.read_feed(self.spark, self.source_dir, table)
+        if table not in self._feeds:
+            self._feeds[table] = feeds.read_feed(self.spark, self.source_dir, table)
+        return self._feeds[table]
 
     def rules_table(self) -> DataFrame:
-        return feeds.read_table(self.spark, self.source_dir, feeds.RULES_TABLE)
+        if self._rules is None:
+            table = feeds.read_table(self.spark, self.source_dir, feeds.RULES_TABLE).select(
+                "name", "constraint", "tag")
+            rows = table.limit(MAX_RULES_TABLE_ROWS + 1).collect()
+            if len(rows) > MAX_RULES_TABLE_ROWS:
+                raise ValueError(f"the rules table holds more than {MAX_RULES_TABLE_ROWS} rows")
+            self._rule_rows = rows
+            self._rules = self.spark.createDataFrame(rows, table.schema)
+        return self._rules
 
     def rules(self, tags: tuple[str, ...] | list[str] | str) -> list[Rule]:
-        return rules_by_tag(self.rules_table(), tags)
+        self.rules_table()
+        return rules_from_rows(self._rule_rows, tags)
 
     def frames(self, spec: FeedSpec) -> dict[str, DataFrame]:
+        self.prefetch(spec.sources)
         return {src: self.feed(src) for src in spec.sources}
 
+    def prefetch(self, tables: tuple[str, ...] | list[str]) -> None:
+        """Read several feeds' footers at once; each read only touches metadata."""
+        todo = [t for t in tables if t not in self._feeds]
+        if len(todo) < 2:
+            return
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            read = list(pool.map(lambda t: feeds.read_feed(self.spark, self.source_dir, t), todo))
+        self._feeds.update(dict(zip(todo, read)))
+
     def conformed(self, spec: FeedSpec, load_time: str | None = None,
                   tags: tuple[str, ...] | None = None, policy: str = ALL_FAIL) -> DataFrame:
         return conform(self.frames(spec), spec, self.rules(tags or spec.tags), load_time, policy)

@@ -113,27 +113,20 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Batch read of a raw feed with its declared columns first.
+    """Batch read of a raw feed, checked against its declared schema.
 
-    Columns the files carry beyond the declared ones are passed through at the
-    end; a missing or mistyped declared column raises (see ``compare_schema``).
+    A missing or mistyped declared column raises (see ``compare_schema``);
+    names match case-insensitively, and extra columns are passed through.
     """
     df = read_table(spark, source_dir, table)
-    return _declared_first(df, table)
+    check_feed(table, df.schema)
+    return df
 
 
-def _declared_first(df: DataFrame, table: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    problems = [r for r in compare_schema(table, df.schema) if r[4] in ("missing", "type_mismatch")]
+def check_feed(table: str, found: T.StructType) -> None:
+    problems = [r for r in compare_schema(table, found) if r[4] in ("missing", "type_mismatch")]
     if problems:
         raise ValueError(f"feed {table} does not match its declared schema: {problems}")
-    found = {f.name.lower(): f.name for f in df.schema.fields}
-    declared = declared_schema(table)
-    cols = [F.col(found[f.name.lower()]).alias(f.name) for f in declared.fields]
-    extra = [F.col(f.name) for f in df.schema.fields
-             if f.name.lower() not in {d.name.lower() for d in declared.fields}]
-    return df.select(*cols, *extra)
 
 
 def stream_schema(spark: SparkSession, source_dir: str, table: str) -> T.StructType:
@@ -143,9 +136,7 @@ def stream_schema(spark: SparkSession, source_dir: str, table: str) -> T.StructT
         found = read_table(spark, source_dir, table).schema
     except Exception:  # an empty folder has no files to take a schema from
         return declared
-    problems = [r for r in compare_schema(table, found) if r[4] in ("missing", "type_mismatch")]
-    if problems:
-        raise ValueError(f"feed {table} does not match its declared schema: {problems}")
+    check_feed(table, found)
     names = {f.name.lower() for f in declared.fields}
     extra = [f for f in found.fields if f.name.lower() not in names]
     return T.StructType(list(declared.fields) + extra)
