@@ -8,9 +8,9 @@
   rewritten rather than appended. Every version is a complete Parquet copy in
   its own ``version=<n>`` folder, committed by Spark's ``_SUCCESS`` marker.
   Readers take the highest committed version; writing a version that is
-  already committed is a no-op, so a retried micro-batch changes nothing,
-  and a half-written version is simply overwritten by the retry. Old
-  versions are never deleted by the jobs.
+  already committed is a no-op, so a retried micro-batch changes nothing.
+  Each attempt writes a fresh folder, so a retry never deletes what a failed
+  attempt left, and old versions are kept.
 
 Tables are read by path with their declared schema, which keeps a boolean
 partition column boolean (reading by path alone would infer it as text).
@@ -18,6 +18,8 @@ partition column boolean (reading by path alone would infer it as text).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -37,34 +39,53 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class SnapshotTable:
-    """A table rewritten as whole versions; see the module notes."""
+    """A table rewritten as whole versions; see the module notes.
+
+    Layout: ``<path>/version=<n>/attempt=<id>/``. Every write goes to a new
+    attempt folder (nothing is ever overwritten or deleted); the version's
+    committed attempt is the one holding ``_SUCCESS``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _version_path(self, version: int) -> str:
+    def _version_dir(self, version: int) -> str:
         return f"{self.path}/{VERSION_DIR}{version:0{VERSION_DIGITS}d}"
 
-    def committed_versions(self) -> list[int]:
+    def _versions_present(self) -> list[int]:
         fs, hpath = _fs(self.spark, self.path)
         if not fs.exists(hpath):
             return []
-        out = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(VERSION_DIR):
-                if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                    out.append(int(name[len(VERSION_DIR):]))
-        return sorted(out)
+        names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+        return sorted(int(n[len(VERSION_DIR):]) for n in names if n.startswith(VERSION_DIR))
+
+    def committed_path(self, version: int) -> str | None:
+        """Folder of the committed attempt of ``version``, or None."""
+        fs, hpath = _fs(self.spark, self._version_dir(version))
+        if not fs.exists(hpath):
+            return None
+        for st in sorted(fs.listStatus(hpath), key=lambda st: st.getPath().getName()):
+            folder = f"{self._version_dir(version)}/{st.getPath().getName()}"
+            if st.isDirectory() and path_exists(self.spark, f"{folder}/_SUCCESS"):
+                return folder
+        return None
+
+    def committed_versions(self) -> list[int]:
+        return [v for v in self._versions_present() if self.committed_path(v) is not None]
 
     def latest_version(self) -> int | None:
-        versions = self.committed_versions()
-        return versions[-1] if versions else None
+        for v in reversed(self._versions_present()):
+            if self.committed_path(v) is not None:
+                return v
+        return None
 
     def is_committed(self, version: int) -> bool:
-        return path_exists(self.spark, f"{self._version_path(version)}/_SUCCESS")
+        return self.committed_path(version) is not None
+
+    def _reader(self):
+        return self.spark.read.schema(self.schema) if self.schema is not None else self.spark.read
 
     def read(self, version: int | None = None) -> DataFrame:
         version = self.latest_version() if version is None else version
@@ -72,22 +93,33 @@ class SnapshotTable:
             if self.schema is None:
                 raise ValueError(f"table {self.path} has no committed version")
             return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(self._version_path(version))
+        return self._reader().parquet(self.committed_path(version))
 
-    def write(self, df: DataFrame, version: int) -> bool:
+    def read_versions(self, versions: list[int]) -> DataFrame:
+        """The union of several committed versions (e.g. the loads of a change log)."""
+        paths = [p for p in (self.committed_path(v) for v in versions) if p is not None]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self._reader().parquet(*paths)
+
+    def write(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> bool:
         """Write ``df`` as ``version`` unless that version is already committed.
 
-        Returns True when it wrote. The version's folder is overwritten, so a
-        retry after a failed attempt starts clean.
+        Returns True when it wrote. Each attempt writes a fresh folder, so a
+        retry after a failed attempt never touches what that attempt left.
         """
         if self.is_committed(version):
             return False
-        df.write.mode("overwrite").parquet(self._version_path(version))
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self._version_dir(version)}/attempt={uuid.uuid4().hex}")
         return True
 
+    def next_version(self) -> int:
+        latest = self.latest_version()
+        return 0 if latest is None else latest + 1
+
     def create_empty(self, schema: T.StructType) -> None:
         """Declare the table before its first load: version 0, no rows."""
         self.schema = schema

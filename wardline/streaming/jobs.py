@@ -8,6 +8,7 @@ the table it wrote, read back in batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.plans import hospital
 from wardline.plans.hospital import DEPARTMENTS, ENCOUNTERS, PATIENTS, PROVIDERS, TRANSACTIONS
@@ -171,3 +172,30 @@ def expectation_metrics_by_load(spark: SparkSession, source_dir: str, warehouse_
     for spec in (DEPARTMENTS, PROVIDERS, TRANSACTIONS, PATIENTS, ENCOUNTERS):
         refresh.conform_stream(spec)
     return refresh.metrics_by_load()
+
+
+def expectation_metrics(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
+                        load_time: str | None = None) -> DataFrame:
+    """Per conformed feed and rule, passes and failures summed from the per-load side output."""
+    refresh = _refresh(spark, source_dir, "metrics", warehouse_root, load_time)
+    for spec in (DEPARTMENTS, PROVIDERS, TRANSACTIONS, PATIENTS, ENCOUNTERS):
+        refresh.conform_stream(spec)
+    return refresh.expectation_metrics()
+
+
+def transactions_quarantine(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
+                            load_time: str | None = None) -> DataFrame:
+    """The TRUE and NULL partitions of the stored transactions_src, load time dropped."""
+    refresh, stored = _conformed(spark, source_dir, TRANSACTIONS, warehouse_root, load_time)
+    return stored.where(F.coalesce(F.col("is_quarantined"), F.lit(True))).drop(hospital.LOAD_TIME)
+
+
+def reflag_with_current_rules(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
+                              load_time: str | None = None,
+                              tags: tuple[str, ...] = hospital.TRANSACTION_REFLAG_TAGS) -> DataFrame:
+    """Load transactions under their usual tags, then re-flag the stored rows under ``tags``."""
+    refresh, _ = _conformed(spark, source_dir, TRANSACTIONS, warehouse_root, load_time)
+    stored = refresh.reflag("transactions_src", tags)
+    columns = [c for c in refresh.conformed_schema("transactions_src").fieldNames()
+               if c != hospital.LOAD_TIME]
+    return stored.select(*columns)

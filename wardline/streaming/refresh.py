@@ -27,13 +27,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardline.operators import changes
 from wardline.operators.conform import FeedSpec
-from wardline.operators.quality import Rule, rule_pass_counts, rules_by_tag
+from wardline.operators.quality import Rule, quarantine_flag, rule_pass_counts, rules_by_tag
 from wardline.plans import hospital, reports
 from wardline.plans.hospital import (DEPARTMENTS, ENCOUNTERS, LOAD_TIME, PATIENTS, PROVIDERS,
                                      TRANSACTIONS)
@@ -96,8 +97,7 @@ class Refresh:
         rows = feeds.read_table(self.spark, self.source_dir, feeds.RULES_TABLE).select(
             "name", "constraint", "tag")
         table = self.warehouse.snapshot(RULES, rows.schema)
-        latest = table.latest_version()
-        table.write(rows, 0 if latest is None else latest + 1)
+        table.write(rows, table.next_version())
         return table.read()
 
     def rules_table(self) -> DataFrame:
@@ -138,9 +138,9 @@ class Refresh:
             rows = [(feed, p.batchId, self.load_time, r.name, metrics[f"pass_{i}"],
                      metrics["rows"] - metrics[f"pass_{i}"]) for i, r in enumerate(rules)]
             out[p.batchId] = rows
-            path = f"{self.warehouse.metrics_path(feed)}/batch_id={p.batchId}"
-            self.spark.createDataFrame(rows, METRICS_SCHEMA).drop("batch_id") \
-                .coalesce(1).write.mode("overwrite").parquet(path)
+            table = SnapshotTable(self.spark, self.warehouse.metrics_path(feed),
+                                  feeds.ddl_to_struct(METRICS_SCHEMA))
+            table.write(self.spark.createDataFrame(rows, METRICS_SCHEMA).coalesce(1), p.batchId)
         return out
 
     def conformed_schema(self, name: str) -> T.StructType:
@@ -156,9 +156,10 @@ class Refresh:
         parts = []
         schema = feeds.ddl_to_struct(METRICS_SCHEMA)
         for spec in CONFORM_STEPS:
-            path = self.warehouse.metrics_path(spec.name)
-            if feeds.is_directory(self.spark, path):
-                parts.append(self.spark.read.schema(schema).parquet(path))
+            table = SnapshotTable(self.spark, self.warehouse.metrics_path(spec.name), schema)
+            batches = table.committed_versions()
+            if batches:
+                parts.append(table.read_versions(batches))
         if not parts:
             return self.spark.createDataFrame([], schema)
         df = parts[0]
@@ -171,6 +172,23 @@ class Refresh:
         return self.metrics_by_load().groupBy("feed", "rule").agg(
             F.sum("passed").cast("bigint").alias("passed"), F.sum("failed").cast("bigint").alias("failed"))
 
+    # --- re-flagging stored rows -------------------------------------------------
+
+    def reflag(self, name: str, tags: tuple[str, ...] | list[str]) -> DataFrame:
+        """Recompute the stored flag of an append table under the current rules.
+
+        Edited rules otherwise apply only to rows loaded later. The rows are
+        written again as a new version of ``<name>_reflagged``, partitioned by
+        the recomputed flag, so every row whose flag changed moves partition.
+        """
+        rules = rules_by_tag(self.rules_table(), tags)
+        stored = self.conformed(name)
+        out = stored.withColumn(FLAG, quarantine_flag(rules))
+        table = self.warehouse.snapshot(f"{name}_reflagged", out.schema)
+        version = table.next_version()
+        table.write(out, version, partition_by=[FLAG])
+        return table.read(version)
+
     # --- change targets -------------------------------------------------------
 
     def _change_stream(self, source: str, target: str, merge) -> SnapshotTable:
@@ -189,7 +207,12 @@ class Refresh:
             if table.is_committed(version):
                 return  # a replayed micro-batch was already applied
             current = table.read(table.latest_version())
-            table.write(merge(current, batch), version)
+            # The merge reads the batch twice (touched keys, new rows).
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                table.write(merge(current, batch), version)
+            finally:
+                batch.unpersist()
 
         query = (self.warehouse.stream_append(source, schema).writeStream
                  .foreachBatch(apply)
@@ -252,8 +275,7 @@ class Refresh:
 
     def report(self, name: str, df: DataFrame) -> DataFrame:
         table = self.warehouse.snapshot(name, df.schema)
-        latest = table.latest_version()
-        table.write(df, 0 if latest is None else latest + 1)
+        table.write(df, table.next_version())
         return table.read()
 
     # --- the whole refresh -------------------------------------------------------

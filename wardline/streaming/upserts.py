@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardline.jobs import TRANSACTION_CARRIED, TRANSACTION_TRACKED
@@ -50,7 +49,7 @@ class HistoryTarget:
     """Type 2 target by a sequence column, versions opened by tracked columns.
 
     The change rows of every load are kept beside the history (``<name>_changes``,
-    one folder per load, overwritten on retry), because a late row can split a
+    one snapshot version per load), because a late row can split a
     version whose inner rows the history no longer holds; each load rebuilds
     only the keys it touches from that log.
     """
@@ -62,9 +61,8 @@ class HistoryTarget:
     tracked: list[str]
     carried: list[str]
 
-    def _log_path(self, load_id: int | None = None) -> str:
-        base = self.warehouse.table_path(f"{self.name}_changes")
-        return base if load_id is None else f"{base}/load_id={load_id}"
+    def _log_path(self) -> str:
+        return self.warehouse.table_path(f"{self.name}_changes")
 
     def _columns(self) -> list[str]:
         return list(dict.fromkeys(self.keys + [self.sequence] + self.carried + self.tracked))
@@ -81,11 +79,11 @@ class HistoryTarget:
         table.create_empty(table.schema)
         if table.is_committed(load_id):
             return False
-        load.select(*self._columns()).write.mode("overwrite").parquet(self._log_path(load_id))
-        rows = spark.read.parquet(self._log_path(load_id))
-        # Loads applied so far; a folder left by a later, unfinished run is ignored.
-        log = (spark.read.parquet(self._log_path()).where(F.col("load_id") <= load_id)
-               .drop("load_id"))
+        change_log = SnapshotTable(spark, self._log_path(), load.select(*self._columns()).schema)
+        change_log.write(load.select(*self._columns()), load_id)
+        rows = change_log.read(load_id)
+        # Loads applied so far; one left by a later, unfinished run is ignored.
+        log = change_log.read_versions([v for v in change_log.committed_versions() if v <= load_id])
         current = table.read(_previous(table, load_id))
         merged = changes.merge_tracked_history(current, log, rows, self.keys, self.sequence,
                                                self.tracked, self.carried)
