@@ -1,7 +1,6 @@
 """Rule selection, the quarantine flag's three values, and rule measurements."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from wardline.operators.quality import (ALL_FAIL, ANY_FAIL, Rule, expectation_counts, failed_rule_names,
                                         quarantine_flag, rules_by_tag)

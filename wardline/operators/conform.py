@@ -85,8 +85,3 @@ def conform_sources(frames: dict[str, DataFrame], spec: FeedSpec,
                             *[F.col(f"`{c}`") for c in extra])
         parts.append(renamed.select("*", *[e.alias(n) for n, e in added.items()]) if added else renamed)
     return union_by_name(parts)
-
-
-def add_keys(df: DataFrame, keys: dict[str, Column]) -> DataFrame:
-    """Append key columns (surrogate and foreign keys) in the given order."""
-    return df.withColumns(keys)
