@@ -25,6 +25,7 @@ restarted from its checkpoints.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -283,34 +284,41 @@ class Refresh:
     def run(self) -> DataFrame:
         """Run every step in order; returns (table_name, row_count) per step.
 
-        Steps that do not depend on each other run as concurrent streams in
-        the same session: the five conforming streams, then the three change
-        streams together with the two gold streams.
+        Steps that do not depend on each other run concurrently in the same
+        session: the five conforming streams, then the three change streams
+        together with the two gold streams, then the gold snapshots.
         """
         counts: dict[str, int] = {}
         counts["rules_seed"] = self.seed_rules().count()
         rules = self.rules_table()
-        # Each conforming step selects its rules from the table as it starts.
-        started = [self._start_conform(spec, rules_by_tag(rules, spec.tags)) for spec in CONFORM_STEPS]
-        for item in started:
-            self._finish_conform(*item)
-        for spec in CONFORM_STEPS:
-            counts[spec.name] = self.conformed(spec.name).count()
-        running = [self._start_change_stream(self.CHANGE_TARGETS[t][0], t, self.CHANGE_TARGETS[t][1])[1]
-                   for t in CHANGE_STEPS]
-        running += [self._start_gold_stream("silver_department", "gold_department"),
-                    self._start_gold_stream("silver_providers", "gold_providers")]
-        for query in running:
-            query.awaitTermination()
-        for name in CHANGE_STEPS:
-            counts[name] = self.warehouse.snapshot(name).read().count()
-        counts["gold_patient"] = self.gold_snapshot("silver_patients", "gold_patient", hospital.clean).count()
-        counts["gold_department"] = self.gold("gold_department").count()
-        counts["gold_encounters"] = self.gold_snapshot("silver_encounters", "gold_encounters",
-                                                       hospital.clean).count()
-        counts["gold_providers"] = self.gold("gold_providers").count()
-        counts["gold_transactions"] = self.gold_snapshot("silver_transactions", "gold_transactions",
-                                                         hospital.gold_transactions).count()
+        # Each conforming step selects its rules from the table as it starts;
+        # the five streams are planned and started from a small thread pool.
+        with ThreadPoolExecutor(max_workers=len(CONFORM_STEPS)) as pool:
+            started = list(pool.map(lambda spec: self._start_conform(spec, rules_by_tag(rules, spec.tags)),
+                                    CONFORM_STEPS))
+            for item in started:
+                self._finish_conform(*item)
+            conform_counts = pool.map(lambda spec: self.conformed(spec.name).count(), CONFORM_STEPS)
+            counts.update(zip([spec.name for spec in CONFORM_STEPS], conform_counts))
+            running = list(pool.map(
+                lambda t: self._start_change_stream(self.CHANGE_TARGETS[t][0], t, self.CHANGE_TARGETS[t][1])[1],
+                CHANGE_STEPS))
+            running += [self._start_gold_stream("silver_department", "gold_department"),
+                        self._start_gold_stream("silver_providers", "gold_providers")]
+            for query in running:
+                query.awaitTermination()
+            published = {
+                "gold_patient": lambda: self.gold_snapshot("silver_patients", "gold_patient", hospital.clean),
+                "gold_encounters": lambda: self.gold_snapshot("silver_encounters", "gold_encounters",
+                                                              hospital.clean),
+                "gold_transactions": lambda: self.gold_snapshot("silver_transactions", "gold_transactions",
+                                                                hospital.gold_transactions),
+                "gold_department": lambda: self.gold("gold_department"),
+                "gold_providers": lambda: self.gold("gold_providers"),
+            }
+            tables = {name: (lambda n=name: self.warehouse.snapshot(n).read()) for name in CHANGE_STEPS}
+            tables.update(published)
+            counts.update(zip(tables, pool.map(lambda make: make().count(), tables.values())))
         tx, prov, dept = (self.gold("gold_transactions"), self.gold("gold_providers"),
                           self.gold("gold_department"))
         counts["charges_by_provider_dept"] = self.report(
