@@ -1,4 +1,4 @@
-"""Run a Spark result and a DuckDB reference query and compare them as multisets."""
+"""Run a Spark result and a DuckDB expected-result query and compare them as multisets."""
 
 from __future__ import annotations
 
@@ -61,5 +61,5 @@ def diff(spark_df, con, sql: str, limit: int = 5) -> str | None:
     if a == b:
         return None
     only_a, only_b = list((a - b).elements()), list((b - a).elements())
-    return (f"spark rows {sum(a.values())}, reference rows {sum(b.values())}; "
-            f"only in spark {len(only_a)}: {only_a[:limit]}; only in reference {len(only_b)}: {only_b[:limit]}")
+    return (f"spark rows {sum(a.values())}, expected rows {sum(b.values())}; "
+            f"only in spark {len(only_a)}: {only_a[:limit]}; only in expected {len(only_b)}: {only_b[:limit]}")

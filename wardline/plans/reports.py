@@ -31,7 +31,7 @@ def _sum_or_zero(c: str) -> F.Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(MONEY)
 
 
-# --- the two reference reports and their variants ---------------------------
+# --- the two charge reports and their variants -----------------------------
 
 def _charges_by_names(transactions: DataFrame, providers: DataFrame, departments: DataFrame,
                       group_extra: list[str]) -> DataFrame:

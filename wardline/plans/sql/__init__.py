@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Expected-result SQL (DuckDB dialect) stating what each query returns.
 
 One file per query or shared building block, named for what it computes.
-A file may start with ``-- needs: a, b``; ``reference_sql`` then places the
+A file may start with ``-- needs: a, b``; ``expected_sql`` then places the
 named building blocks in front of it as common table expressions. The SQL
 runs over the raw tables registered as views under their own names and
 serves as an independent statement of each query's result in the tests.
@@ -35,7 +35,7 @@ def _ordered(name: str, seen: list[str]) -> None:
             seen.append(dep)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The standalone SQL for ``name``, its building blocks as CTEs."""
     deps: list[str] = []
     _ordered(name, deps)
@@ -47,5 +47,5 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the queries that have reference SQL (building blocks excluded)."""
+    """Names of the queries that have expected-result SQL (building blocks excluded)."""
     return sorted(p.stem for p in _DIR.glob("*.sql") if not p.stem.startswith("block_"))
