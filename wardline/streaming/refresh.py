@@ -54,6 +54,9 @@ REPORT_STEPS = ("charges_by_provider_dept", "monthly_charges_by_provider_dept")
 ALL_STEPS = ("rules_seed",) + tuple(s.name for s in CONFORM_STEPS) + CHANGE_STEPS + GOLD_STEPS \
     + REPORT_STEPS
 
+CHANGE_KEYS = {"silver_transactions": hospital.TRANSACTION_KEY, "silver_patients": hospital.PATIENT_KEY,
+               "silver_encounters": hospital.ENCOUNTER_KEY}
+
 METRICS_SCHEMA = ("feed string, batch_id bigint, load_time string, rule string, passed bigint, "
                   "failed bigint")
 
@@ -89,6 +92,7 @@ class Refresh:
     load_time: str = field(default_factory=hospital.load_time_text)
     year: int = 2024
     max_files_per_trigger: int | None = None
+    buckets: int | None = None
     _schemas: dict = field(default_factory=dict, repr=False)
 
     # --- rules -------------------------------------------------------------
@@ -197,10 +201,17 @@ class Refresh:
         query.awaitTermination()
         return table
 
+    def bucket_count(self) -> int:
+        """Buckets of the change targets: ``buckets`` or the session's shuffle partitions."""
+        return self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def _start_change_stream(self, source: str, target: str, merge):
         schema = self.conformed_schema(source)
         history = target != "silver_patients"
-        table = self.warehouse.snapshot(target, with_history_schema(schema) if history else schema)
+        # Versions are bucketed by the key, so each merge shuffles only the
+        # touched keys and the new rows, never the kept table.
+        table = self.warehouse.snapshot(target, with_history_schema(schema) if history else schema,
+                                        bucket_by=(self.bucket_count(), [CHANGE_KEYS[target]]))
         table.create_empty(table.schema)
 
         def apply(batch: DataFrame, batch_id: int) -> None:

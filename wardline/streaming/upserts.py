@@ -27,9 +27,10 @@ class LatestTarget:
     name: str
     keys: list[str]
     order: list[str]
+    buckets: int | None = None
 
     def table(self, schema: T.StructType | None = None) -> SnapshotTable:
-        return self.warehouse.snapshot(self.name, schema)
+        return self.warehouse.snapshot(self.name, schema, _bucketing(self.warehouse, self.buckets, self.keys))
 
     def apply(self, load: DataFrame, load_id: int) -> bool:
         """Merge ``load`` as load ``load_id`` (>= 1); False if it was already applied."""
@@ -60,6 +61,7 @@ class HistoryTarget:
     sequence: str
     tracked: list[str]
     carried: list[str]
+    buckets: int | None = None
 
     def _log_path(self) -> str:
         return self.warehouse.table_path(f"{self.name}_changes")
@@ -75,7 +77,8 @@ class HistoryTarget:
     def apply(self, load: DataFrame, load_id: int) -> bool:
         """Merge ``load`` as load ``load_id`` (>= 1); False if it was already applied."""
         spark: SparkSession = load.sparkSession
-        table = self.warehouse.snapshot(self.name, self.history_schema(load))
+        table = self.warehouse.snapshot(self.name, self.history_schema(load),
+                                        _bucketing(self.warehouse, self.buckets, self.keys))
         table.create_empty(table.schema)
         if table.is_committed(load_id):
             return False
@@ -93,6 +96,12 @@ class HistoryTarget:
         return self.warehouse.snapshot(self.name).read()
 
 
+def _bucketing(warehouse: Warehouse, buckets: int | None, keys: list[str]) -> tuple[int, list[str]]:
+    """Versions bucketed by the key, so merges never shuffle the kept table."""
+    count = buckets or int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    return count, list(keys)
+
+
 def _previous(table: SnapshotTable, load_id: int) -> int | None:
     earlier = [v for v in table.committed_versions() if v < load_id]
     return earlier[-1] if earlier else None
