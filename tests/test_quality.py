@@ -81,3 +81,21 @@ def test_failed_rule_names_sorted_by_code_point(spark):
     rules = [Rule("b_rule", "b is not null"), Rule("B_rule", "b is not null"), Rule("a_rule", "a is not null")]
     got = [r[0] for r in df.select(failed_rule_names(rules)).collect()]
     assert got == [["B_rule", "a_rule", "b_rule"], ["B_rule", "b_rule"], []]
+
+
+def test_rules_table_check_reports_conflicts_repeats_and_invalid_sql(spark):
+    from pyspark.sql import types as T
+
+    from wardline.plans.checks import rules_table_check
+
+    feed = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
+    # Made-up rules: one repeated, one conflicting, one not SQL, one not boolean, one unknown column.
+    rules = rules_df(spark, [
+        ("ok_rule", "a > 0", "t"), ("twice", "a is not null", "t"), ("twice", "a is not null", "t"),
+        ("clash", "a > 1", "t"), ("clash", "a > 2", "t"), ("broken", "a >>> (", "t"),
+        ("not_bool", "a + 1", "t"), ("unknown_col", "zz is not null", "t")])
+    got = {r.name: (r.rows, r.constraints, r.tags, r.issue)
+           for r in rules_table_check(spark, rules, {"t": [feed]}).collect()}
+    assert got == {"ok_rule": (1, 1, 1, "ok"), "twice": (2, 1, 1, "repeated"),
+                   "clash": (2, 2, 1, "conflict"), "broken": (1, 1, 1, "invalid"),
+                   "not_bool": (1, 1, 1, "invalid"), "unknown_col": (1, 1, 1, "invalid")}
