@@ -87,9 +87,9 @@ def tracked_history(df: DataFrame, keys: str | list[str], sequence: str,
     """
     keys = _as_list(keys)
     values = [c for c in carried + tracked if c not in keys]
-    # One shuffle clusters each key's rows; dropping exact repeats and the
-    # version window then both run within that partitioning.
-    rows = df.select(*keys, sequence, *values).repartition(*keys).dropDuplicates()
+    # Exact repeats are dropped first with a map-side combined aggregate, so a
+    # key flooded with re-deliveries reaches the key shuffle as a few rows.
+    rows = df.select(*keys, sequence, *values).dropDuplicates()
     # Ties on sequence are ordered by the tracked values, then the rest, so
     # the version boundaries are reproducible.
     order = [F.col(sequence).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tracked] + [
