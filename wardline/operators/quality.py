@@ -8,6 +8,8 @@ constraint may hold its own unbracketed ``or``).
 
 from __future__ import annotations
 
+import logging
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -131,11 +133,30 @@ def failed_rule_names(rules: list[Rule]) -> Column:
     return F.array_sort(F.filter(F.array(*names), lambda x: x.isNotNull()))
 
 
+@contextmanager
+def _expected_analysis_errors():
+    """Silence PySpark's error log for analysis failures the caller expects and reports."""
+    loggers = [logging.getLogger(n) for n in ("SQLQueryContextLogger", "DataFrameQueryContextLogger")]
+    before = [lg.disabled for lg in loggers]
+    for lg in loggers:
+        lg.disabled = True
+    try:
+        yield
+    finally:
+        for lg, was in zip(loggers, before):
+            lg.disabled = was
+
+
 def constraint_problem(spark: SparkSession, constraint: str, schemas: list[T.StructType]) -> str | None:
     """Why ``constraint`` is not a boolean expression over any of ``schemas``, or None.
 
     Only analysis runs (over an empty relation); no job is launched.
     """
+    with _expected_analysis_errors():
+        return _constraint_problem(spark, constraint, schemas)
+
+
+def _constraint_problem(spark: SparkSession, constraint: str, schemas: list[T.StructType]) -> str | None:
     try:
         F.expr(constraint)
     except Exception as exc:  # parse errors surface as JVM exceptions
