@@ -65,8 +65,9 @@ def conformed_schema(spark: SparkSession, source_dir: str, spec: FeedSpec) -> T.
     """Schema of a conformed table, derived from the feeds' stream schemas."""
     frames = {s: spark.createDataFrame([], feeds.stream_schema(spark, source_dir, s))
               for s in spec.sources}
-    fake_rule = [Rule("schema_only", "true")]
-    return hospital.conform(frames, spec, fake_rule, "1970-01-01 00:00:00").schema
+    # Only the column types matter here, so any rule and load time will do.
+    schema_only = [Rule("schema_only", "true")]
+    return hospital.conform(frames, spec, schema_only, "1970-01-01 00:00:00").schema
 
 
 def with_history_schema(schema: T.StructType) -> T.StructType:
@@ -344,10 +345,3 @@ class Refresh:
 def new_warehouse(spark: SparkSession, purpose: str, root: str | None = None) -> Warehouse:
     """A warehouse in ``root``, or in a fresh folder below the shared folder."""
     return Warehouse(spark, root or fresh_run_folder(spark, purpose))
-
-
-def full_refresh(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
-                 load_time: str | None = None) -> DataFrame:
-    """Run the whole refresh into ``warehouse_root`` (default: a fresh shared folder)."""
-    kwargs = {"load_time": load_time} if load_time else {}
-    return Refresh(spark, source_dir, new_warehouse(spark, "refresh", warehouse_root), **kwargs).run()
