@@ -120,3 +120,18 @@ def test_load_versions_one_version_per_load(spark):
     first = changes.load_versions(spark.createDataFrame(rows[:2] + rows[3:], schema), "k", "load", "m")
     merged = changes.merge_load_versions(first, spark.createDataFrame([rows[2]], schema), "k", "load", "m")
     assert as_set(merged) == as_set(out)
+
+
+def test_hot_key_segments_give_the_same_history(spark):
+    import datetime as dt2
+
+    # Made-up change rows: key "hot" has many versions, spread over several
+    # range segments; "cold" keys take the ordinary window path.
+    rows = [("hot", T0 + dt2.timedelta(hours=i), "xy"[(i // 3) % 2] if i % 7 else None, "pq"[i % 2])
+            for i in range(400)]
+    rows += [(f"c{i}", T0 + dt2.timedelta(days=d), v, "p") for i in range(20) for d, v in enumerate("xxy")]
+    df = frame(spark, rows)
+    plain = changes.tracked_history(df, "k", "seq", ["v"], ["w"], hot=[])
+    split = changes.tracked_history(df, "k", "seq", ["v"], ["w"], hot=[("hot",)])
+    assert as_set(split) == as_set(plain) == canon(brute_force_history(rows))
+    assert changes.hot_keys(df, ["k"], min_rows=100, fraction=1.0) == [("hot",)]
