@@ -346,6 +346,14 @@ def departments_deduplicated(spark: SparkSession, source_dir: str | RawSources)
     return reports.departments_deduplicated(gold_department(spark, raw))
 
 
+def charges_by_npi(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    """Charges per national provider number over the latest clean transactions."""
+    raw = _src(spark, source_dir)
+    return reports.charges_by_npi(
+        latest_clean_transactions(spark, raw, ["fk_provider_id", "amount"]),
+        gold_providers(spark, raw))
+
+
 def provider_department_mismatch(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
     raw = _src(spark, source_dir)
     return reports.provider_department_mismatch(

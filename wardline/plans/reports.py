@@ -370,3 +370,25 @@ def orphan_transactions(transactions: DataFrame, gold_providers: DataFrame,
         F.col("_d_hit").isNull().alias("missing_department"),
         F.col("_pt_hit").isNull().alias("missing_patient"))
     return out.where(F.col("missing_provider") | F.col("missing_department") | F.col("missing_patient"))
+
+
+def charges_by_npi(transactions: DataFrame, gold_providers: DataFrame) -> DataFrame:
+    """Charges per national provider number, across both hospitals.
+
+    A transaction's provider is found by exact ``fk_provider_id =
+    src_provider_id``; each source provider ID maps to one NPI (the smallest
+    non-null one its published rows carry), so repeated or conflicting
+    provider rows never multiply a charge line. Lines whose provider is
+    unknown or has no NPI form the NULL group.
+    """
+    npi_of = (gold_providers.where(F.col("src_provider_id").isNotNull())
+              .groupBy(F.col("src_provider_id").alias("_pk")).agg(F.min("npi").alias("npi")))
+    tx = transactions.select("fk_provider_id", "data_source", "amount")
+    per_key = (tx.groupBy("fk_provider_id", "data_source")
+               .agg(F.count(F.lit(1)).alias("_lines"), F.sum("amount").alias("_amt")))
+    joined = per_key.join(npi_of, per_key["fk_provider_id"] == npi_of["_pk"], "left")
+    return (joined.groupBy("npi")
+            .agg(F.count_distinct("fk_provider_id").alias("provider_keys"),
+                 F.count_distinct("data_source").alias("hospitals"),
+                 F.sum("_lines").cast("bigint").alias("lines"),
+                 F.sum("_amt").cast(MONEY).alias("total_charged_amt")))
