@@ -476,12 +476,6 @@ def dedup_transactions_feed(spark: SparkSession, source_dir: str | RawSources) -
     return transactions_src(spark, raw).drop(LOAD_TIME).dropDuplicates()
 
 
-def rules_seed_rows(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
-    """The authored rules as the rules table holds them: every row, unchanged."""
-    raw = _src(spark, source_dir)
-    return raw.rules_table().select("name", "constraint", "tag")
-
-
 # --- identity --------------------------------------------------------------
 
 def patient_identity_links(patients: DataFrame) -> DataFrame:

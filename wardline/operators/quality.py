@@ -97,11 +97,6 @@ def quarantine_flag(rules: list[Rule], policy: str = ALL_FAIL) -> Column:
     raise ValueError(f"unknown quarantine policy {policy!r}")
 
 
-def add_quarantine_flag(df: DataFrame, rules: list[Rule], policy: str = ALL_FAIL,
-                        column: str = "is_quarantined") -> DataFrame:
-    return df.withColumn(column, quarantine_flag(rules, policy))
-
-
 def rule_pass_counts(rules: list[Rule]) -> list[Column]:
     """Aggregate columns ``pass_<i>`` counting rows where rule i is TRUE, plus ``rows``."""
     return [F.count(F.lit(1)).alias("rows")] + [

@@ -75,19 +75,6 @@ def rules_table_check(spark: SparkSession, rules: DataFrame,
     return per_name.withColumn("issue", issue)
 
 
-def rule_problems(spark: SparkSession, rules: DataFrame,
-                  feed_schemas: dict[str, list[T.StructType]]) -> list[tuple[str, str, str]]:
-    """(name, constraint, reason) for every constraint that is not usable boolean SQL."""
-    pairs = rules.select("name", "constraint", "tag").distinct().limit(10_001).collect()
-    every = [s for ss in feed_schemas.values() for s in ss]
-    out = []
-    for p in pairs:
-        reason = constraint_problem(spark, p["constraint"], feed_schemas.get(p["tag"], every))
-        if reason:
-            out.append((p["name"], p["constraint"], reason))
-    return out
-
-
 def expectation_metrics(conformed: dict[str, tuple[DataFrame, list[Rule]]]) -> DataFrame:
     """Per conformed feed and rule: rows passing (TRUE) and failing (FALSE or NULL)."""
     return _union([expectation_counts(df, rules, feed) for feed, (df, rules) in conformed.items()])

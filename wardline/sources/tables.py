@@ -211,7 +211,3 @@ class Warehouse:
     def snapshot(self, name: str, schema: T.StructType | None = None,
                  bucket_by: tuple[int, list[str]] | None = None) -> SnapshotTable:
         return SnapshotTable(self.spark, self.table_path(name), schema, bucket_by)
-
-    def overwrite(self, name: str, df: DataFrame, version: int) -> bool:
-        """Publish ``df`` as version ``version`` of snapshot table ``name``."""
-        return self.snapshot(name, df.schema).write(df, version)
