@@ -62,3 +62,32 @@ def test_replayed_load_is_not_applied_twice(spark, sf0001, scratch):
     assert target.read().count() == before
     assert sorted(map(tuple, target.read().collect()), key=repr) == sorted(
         map(tuple, jobs.transaction_history_from(src).select(*target.read().columns).collect()), key=repr)
+
+
+def test_current_only_reports_count_each_transaction_once(spark, sf0001, scratch):
+    source = f"{scratch}/source"
+    _split_copy(spark, sf0001, source, 0)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    Refresh(spark, source, wh, load_time="2025-01-01 00:00:00").run()
+    _split_copy(spark, sf0001, source, 1)
+    # The second load re-delivers nothing new per file, but keys split across
+    # the two files get a second version.
+    refresh = Refresh(spark, source, wh, load_time="2025-01-02 00:00:00", current_only=True)
+    refresh.run()
+    from wardline.streaming.refresh import current_versions
+    gold = refresh.gold("gold_transactions")
+    current = current_versions(gold)
+    assert current.groupBy("transaction_id").count().where("count > 1").count() == 0
+    # One current row per published key; a key's current version is its
+    # latest load's row, so amounts may differ from a one-load recompute.
+    assert current.count() == jobs.gold_transactions(spark, sf0001).count()
+    assert gold.count() > current.count()
+    from wardline.plans import reports
+
+    def total(df):
+        return df.agg(F.sum("total_charged_amt")).first()[0]
+
+    stored = total(refresh.warehouse.snapshot("charges_by_provider_dept").read())
+    prov, dept = refresh.gold("gold_providers"), refresh.gold("gold_department")
+    assert stored == total(reports.charges_by_provider_dept(current, prov, dept))
+    assert stored != total(reports.charges_by_provider_dept(gold, prov, dept))

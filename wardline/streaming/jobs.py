@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardline.plans import hospital
 from wardline.plans.hospital import DEPARTMENTS, ENCOUNTERS, PATIENTS, PROVIDERS, TRANSACTIONS
 from wardline.streaming import live
-from wardline.streaming.refresh import Refresh, new_warehouse
+from wardline.streaming.refresh import Refresh, current_versions, new_warehouse
 
 
 def _refresh(spark: SparkSession, source_dir: str, purpose: str, warehouse_root: str | None,
@@ -199,3 +199,10 @@ def reflag_with_current_rules(spark: SparkSession, source_dir: str, warehouse_ro
     columns = [c for c in refresh.conformed_schema("transactions_src").fieldNames()
                if c != hospital.LOAD_TIME]
     return stored.select(*columns)
+
+
+def gold_transactions_current(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
+                              load_time: str | None = None) -> DataFrame:
+    """Clean transactions in their current load-time version only, with the gold foreign keys."""
+    gold = gold_transactions(spark, source_dir, warehouse_root, load_time)
+    return current_versions(gold)

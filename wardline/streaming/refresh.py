@@ -94,6 +94,9 @@ class Refresh:
     year: int = 2024
     max_files_per_trigger: int | None = None
     buckets: int | None = None
+    # Reports sum every stored version by default; True makes them read only
+    # the current version of each transaction (gold_transactions_current).
+    current_only: bool = False
     _schemas: dict = field(default_factory=dict, repr=False)
 
     # --- rules -------------------------------------------------------------
@@ -331,8 +334,10 @@ class Refresh:
             tables = {name: (lambda n=name: self.warehouse.snapshot(n).read()) for name in CHANGE_STEPS}
             tables.update(published)
             counts.update(zip(tables, pool.map(lambda make: make().count(), tables.values())))
-        tx, prov, dept = (self.gold("gold_transactions"), self.gold("gold_providers"),
-                          self.gold("gold_department"))
+        tx = self.gold("gold_transactions")
+        if self.current_only:
+            tx = current_versions(tx)
+        prov, dept = self.gold("gold_providers"), self.gold("gold_department")
         counts["charges_by_provider_dept"] = self.report(
             "charges_by_provider_dept", reports.charges_by_provider_dept(tx, prov, dept)).count()
         counts["monthly_charges_by_provider_dept"] = self.report(
@@ -342,6 +347,16 @@ class Refresh:
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def current_versions(gold_transactions: DataFrame) -> DataFrame:
+    """The current version of each published transaction (one row per key).
+
+    After several loads the load-time history keeps one row per load for a
+    re-delivered or corrected transaction; reports reading this count each
+    transaction once.
+    """
+    return gold_transactions.where(F.col(changes.IS_CURRENT))
+
+
 def new_warehouse(spark: SparkSession, purpose: str, root: str | None = None) -> Warehouse:
     """A warehouse in ``root``, or in a fresh folder below the shared folder."""
     return Warehouse(spark, root or fresh_run_folder(spark, purpose))
