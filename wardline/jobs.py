@@ -256,6 +256,20 @@ def clean_transaction_versions(spark: SparkSession, source_dir: str | RawSources
     return hospital.gold_transactions(hospital.silver_transactions(src))
 
 
+# Columns every published encounter needs: key, load time, sequence and flag.
+_ENC_BASE = ["encounter_id", LOAD_TIME, "src_modified_date", "is_quarantined"]
+
+
+def clean_encounter_versions(spark: SparkSession, source_dir: str | RawSources,
+                             columns: list[str] | None = None) -> DataFrame:
+    """gold_encounters (one load), optionally narrowed to ``columns`` before versioning."""
+    raw = _src(spark, source_dir)
+    src = encounters_src(spark, raw)
+    if columns:
+        src = src.select(*dict.fromkeys(_ENC_BASE + [c for c in columns if c in src.columns]))
+    return hospital.clean(hospital.silver_encounters(src))
+
+
 def _latest_report(fn, columns: list[str]):
     def job(spark: SparkSession, source_dir: str | RawSources, *args, **kwargs) -> DataFrame:
         raw = _src(spark, source_dir)
@@ -300,20 +314,22 @@ approx_amount_quantiles_by_provider = _latest_report(reports.approx_amount_quant
 def encounter_charge_rollup(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
     raw = _src(spark, source_dir)
     return reports.encounter_charge_rollup(
-        gold_encounters(spark, raw),
+        clean_encounter_versions(spark, raw, ["encounter_id"]),
         latest_clean_transactions(spark, raw, ["src_encounter_id", "amount"]))
 
 
 def encounters_without_patient(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
     raw = _src(spark, source_dir)
-    return reports.encounters_without_patient(gold_encounters(spark, raw),
-                                              gold_patient(spark, raw))
+    return reports.encounters_without_patient(
+        clean_encounter_versions(spark, raw, ["src_patient_id", "data_source"]),
+        gold_patient(spark, raw))
 
 
 def patient_encounter_counts(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
     raw = _src(spark, source_dir)
-    return reports.patient_encounter_counts(gold_patient(spark, raw),
-                                            gold_encounters(spark, raw))
+    return reports.patient_encounter_counts(
+        gold_patient(spark, raw),
+        clean_encounter_versions(spark, raw, ["src_patient_id", "data_source", "encounter_date"]))
 
 
 def encounter_type_mix_by_month(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
