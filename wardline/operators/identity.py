@@ -1,18 +1,13 @@
-"""Record linkage by shared attributes, resolved as connected components.
+"""Connected components: which records belong together through chains of links.
 
-Records that share a link value (an SSN, or a name-and-birth-date) belong to
-one identity, transitively. Instead of emitting every pair of records that
-share a value, each record is attached to its link values, making a bipartite
-graph with one edge per (record, value); components are then found by
-minimum-label propagation, alternating two aggregates:
+Links are rewritten until every record points at the smallest record of its component. Each round lets every
+record hand its smallest neighbour to its larger neighbours, then to its smaller ones. That
+shortens chains by a constant factor a round, so the number of rounds grows with the logarithm of
+the longest chain. A round is a partial minimum per record and an equi-join, so a record
+with very many links is never gathered in one task.
 
-    value label  = min(label of its records)
-    record label = min(own label, labels of its values)
-
-until no label changes. Each round is a pair of joins and map-side combined
-aggregates, so a value shared by a very large number of records costs one
-partial minimum per task, not a quadratic pair list. The number of rounds is
-bounded by the component diameter; lineage is cut every round.
+Records that share a value (an SSN, or a name and birth date) need no pair list: each links to
+the value's smallest record.
 """
 
 from __future__ import annotations
@@ -21,28 +16,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _towards_smallest(links: DataFrame, larger: bool) -> DataFrame:
+    """Links (a, b) with a > b after each record passed on its smallest neighbour in one direction."""
+    seen = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else links
+    smallest = seen.groupBy("a").agg(F.min("b").alias("_s")).withColumn("_s", F.least("a", "_s"))
+    passed = seen.join(smallest, "a")
+    passed = (passed.where("b > a").select(F.col("b").alias("a"), F.col("_s").alias("b")) if larger else
+              passed.select(F.when(F.col("b") == F.col("_s"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                            F.col("_s").alias("b")))
+    return passed.where("a > b").distinct()
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of the links (a, b); the component is its smallest node."""
+    links = (links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .distinct().checkpoint())
+    state = None
+    while True:
+        links = _towards_smallest(_towards_smallest(links, True), False).checkpoint()
+        found = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if found == state:
+            break
+        state = found
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
 def connected_components(memberships: DataFrame, nodes: DataFrame, node: str = "node",
-                         link: str = "link", max_rounds: int = 100,
-                         checkpoint_every: int = 1) -> DataFrame:
+                         link: str = "link") -> DataFrame:
     """Label every node with the smallest node ID of its component.
 
-    ``memberships`` has columns (node, link); ``nodes`` lists every node (a
-    node without links is its own component). Returns (node, component).
+    ``memberships`` has columns (node, link): nodes that share a link value belong together.
+    ``nodes`` lists every node (a node without links is its own component). Returns (node, component).
     """
-    edges = memberships.select(F.col(node).alias("_n"), F.col(link).alias("_l")).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = nodes.select(F.col(node).alias("_n")).distinct().withColumn("_c", F.col("_n"))
-    labels = labels.checkpoint(eager=True)
-    for round_no in range(max_rounds):
-        link_labels = (edges.join(labels, "_n").groupBy("_l").agg(F.min("_c").alias("_lc")))
-        offered = (edges.join(link_labels, "_l").groupBy("_n").agg(F.min("_lc").alias("_o")))
-        updated = (labels.join(offered, "_n", "left")
-                   .select("_n", F.least("_c", F.coalesce("_o", "_c")).alias("_c"),
-                           (F.coalesce("_o", "_c") < F.col("_c")).alias("_changed")))
-        if (round_no + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.select("_n", "_c")
-        if changed == 0:
-            return labels.select(F.col("_n").alias(node), F.col("_c").alias("component"))
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+    members = memberships.select(F.col(node).alias("a"), F.col(link).alias("_l"))
+    stars = members.join(members.groupBy("_l").agg(F.min("a").alias("b")), "_l").select("a", "b")
+    labels = component_labels(stars).select(F.col("node").alias("_n"), "component")
+    return (nodes.select(F.col(node).alias("_n")).distinct().join(labels, "_n", "left")
+            .select(F.col("_n").alias(node), F.coalesce("component", "_n").alias("component")))
