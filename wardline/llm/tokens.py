@@ -8,15 +8,17 @@ import re
 
 import numpy as np
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 700_000
+#: A plain word, at most one mark and line feed, and the next line's first word: the tokenizer never joins these.
+_PARTS = re.compile(r"([^\W_]+)([.,;:!?]?\n?)([^\W_]*)")
 
 
 class WordEncoder:
     """Encodes text to the tokenizer's ids, as little-endian unsigned 32-bit numbers.
 
     Byte-level BPE never merges across the blank that starts a word, so a text without runs of blanks is the
-    sum of its blank-separated words. Words met before are looked up; other texts go to the tokenizer whole.
-    Strings of special tokens count as ordinary text.
+    sum of its blank-separated words, and many words are the sum of a plain word and marks. What was met before is
+    looked up; other texts go to the tokenizer whole. Strings of special tokens count as ordinary text.
     """
 
     def __init__(self, path: str):
@@ -26,25 +28,40 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.bare: dict[str, bytes] = {"": b""}
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        new = {word for word in rest if word not in self.known}
-        known = self.known
-        if new:
-            if any(not word or word[0].isspace() for word in new):
+        first, *words = text.split(" ")
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            new = [i for i, found in enumerate(ids) if found is None]
+            if any(not words[i] or words[i][0].isspace() for i in new):
                 return self.whole(text)
-            new = list(new)
-            coded = self.tokenizer.encode_batch([" " + word for word in new], add_special_tokens=False)
-            found = {word: np.array(c.ids, "<u4").tobytes() for word, c in zip(new, coded)}
-            if len(known) < KNOWN_WORDS:
-                known.update(found)
-            else:
-                return self.whole(first) + b"".join([known.get(word) or found[word] for word in rest])
-        return self.whole(first) + b"".join([known[word] for word in rest])
+            for i, found in zip(new, self._learn([words[i] for i in new])):
+                ids[i] = found
+        return self.whole(first) + b"".join(ids)
+
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """Ids of words after a blank. ``known`` keeps them by word, ``bare`` those of parts without a blank."""
+        known, bare = self.known, self.bare
+        parts = [m.groups() if (m := _PARTS.fullmatch(word)) else (word, "", "") for word in words]
+        heads = list({head for head, _, _ in parts if head not in known})
+        tails = list({part for _, *rest in parts for part in rest if part not in bare})
+        coded = self.tokenizer.encode_batch([" " + head for head in heads] + tails, add_special_tokens=False)
+        coded = [np.array(c.ids, "<u4").tobytes() for c in coded]
+        fresh, loose = dict(zip(heads, coded)), dict(zip(tails, coded[len(heads):]))
+        for kept, found in ((known, fresh), (bare, loose)):
+            if len(kept) < KNOWN_WORDS:
+                kept.update(found)
+        out = [(fresh[head] if head in fresh else known[head])
+               + b"".join([loose[part] if part in loose else bare[part] for part in rest if part])
+               for head, *rest in parts]
+        if len(known) < KNOWN_WORDS // 2:
+            known.update(zip(words, out))
+        return out
 
 
 @functools.cache
