@@ -15,26 +15,22 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.llm.streams import stored, whole_groups
+from wardline.llm.streams import stored, text_rows, whole_groups
 from wardline.llm.words import mixed, word_hashes
 
 VOCABULARY, DISCOUNTED = 65_000, 5
 #: Pairs with at least this share of all tokens are known to every task; there cannot be more than 1 / OFTEN of them.
 OFTEN = 1 / 50_000
-SENT_TOKENS = 1 << 20
+#: Tokens that a task counts, or sends to be looked up, at once.
+COUNTED_TOKENS, SENT_TOKENS = 1 << 22, 1 << 20
 #: The end of a text, which is also what stands before its first word.
 END = np.uint64(1)
 _TABLE = "bucket long, keys binary, counts binary"
 
 
-def _buckets(df: DataFrame) -> int:
-    """Partitions of the n-gram tables: a power of two, no fewer than the session's shuffle partitions."""
-    return 1 << min(15, (int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
-
-
 def _place(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (mixed(keys.astype(np.uint64)) >> np.uint64(40)).astype(np.int64) & (buckets - 1)
 
@@ -55,10 +51,21 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _count_table(texts: DataFrame, keys_of, kind: type, buckets: int, purpose: str) -> DataFrame:
     """Counts the keys that ``keys_of`` finds in text columns: one row per bucket with sorted keys and their counts."""
 
-    def count(batches):
+    def gathered(batches):
+        parts, size = [], 0
         for batch in batches:
-            parts = [keys for keys in keys_of(batch.column(0))]
-            keys, counts = np.unique(np.concatenate(parts), return_counts=True) if parts else (np.zeros(0, kind),) * 2
+            for keys in keys_of(batch.column(0)):
+                parts.append(keys)
+                size += len(keys)
+                if size >= COUNTED_TOKENS:
+                    yield np.concatenate(parts)
+                    parts, size = [], 0
+        if parts:
+            yield np.concatenate(parts)
+
+    def count(batches):
+        for found in gathered(batches):
+            keys, counts = np.unique(found, return_counts=True)
             place = _place(keys, buckets)
             order = np.argsort(place.astype(np.uint16), kind="stable")
             edges = np.searchsorted(place[order], np.arange(buckets + 1))
@@ -196,9 +203,13 @@ def _pair_figures(model: KatzModel) -> None:
     model.often, model.often_scores = keys.astype(np.uint32), model.pair_scores(keys.astype(np.uint32), counts)
 
 
-def trained(docs: DataFrame, vocabulary: int = VOCABULARY) -> KatzModel:
-    """Counts the words and word pairs of all texts (null: empty) and derives the model."""
-    buckets, texts = _buckets(docs), docs.select("text")
+def trained(docs: DataFrame, vocabulary: int = VOCABULARY, buckets: int = 64) -> KatzModel:
+    """Counts the words and word pairs of all texts (null: empty) and derives the model.
+
+    The tables have ``buckets`` partitions, a power of two up to 32,768. Raise it so that each fits a task; the
+    scores do not depend on it.
+    """
+    texts = text_rows(docs).select("text")
     words = _count_table(texts, lambda column: (w for _, w, _ in _texts(column)), np.uint64, buckets, "word-counts")
 
     def rows(batches):
@@ -209,8 +220,12 @@ def trained(docs: DataFrame, vocabulary: int = VOCABULARY) -> KatzModel:
 
     each = words.mapInArrow(rows, "word long, n long")
     total, types = each.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    # The lowest count at which the words that have it or more still fit the vocabulary.
+    upto = each.groupBy("n").agg(F.count("*").alias("words")).withColumn(
+        "upto", F.sum("words").over(Window.orderBy(F.desc("n"))))
+    least = upto.where(F.col("upto") < vocabulary).agg(F.min("n")).first()[0] or total + 1
     top = {np.int64(r["word"]).view(np.uint64): r["n"]
-           for r in each.orderBy(F.col("word") != int(END), F.desc("n"), "word").limit(vocabulary).collect()}
+           for r in each.where((F.col("n") >= least) | (F.col("word") == int(END))).collect()}
     top.setdefault(END, 0)
     order = np.array(sorted(top), np.uint64)
     counts = np.array([top[w] for w in order])

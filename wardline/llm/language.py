@@ -8,15 +8,14 @@ values, predicting a batch of texts takes two matrix products.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.llm.streams import text_rows
 from wardline.llm.words import slices, text_buffer
 
 LENGTHS, BITS = (2, 3, 4), 15
@@ -84,7 +83,7 @@ def train(labelled: DataFrame, per_language: int = 200, landmarks: int = 96, rid
     Takes (text, lang). The rows are chosen by a hash of their text; texts that are null or have no letter teach
     nothing. Returns None where nothing is labelled.
     """
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    known = text_rows(labelled).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     pick = Window.partitionBy("lang").orderBy("pick")
     chosen = (known.select("lang", F.xxhash64("text").alias("pick")).withColumn("nth", F.row_number().over(pick))
               .where(F.col("nth") <= per_language).select("lang", "pick").distinct())
@@ -113,21 +112,18 @@ def identified(docs: DataFrame, model: KernelClassifier | None) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, as is every text without a model. All columns
     pass through, except earlier ones of these two names.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = text_rows(docs).drop("lang_pred", "score")
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = shared.value
-        for series in texts:
-            values, best = np.zeros(len(series)), np.full(len(series), UNDETERMINED, object)
-            column = pa.array(series, pa.large_string(), from_pandas=True)
-            for i in range(0, len(series) if model else 0, 256):
-                scores = model.scores(ngram_presence(column.slice(i, 256)))
-                best[i:i + 256] = np.array(model.languages, object)[scores.argmax(1)]
-                values[i:i + 256] = scores.max(1)
-            yield pd.DataFrame({"lang": best, "score": values})
+    @F.arrow_udf("lang string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        model, best, values = shared.value, [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        for i in range(0, len(texts) if model else 0, 64):
+            scores = model.scores(ngram_presence(texts.slice(i, 64)))
+            best[i:i + 64] = [model.languages[k] for k in scores.argmax(1)]
+            values[i:i + 64] = scores.max(1)
+        return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(values)], ["lang", "score"])
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return (docs.withColumn("_guess", predict("text"))

@@ -18,7 +18,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.streams import stored, whole_groups
+from wardline.llm.streams import stored, text_rows, whole_groups
 from wardline.llm.words import PLAIN_WORDS, mixed, shingles, word_hashes
 from wardline.operators.identity import component_labels
 
@@ -26,6 +26,8 @@ WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_ROWS = 10, 4
 PLACES, SEGMENT = 1 << 20, 1 << 16
 BUCKET = 4096
+#: Up to so many ids (16 MB) go to every task to pick their texts out; more are joined by a shuffle.
+SENT_IDS = 2_000_000
 _SEEDS = mixed(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -40,12 +42,23 @@ def shingle_weights(docs: DataFrame, words: int = WORDS) -> np.ndarray:
     """The inverse document frequency for each hashed place, counted over all texts."""
 
     def count(batches):
-        counts, rows = np.zeros(PLACES + SEGMENT, np.int64), 0
+        counts = np.zeros(PLACES + SEGMENT, np.int64)
+        waiting, size = [], 0
+
+        def add_waiting():
+            if waiting:
+                counts[:PLACES] += np.bincount(np.concatenate(waiting), minlength=PLACES)
+                waiting.clear()
+
         for batch in batches:
-            rows += batch.num_rows
-            places = [found & np.uint64(PLACES - 1) for found, _ in _sets(batch.column(0), words)]
-            counts[:PLACES] += np.bincount(np.concatenate(places).astype(np.int64), minlength=PLACES)
-        counts[PLACES] = rows
+            counts[PLACES] += batch.num_rows
+            for found, _ in _sets(batch.column(0), words):
+                waiting.append((found & np.uint64(PLACES - 1)).astype(np.int64))
+                size += len(found)
+                if size >= PLACES // 2:
+                    add_waiting()
+                    size = 0
+        add_waiting()
         parts = counts.reshape(-1, SEGMENT)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array([p.tobytes() for p in parts])],
                                          ["segment", "counts"])
@@ -73,23 +86,31 @@ def weighted_samples(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """One ICWS sample per seed: a hash of the chosen shingle and its quantised weight."""
     best = np.full(len(_SEEDS), np.inf, np.float32)
     chosen, quantum = np.zeros((2, len(_SEEDS)), np.uint64)
-    unit = lambda bits: (bits.astype(np.float32) + np.float32(0.5)) * np.float32(2.0 ** -32)
-    for at in range(0, len(found), 2048):
-        part, logs = found[at:at + 2048], np.log(weights[at:at + 2048])
-        for i, seed in enumerate(_SEEDS):
-            h = part * seed
-            h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-            g = (h ^ (h >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-            h, g = h.view(np.uint32), g.view(np.uint32)
-            r = -np.log(unit(h[::2]) * unit(h[1::2]))
-            c = -np.log(unit(g[::2]) * unit(g[1::2]))
-            beta = ((h[1::2] ^ g[::2]) & np.uint32(0xFFFF)).astype(np.float32) * np.float32(2.0 ** -16)
-            t = np.floor(logs / r + beta)
-            a = np.log(c) - r * (t - beta + 1)
-            k = int(a.argmin())
-            if a[k] < best[i]:
-                best[i] = a[k]
-                chosen[i], quantum[i] = part[k], int(t[k]) & 0xFFFF
+    every, half, scale = np.arange(len(_SEEDS)), np.float32(0.5), np.float32(2.0 ** -32)
+
+    def gamma(bits):
+        """Minus the log of two uniform numbers: a draw from Gamma(2, 1)."""
+        pairs = bits.view(np.uint32).astype(np.float32)
+        pairs += half
+        pairs *= scale
+        return -np.log(pairs[:, ::2] * pairs[:, 1::2])
+
+    for at in range(0, len(found), 512):
+        part, logs = found[at:at + 512], np.log(weights[at:at + 512]).astype(np.float32)
+        h = _SEEDS[:, None] * part
+        h ^= h >> np.uint64(32)
+        h *= np.uint64(0xD6E8FEB86659FD93)
+        g = h ^ (h >> np.uint64(31))
+        g *= np.uint64(0x9E3779B97F4A7C15)
+        r, beta = gamma(h), ((h ^ g) >> np.uint64(40) & np.uint64(0xFFFF)).astype(np.float32) * np.float32(2.0 ** -16)
+        t = np.floor(logs / r + beta)
+        a = np.log(gamma(g)) - r * (t - beta + 1)
+        k = a.argmin(1)
+        least = a[every, k]
+        better = least < best
+        best[better] = least[better]
+        chosen[better] = part[k[better]]
+        quantum[better] = t[every, k][better].astype(np.int64).astype(np.uint64)
     return mixed(chosen + mixed(quantum))
 
 
@@ -210,12 +231,14 @@ def near_duplicate_classes(docs: DataFrame, words: int = WORDS, similarity: floa
     punctuation. Equal texts are one class, whatever their length; all null texts count as different from each other.
     Texts are told apart by a 64-bit hash. A document without near duplicates is a class of its own.
     """
-    nodes = docs.select("doc_id", "text", F.when(F.col("text").isNull(), F.xxhash64(F.lit("null"), "doc_id"))
+    nodes = text_rows(docs).select("doc_id", "text", F.when(F.col("text").isNull(), F.xxhash64(F.lit("null"), "doc_id"))
                         .otherwise(F.xxhash64("text")).alias("node"))
     weights = docs.sparkSession.sparkContext.broadcast(shingle_weights(docs, words))
     sketches = stored(_sketched(nodes.where("text IS NOT NULL"), weights, words).dropDuplicates(["node"]), "sketches")
     links = stored(candidate_links(sketches, similarity), "links")
     linked = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    if 2 * links.count() <= SENT_IDS:
+        linked = F.broadcast(linked)
     texts = (nodes.select("node", "text").join(linked, "node", "left_semi").dropDuplicates(["node"]))
     labels = component_labels(similar_links(links, texts, weights, words, similarity))
     classed = (nodes.select("doc_id", "node").join(labels, "node", "left")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.ranks import ranked
-from wardline.llm.tokens import encoder
+from wardline.llm.streams import text_rows
+from wardline.llm.tokens import WordEncoder
 
 CAPACITY = 2048
 END_ID = 1
@@ -36,7 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
                         ("doc_tokens", pa.int64()), ("ids", pa.binary())])
 
     def cut(batches):
-        encode = encoder(path).encode
+        encode = WordEncoder(path).encode  # not kept: its words would fill the worker in later jobs
         for batch in batches:
             rows, size = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -44,7 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
                 rows += [(doc_id, at // 4, len(ids[at:at + step]) // 4, len(ids) // 4, ids[at:at + step])
                          for at in range(0, len(ids), step)]
                 size += len(ids)
-                if size > 1 << 23:
+                if size > 1 << 21:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)],
                                                      schema=schema)
                     rows, size = [], 0
@@ -52,7 +53,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)],
                                                  schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return text_rows(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
 def fill_window(counts: dict[int, int], capacity: int) -> dict[int, int]:

@@ -11,6 +11,18 @@ from pyspark.sql import DataFrame
 from wardline.session import fresh_run_folder
 
 
+#: Rows of text that a task exchanges with Python at once. Spark's default suits short rows.
+TEXT_ROWS = 500
+
+
+def text_rows(df: DataFrame) -> DataFrame:
+    """Returns ``df`` after lowering the session's Arrow batches to ``TEXT_ROWS``, so that long texts fit in memory."""
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= TEXT_ROWS:
+        conf.set(name, str(TEXT_ROWS))
+    return df
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Writes a table below the cluster's shared folder and reads it back, which also cuts its lineage."""
     spark = df.sparkSession

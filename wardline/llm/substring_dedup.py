@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.llm.streams import text_rows
 from wardline.llm.words import slices, text_buffer
 
 LEAST_BYTES = 150
@@ -69,7 +70,7 @@ def chunks(docs: DataFrame) -> DataFrame:
                      pa.array((starts - edges[row]).astype(np.int32)), pa.array((ends - starts).astype(np.int32))],
                     ["digest", "doc_id", "start", "size"])
 
-    return (docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    return (text_rows(docs).where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(run, "digest long, doc_id long, start int, size int"))
 
 

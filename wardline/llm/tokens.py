@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 250_000
 #: A plain word, at most one mark and line feed, and the next line's first word: the tokenizer never joins these.
 _PARTS = re.compile(r"([^\W_]+)([.,;:!?]?\n?)([^\W_]*)")
 
@@ -53,8 +53,8 @@ class WordEncoder:
         coded = self.tokenizer.encode_batch([" " + head for head in heads] + tails, add_special_tokens=False)
         coded = [np.array(c.ids, "<u4").tobytes() for c in coded]
         fresh, loose = dict(zip(heads, coded)), dict(zip(tails, coded[len(heads):]))
-        for kept, found in ((known, fresh), (bare, loose)):
-            if len(kept) < KNOWN_WORDS:
+        for kept, found, most in ((known, fresh, KNOWN_WORDS), (bare, loose, KNOWN_WORDS // 4)):
+            if len(kept) < most:
                 kept.update(found)
         out = [(fresh[head] if head in fresh else known[head])
                + b"".join([loose[part] if part in loose else bare[part] for part in rest if part])
