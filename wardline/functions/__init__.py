@@ -1,23 +1 @@
 """Column expressions built from Spark's own functions."""
-
-from wardline.functions.columns import (
-    in_year,
-    is_false,
-    is_not_false,
-    person_name,
-    prefixed_provider_key,
-    surrogate_key,
-    utc_date,
-    year_month,
-)
-
-__all__ = [
-    "in_year",
-    "is_false",
-    "is_not_false",
-    "person_name",
-    "prefixed_provider_key",
-    "surrogate_key",
-    "utc_date",
-    "year_month",
-]

@@ -159,11 +159,12 @@ def _number_by_segments(rows: DataFrame, keys: list[str], sequence: str, tracked
     contiguous in its order. Starts are found within each segment; the first
     row of a segment compares with the last row of the previous one, taken
     from a small per-segment table, and per-segment start counts give each
-    segment's offset in the key's version numbering.
+    segment's offset in the key's version numbering. The segments are stored
+    once, as every later step must see the same ones.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     seg = rows.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], *order) \
-        .withColumn("_seg", F.spark_partition_id())
+        .withColumn("_seg", F.spark_partition_id()).checkpoint()
     ws = Window.partitionBy(*keys, "_seg").orderBy(*order)
     local = seg.withColumn("_i", F.row_number().over(ws)).withColumn("_chg", _changed(tracked, ws))
     order_struct = F.struct(*[F.col(c) for c in [sequence, *tracked, *others]])

@@ -27,7 +27,7 @@ def row_and_distinct_counts(df: DataFrame, groups: list[str] | None = None,
     groups = groups or []
     cols = [c for c in df.columns if c not in ignore]
     per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.groupBy(*groups).agg(F.sum("_n").cast("bigint").alias("rows"),
+    return per_row.groupBy(*groups).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
                                         F.count(F.lit(1)).alias("distinct_rows"))
 
 

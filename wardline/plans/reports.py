@@ -200,48 +200,23 @@ def late_transactions(transactions: DataFrame, lag_days: int = 90) -> DataFrame:
                  F.max(lag).alias("max_lag_days")))
 
 
-def _approx_distinct_exact_when_small(rows: DataFrame, groups: list[str], value: F.Column,
-                                      rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct counts per group: HLL++ sketches, exact for small groups.
-
-    The sketch pass ships a fixed-size register array per group and partition.
-    Groups whose estimate is below ``exact_below`` are recounted exactly by
-    a two-level aggregate restricted to those groups, so small counts carry
-    no sketch error at all.
-    """
-    rows = rows.select(*groups, value.alias("_v"))
-    approx = rows.groupBy(*groups).agg(F.approx_count_distinct("_v", rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") < exact_below).select(
-        *[F.col(g).alias(f"_s{i}") for i, g in enumerate(groups)])
-    same_small = [F.col(g).eqNullSafe(F.col(f"_s{i}")) for i, g in enumerate(groups)]
-    in_small = rows.join(small, _all_of(same_small), "left_semi")
-    exact = (in_small.where(F.col("_v").isNotNull()).select(*groups, "_v").distinct()
-             .groupBy(*[F.col(g).alias(f"_e{i}") for i, g in enumerate(groups)])
-             .agg(F.count(F.lit(1)).alias("_exact")))
-    same_exact = [F.col(g).eqNullSafe(F.col(f"_e{i}")) for i, g in enumerate(groups)]
-    joined = approx.join(exact, _all_of(same_exact), "left")
-    count = F.when(F.col("_approx") < exact_below, F.coalesce(F.col("_exact"), F.lit(0))) \
-        .otherwise(F.col("_approx"))
-    return joined.select(*groups, count.cast("bigint").alias("_count"))
-
-
-def _all_of(conds: list[F.Column]) -> F.Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
+def _approx_distinct(rows: DataFrame, groups: list[str], value: F.Column) -> DataFrame:
+    """Distinct counts per group from one sketch each: exact for small groups, within 2% or so for large ones."""
+    count = F.hll_sketch_estimate(F.hll_sketch_agg("_v", F.lit(14)))
+    return (rows.select(*groups, value.alias("_v")).groupBy(*groups)
+            .agg(F.coalesce(count, F.lit(0)).cast("bigint").alias("_count")))
 
 
 def approx_distinct_patients_by_dept(transactions: DataFrame) -> DataFrame:
-    out = _approx_distinct_exact_when_small(transactions, ["fk_dept_id"], F.col("fk_patient_id"))
+    out = _approx_distinct(transactions, ["fk_dept_id"], F.col("fk_patient_id"))
     return out.withColumnRenamed("_count", "patients")
 
 
 def approx_distinct_claims_by_payor_month(transactions: DataFrame) -> DataFrame:
     rows = (transactions.where(F.col("src_claim_id").isNotNull())
             .withColumn("YYYYMM", year_month("service_date")))
-    out = _approx_distinct_exact_when_small(rows, ["payor_id", "YYYYMM"],
-                                            F.struct("src_claim_id", "data_source"))
+    out = _approx_distinct(rows, ["payor_id", "YYYYMM"],
+                           F.to_json(F.struct("src_claim_id", "data_source")))
     return out.withColumnRenamed("_count", "claims")
 
 

@@ -63,9 +63,6 @@ def charges_by_provider_stream(spark: SparkSession, source_dir: str, warehouse:
     return table.read()
 
 
-DEDUP_COLUMNS = [c for c in TRANSACTIONS.columns] + ["transaction_id", "is_quarantined"]
-
-
 def dedup_transactions_stream(spark: SparkSession, source_dir: str, warehouse: Warehouse,
                               rules_table: DataFrame, load_time: str) -> DataFrame:
     """Pass on each distinct conformed transaction row once, across all loads.
@@ -75,7 +72,7 @@ def dedup_transactions_stream(spark: SparkSession, source_dir: str, warehouse: W
     """
     name = "transactions_dedup"
     stream = transactions_stream(spark, source_dir, rules_table, load_time)
-    unique = stream.dropDuplicates(DEDUP_COLUMNS).drop(LOAD_TIME)
+    unique = stream.dropDuplicates([c for c in stream.columns if c != LOAD_TIME]).drop(LOAD_TIME)
     query = (unique.writeStream.format("parquet")
              .option("checkpointLocation", warehouse.checkpoint_path(name))
              .trigger(availableNow=True).start(warehouse.table_path(name)))
