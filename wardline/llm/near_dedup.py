@@ -24,7 +24,7 @@ from wardline.operators.identity import component_labels
 
 WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_ROWS = 10, 4
-PLACES, SEGMENT = 1 << 20, 1 << 16
+PLACES, SEGMENT = 1 << 20, 1 << 12
 BUCKET = 4096
 #: Up to so many ids (16 MB) go to every task to pick their texts out; more are joined by a shuffle.
 SENT_IDS = 2_000_000
@@ -59,20 +59,30 @@ def shingle_weights(docs: DataFrame, words: int = WORDS) -> np.ndarray:
                     add_waiting()
                     size = 0
         add_waiting()
-        parts = counts.reshape(-1, SEGMENT)
+        parts = counts.astype(np.uint32).reshape(-1, SEGMENT)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array([p.tobytes() for p in parts])],
                                          ["segment", "counts"])
 
     def add(batches):
-        for table, edges in whole_groups(batches, "segment"):
-            blobs = table.column("counts").to_pylist()
-            sums = [sum(np.frombuffer(x, np.int64) for x in blobs[a:b]).tobytes() for a, b in zip(edges[:-1], edges[1:])]
-            yield pa.RecordBatch.from_arrays([table.column("segment").combine_chunks().take(pa.array(edges[:-1])),
-                                              pa.array(sums)], ["segment", "counts"])
+        """Sums each segment as its rows stream by, so a task holds one sum however many tasks counted."""
+        now, total = None, np.zeros(SEGMENT, np.int64)
+
+        def row():
+            return pa.RecordBatch.from_arrays([pa.array([now]), pa.array([total.tobytes()])], ["segment", "counts"])
+
+        for batch in batches:
+            for segment, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if segment != now:
+                    if now is not None:
+                        yield row()
+                    now, total = segment, np.zeros(SEGMENT, np.int64)
+                total += np.frombuffer(counts.as_buffer(), np.uint32)
+        if now is not None:
+            yield row()
 
     schema = "segment long, counts binary"
-    summed = (docs.select("text").mapInArrow(count, schema).repartition(PLACES // SEGMENT + 1, "segment")
-              .sortWithinPartitions("segment").mapInArrow(add, schema).collect())
+    summed = (docs.select("text").mapInArrow(count, schema).repartition("segment").sortWithinPartitions("segment")
+              .mapInArrow(add, schema).collect())
     # PLACES counts of eight bytes, whatever the input.
     counts = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(summed, key=lambda r: r["segment"])]
                             or [np.zeros(PLACES + 1, np.int64)])

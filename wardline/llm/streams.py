@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame
 from wardline.session import fresh_run_folder
 
 
-#: Rows of text that a task exchanges with Python at once. Spark's default suits short rows.
-TEXT_ROWS = 500
+#: Rows of text, and their bytes, that a task exchanges with Python at once. Spark's defaults suit short rows.
+TEXT_ROWS, TEXT_BYTES = 500, 4 << 20
 
 
 def text_rows(df: DataFrame) -> DataFrame:
-    """Returns ``df`` after lowering the session's Arrow batches to ``TEXT_ROWS``, so that long texts fit in memory."""
-    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(conf.get(name)) <= TEXT_ROWS:
-        conf.set(name, str(TEXT_ROWS))
+    """Returns ``df`` after lowering the session's Arrow batches to these limits, so that long texts fit in memory."""
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= TEXT_ROWS:
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXT_ROWS))
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BYTES))
     return df
 
 
