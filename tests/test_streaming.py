@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from wardline import jobs
+from wardline.operators.quality import rules_by_tag
+from wardline.plans.hospital import DEPARTMENTS
 from wardline.sources import feeds
 from wardline.sources.tables import Warehouse
 from wardline.streaming import upserts
@@ -52,6 +54,26 @@ def test_metrics_are_stored_once_per_batch(spark, sf0001, scratch):
     assert stored == batch
 
 
+def test_rules_are_counted_on_rows_of_a_killed_load(spark, sf0001, scratch):
+    source = f"{scratch}/source"
+    _split_copy(spark, sf0001, source, 0)
+    warehouse = Warehouse(spark, f"{scratch}/wh")
+    killed = Refresh(spark, source, warehouse, load_time="2025-01-01 00:00:00")
+    killed.seed_rules()
+    rules = rules_by_tag(killed.rules_table(), DEPARTMENTS.tags)
+    # The rows are stored, but the load ends before they are counted.
+    killed._start_conform(DEPARTMENTS, rules).awaitTermination()
+    assert killed.metrics_by_load().count() == 0
+    _split_copy(spark, sf0001, source, 1)
+    for day in (2, 3):  # the third load brings no new file
+        refresh = Refresh(spark, source, warehouse, load_time=f"2025-01-0{day} 00:00:00", max_files_per_trigger=1)
+        refresh.conform_stream(DEPARTMENTS)
+    rows = refresh.conformed(DEPARTMENTS.name).count()
+    stored = refresh.expectation_metrics().collect()
+    assert rows and len(stored) == len(rules)
+    assert all(r.passed + r.failed == rows for r in stored)
+
+
 def test_replayed_load_is_not_applied_twice(spark, sf0001, scratch):
     wh = Warehouse(spark, scratch)
     target = upserts.transaction_history_target(wh)

@@ -7,8 +7,9 @@ Steps run in dependency order, each after what it reads:
    once, thanks to one checkpoint per stream), conform and flag the rows and
    append them to ``silver_department``, ``silver_providers``,
    ``transactions_src``, ``patient_src`` and ``encounters_src``, partitioned
-   by ``is_quarantined``. Each stream observes per-rule pass counts, which
-   are stored per micro-batch as a side output.
+   by ``is_quarantined``. A counting stream over each of these tables stores
+   how many of the new rows pass every rule. As it counts stored rows from a
+   checkpoint of its own, rows of a load that was killed are counted later.
 3. Three change streams read the ``*_src`` tables and merge each
    micro-batch into ``silver_transactions``, ``silver_encounters`` (type 2 by
    load time) and ``silver_patients`` (type 1) inside ``foreachBatch``.
@@ -35,7 +36,7 @@ from pyspark.sql import types as T
 
 from wardline.operators import changes
 from wardline.operators.conform import FeedSpec
-from wardline.operators.quality import Rule, quarantine_flag, rule_pass_counts, rules_by_tag
+from wardline.operators.quality import Rule, expectation_counts, quarantine_flag, rules_by_tag
 from wardline.plans import hospital, reports
 from wardline.plans.hospital import (DEPARTMENTS, ENCOUNTERS, LOAD_TIME, PATIENTS, PROVIDERS,
                                      TRANSACTIONS)
@@ -117,40 +118,38 @@ class Refresh:
 
     # --- conforming streams -------------------------------------------------
 
-    def conform_stream(self, spec: FeedSpec, rules: list[Rule] | None = None) -> dict:
-        """Stream both feeds of ``spec`` into its append table; returns per-batch metrics."""
-        return self._finish_conform(*self._start_conform(spec, rules))
-
-    def _start_conform(self, spec: FeedSpec, rules: list[Rule] | None = None):
+    def conform_stream(self, spec: FeedSpec, rules: list[Rule] | None = None) -> None:
+        """Stream both feeds of ``spec`` into its append table, then count its rules on the new rows."""
         rules = rules if rules is not None else rules_by_tag(self.rules_table(), spec.tags)
+        self._start_conform(spec, rules).awaitTermination()
+        self._start_counts(spec, rules).awaitTermination()
+
+    def _start_conform(self, spec: FeedSpec, rules: list[Rule]):
         frames = {src: feeds.stream_feed(self.spark, self.source_dir, src, self.max_files_per_trigger)
                   for src in spec.sources}
         df = hospital.conform(frames, spec, rules, self.load_time)
-        observed = df.observe(f"{spec.name}_rules", *rule_pass_counts(rules))
-        query = (observed.writeStream.format("parquet").partitionBy(FLAG)
-                 .option("checkpointLocation", self.warehouse.checkpoint_path(spec.name))
-                 .trigger(availableNow=True)
-                 .start(self.warehouse.table_path(spec.name)))
-        return spec, rules, query
-
-    def _finish_conform(self, spec: FeedSpec, rules: list[Rule], query) -> dict:
-        query.awaitTermination()
-        return self._store_metrics(spec.name, rules, query.recentProgress)
-
-    def _store_metrics(self, feed: str, rules: list[Rule], progress: list) -> dict:
-        """Write each micro-batch's rule counts once, keyed by batch id."""
-        out = {}
-        for p in progress:
-            metrics = (p.observedMetrics or {}).get(f"{feed}_rules")
-            if metrics is None:
-                continue
-            rows = [(feed, p.batchId, self.load_time, r.name, metrics[f"pass_{i}"],
-                     metrics["rows"] - metrics[f"pass_{i}"]) for i, r in enumerate(rules)]
-            out[p.batchId] = rows
-            table = SnapshotTable(self.spark, self.warehouse.metrics_path(feed),
-                                  feeds.ddl_to_struct(METRICS_SCHEMA))
-            table.write(self.spark.createDataFrame(rows, METRICS_SCHEMA).coalesce(1), p.batchId)
-        return out
+        return (df.writeStream.format("parquet").partitionBy(FLAG)
+                .option("checkpointLocation", self.warehouse.checkpoint_path(spec.name))
+                .trigger(availableNow=True)
+                .start(self.warehouse.table_path(spec.name)))
+
+    def _start_counts(self, spec: FeedSpec, rules: list[Rule]):
+        """Count the rows stored since the last count, once per micro-batch.
+
+        The load time stored with them is that of the refresh that counts.
+        """
+        schema = feeds.ddl_to_struct(METRICS_SCHEMA)
+        table = SnapshotTable(self.spark, self.warehouse.metrics_path(spec.name), schema)
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            counted = expectation_counts(batch, rules, spec.name).withColumns(
+                {"batch_id": F.lit(batch_id).cast("bigint"), "load_time": F.lit(self.load_time)})
+            table.write(counted.select(schema.fieldNames()), batch_id)
+
+        return (self.warehouse.stream_append(spec.name, self.conformed_schema(spec.name)).writeStream
+                .foreachBatch(store)
+                .option("checkpointLocation", self.warehouse.checkpoint_path(f"{spec.name}_rule_counts"))
+                .trigger(availableNow=True).start())
 
     def conformed_schema(self, name: str) -> T.StructType:
         if name not in self._schemas:
@@ -309,15 +308,15 @@ class Refresh:
         # Each conforming step selects its rules from the table as it starts;
         # the five streams are planned and started from a small thread pool.
         with ThreadPoolExecutor(max_workers=len(CONFORM_STEPS)) as pool:
-            started = list(pool.map(lambda spec: self._start_conform(spec, rules_by_tag(rules, spec.tags)),
-                                    CONFORM_STEPS))
-            for item in started:
-                self._finish_conform(*item)
+            selected = {spec.name: rules_by_tag(rules, spec.tags) for spec in CONFORM_STEPS}
+            for query in list(pool.map(lambda spec: self._start_conform(spec, selected[spec.name]), CONFORM_STEPS)):
+                query.awaitTermination()
             conform_counts = pool.map(lambda spec: self.conformed(spec.name).count(), CONFORM_STEPS)
             counts.update(zip([spec.name for spec in CONFORM_STEPS], conform_counts))
             running = list(pool.map(
                 lambda t: self._start_change_stream(self.CHANGE_TARGETS[t][0], t, self.CHANGE_TARGETS[t][1])[1],
                 CHANGE_STEPS))
+            running += pool.map(lambda spec: self._start_counts(spec, selected[spec.name]), CONFORM_STEPS)
             running += [self._start_gold_stream("silver_department", "gold_department"),
                         self._start_gold_stream("silver_providers", "gold_providers")]
             for query in running:
