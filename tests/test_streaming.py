@@ -1,5 +1,8 @@
 """Incremental refresh: restarts, replays and per-load metrics."""
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from wardline import jobs
@@ -74,6 +77,16 @@ def test_rules_are_counted_on_rows_of_a_killed_load(spark, sf0001, scratch):
     assert all(r.passed + r.failed == rows for r in stored)
 
 
+def test_only_an_empty_folder_has_the_declared_schema(spark, scratch):
+    empty = Path(feeds.table_path(scratch.removeprefix("file:"), "hosa_departments"))
+    empty.mkdir(parents=True)
+    declared = feeds.declared_schema("hosa_departments")
+    assert feeds.stream_schema(spark, scratch, "hosa_departments") == declared
+    (empty / "broken.parquet").write_text("not a Parquet file")  # made up: a damaged delivery
+    with pytest.raises(Exception):
+        feeds.stream_schema(spark, scratch, "hosa_departments")
+
+
 def test_replayed_load_is_not_applied_twice(spark, sf0001, scratch):
     wh = Warehouse(spark, scratch)
     target = upserts.transaction_history_target(wh)

@@ -397,7 +397,6 @@ def rules_by_tag(spark: SparkSession, source_dir: str | RawSources,
 def _tag_schemas(spark: SparkSession, source_dir: str | RawSources) -> dict:
     """Conformed schema(s) each tag is evaluated over, from the feed specs."""
     raw = _src(spark, source_dir)
-    raw = raw
     schemas = {}
     for spec in SPECS.values():
         frames = {s: raw.feed(s).limit(0) for s in spec.sources}
@@ -410,7 +409,6 @@ def _tag_schemas(spark: SparkSession, source_dir: str | RawSources) -> dict:
 
 def rules_table_check(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
     raw = _src(spark, source_dir)
-    raw = raw
     return checks.rules_table_check(spark, raw.rules_table(), _tag_schemas(spark, raw))
 
 
@@ -428,7 +426,6 @@ def raw_exact_duplicates(spark: SparkSession, source_dir: str | RawSources) -> D
 
 def _conformed_all(spark: SparkSession, source_dir: str | RawSources) -> dict:
     raw = _src(spark, source_dir)
-    raw = raw
     return {spec.name: (raw.conformed(spec), raw.rules(spec.tags)) for spec in SPECS.values()}
 
 
@@ -449,7 +446,6 @@ def rule_failure_matrix(spark: SparkSession, source_dir: str | RawSources) -> Da
 
 def surrogate_key_collisions(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
     raw = _src(spark, source_dir)
-    raw = raw
     return checks.surrogate_key_collisions({
         "silver_providers": (raw.conformed(PROVIDERS), "provider_id", "src_provider_id"),
         "patient_src": (raw.conformed(PATIENTS), "patient_id", "src_patient_id"),
@@ -468,7 +464,6 @@ def transactions_quarantine(spark: SparkSession, source_dir: str | RawSources) -
 def quarantine_flag_any_fail(spark: SparkSession, source_dir: str | RawSources,
                              tags: tuple[str, ...] = DEFAULT_TRANSACTION_TAGS) -> DataFrame:
     raw = _src(spark, source_dir)
-    raw = raw
     src = raw.conformed(TRANSACTIONS).withColumn("is_quarantined",
                                                  quarantine_flag(raw.rules(tags), ANY_FAIL))
     return src.select("transaction_id", "src_transaction_id", "src_patient_id", "visit_date",
@@ -483,7 +478,6 @@ def reflag_transactions(src: DataFrame, rules) -> DataFrame:
 def reflag_with_current_rules(spark: SparkSession, source_dir: str | RawSources,
                               tags: tuple[str, ...] = hospital.TRANSACTION_REFLAG_TAGS) -> DataFrame:
     raw = _src(spark, source_dir)
-    raw = raw
     return reflag_transactions(raw.conformed(TRANSACTIONS), raw.rules(tags))
 
 

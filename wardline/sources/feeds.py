@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -134,8 +135,10 @@ def stream_schema(spark: SparkSession, source_dir: str, table: str) -> T.StructT
     declared = declared_schema(table)
     try:
         found = read_table(spark, source_dir, table).schema
-    except Exception:  # an empty folder has no files to take a schema from
-        return declared
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return declared  # an empty folder has no files to take a schema from
     check_feed(table, found)
     names = {f.name.lower() for f in declared.fields}
     extra = [f for f in found.fields if f.name.lower() not in names]
