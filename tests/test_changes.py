@@ -5,6 +5,7 @@ import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wardline.operators import changes
@@ -122,16 +123,35 @@ def test_load_versions_one_version_per_load(spark):
     assert as_set(merged) == as_set(out)
 
 
-def test_hot_key_segments_give_the_same_history(spark):
-    import datetime as dt2
-
-    # Made-up change rows: key "hot" has many versions, spread over several
-    # range segments; "cold" keys take the ordinary window path.
-    rows = [("hot", T0 + dt2.timedelta(hours=i), "xy"[(i // 3) % 2] if i % 7 else None, "pq"[i % 2])
+def test_a_key_of_many_versions_keeps_its_history(spark):
+    # Made-up change rows: "hot" has several versions in an hour and versions over many hours.
+    rows = [("hot", T0 + dt.timedelta(minutes=13 * i), "xy"[(i // 3) % 2] if i % 7 else None, "pq"[i % 2])
             for i in range(400)]
-    rows += [(f"c{i}", T0 + dt2.timedelta(days=d), v, "p") for i in range(20) for d, v in enumerate("xxy")]
-    df = frame(spark, rows)
-    plain = changes.tracked_history(df, "k", "seq", ["v"], ["w"], hot=[])
-    split = changes.tracked_history(df, "k", "seq", ["v"], ["w"], hot=[("hot",)])
-    assert as_set(split) == as_set(plain) == canon(brute_force_history(rows))
-    assert changes.hot_keys(df, ["k"], min_rows=100, fraction=1.0) == [("hot",)]
+    rows += [("long", T0 + dt.timedelta(minutes=20 * i), "x" if i < 40 else "y", "pq"[i % 2]) for i in range(80)]
+    rows += [(f"c{i}", T0 + dt.timedelta(days=d), v, "p") for i in range(20) for d, v in enumerate("xxy")]
+    assert as_set(history(frame(spark, rows))) == canon(brute_force_history(rows))
+
+
+def test_history_does_not_depend_on_exchange_reuse_and_plans_without_a_job(spark):
+    minute = F.expr("timestamp'2024-01-01' + make_interval(0, 0, 0, 0, 0, cast(id * 7 % 300000 as int))")
+    df = spark.range(300_000).select(F.lit("hot").alias("k"), minute.alias("seq"),
+                                     (F.xxhash64("id") % 2).cast("string").alias("v"), F.lit("p").alias("w"))
+    df = df.dropDuplicates(["k", "seq"])
+    spark.sparkContext.setJobGroup("history-plan", "planning only")
+    planned = history(df)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("history-plan")
+
+    def summary():
+        return planned.select(F.count("*"), F.sum(F.xxhash64(*planned.columns).cast("decimal(38,0)"))).first()
+
+    shared = summary()
+    previous = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        planned = history(df)
+        assert summary() == shared
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", previous)
+    w = Window.partitionBy("k").orderBy("seq")
+    changed = df.withColumn("before", F.lag("v").over(w)).where(~F.col("v").eqNullSafe(F.col("before")))
+    assert shared[0] == changed.count()

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 VALID_FROM = "valid_from"
@@ -70,150 +70,73 @@ def load_versions(df: DataFrame, keys: str | list[str], load: str, order: str) -
             .withColumn(IS_CURRENT, F.col(VALID_TO).isNull()))
 
 
-def _same(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
+def _merged_runs(rows: DataFrame, group: list[str], w: WindowSpec, tracked: list[str],
+                 opens: Column | None = None, next_from: Column | None = None) -> DataFrame:
+    """Neighbours in ``w`` with equal tracked values as one row, numbered by ``_run`` from 1.
 
-
-# A key is "hot" when a sample suggests at least this many rows: one task per
-# key would then straggle, so such keys take the segmented path below.
-HOT_KEY_ROWS = 1_000_000
-HOT_KEY_SAMPLE = 0.01
-MAX_HOT_KEYS = 1000
-
-
-def hot_keys(df: DataFrame, keys: list[str], min_rows: int = HOT_KEY_ROWS,
-             fraction: float = HOT_KEY_SAMPLE) -> list[tuple]:
-    """Keys estimated to hold at least ``min_rows`` rows, from a sample.
-
-    The sample only decides which path a key takes; every row is processed.
-    At most ``MAX_HOT_KEYS`` keys are returned (the heaviest); any others stay
-    on the ordinary path, which is slower for them but equally correct.
+    The result spans its rows: the first one's ``valid_from``, the last one's
+    ``_last`` and ``next_from``. A row where ``opens`` holds always starts a run.
     """
-    needed = max(1, int(min_rows * fraction))
-    counted = (df.sample(fraction=fraction, seed=17).groupBy(*keys).count()
-               .where(F.col("count") >= needed).orderBy(F.col("count").desc()))
-    return [tuple(r[k] for k in keys) for r in counted.limit(MAX_HOT_KEYS).collect()]
+    def value(c):
+        return F.col(f"_last.{c}")
+
+    differs = reduce(lambda a, b: a | b, [~F.lag(value(c)).over(w).eqNullSafe(value(c)) for c in tracked])
+    start = (F.row_number().over(w) == 1) | differs
+    if opens is not None:
+        start = start | opens
+    numbered = rows.withColumn("_start", start.cast("int")).withColumn(
+        "_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    spans = [F.min(VALID_FROM).alias(VALID_FROM), F.max("_last").alias("_last")]
+    if next_from is not None:
+        spans.append(F.max_by(next_from, F.col("_last")).alias("_next"))
+    return numbered.groupBy(*group, "_run").agg(*spans)
 
 
 def tracked_history(df: DataFrame, keys: str | list[str], sequence: str,
-                    tracked: list[str], carried: list[str],
-                    hot: list[tuple] | None = None) -> DataFrame:
+                    tracked: list[str], carried: list[str]) -> DataFrame:
     """Type 2 sequenced by ``sequence``, opening a version when ``tracked`` changes.
 
-    A key's rows are ordered by sequence; a version starts at the first row
-    and at each row whose tracked values differ (NULL equal to NULL) from the
-    previous row's. It carries its last row's values. ``valid_from`` is its
-    first row's sequence, ``valid_to`` the next version's ``valid_from`` or
-    NULL, and ``is_current`` marks the last version. Exact repeats never open
-    a version. Output columns: keys, carried, tracked, then the history ones.
-
-    Ordinary keys are numbered with one window per key. Keys holding very many
-    rows (``hot``, found from a sample when not given) are cut into contiguous
-    ranges of their ordered rows instead, so no single task holds one of them.
+    A key's rows are ordered by sequence (a timestamp or date); a version starts
+    at the first row and at each row whose tracked values differ (NULL equal to
+    NULL) from the previous row's. It carries its last row's values.
+    ``valid_from`` is its first row's sequence, ``valid_to`` the next version's
+    ``valid_from`` or NULL, and ``is_current`` marks the last version. Exact
+    repeats never open a version. Output columns: keys, carried, tracked, then
+    the history ones.
+
+    The rows of one key need not fit one task. They are first reduced to runs of
+    equal tracked values within each hour of the sequence. Only the first and the
+    last run of an hour can belong to a version that goes on in another hour, so
+    only these two meet in the key's own group; the runs between them are whole
+    versions and stay with their hour.
     """
     keys = _as_list(keys)
     values = [c for c in carried + tracked if c not in keys]
+    others = [c for c in values if c not in tracked]
     # Exact repeats are dropped first with a map-side combined aggregate, so a
     # key flooded with re-deliveries reaches the key shuffle as a few rows.
-    rows = df.select(*keys, sequence, *values).dropDuplicates()
+    rows = (df.select(*keys, sequence, *values).dropDuplicates()
+            .withColumn("_hour", F.date_trunc("hour", F.col(sequence))))
     # Ties on sequence are ordered by the tracked values, then the rest, so
     # the version boundaries are reproducible.
-    others = [c for c in values if c not in tracked]
-    order = [F.col(c).asc_nulls_first() for c in [sequence, *tracked, *others]]
-    hot = hot_keys(df, keys) if hot is None else hot
-    if not hot:
-        return _finish_versions(_number_by_window(rows, keys, tracked, order), keys, sequence,
-                                tracked, others, values, next_by_join=False)
-    # The hot-key list is bounded (MAX_HOT_KEYS rows), so it is broadcast.
-    hot_df = F.broadcast(rows.sparkSession.createDataFrame(
-        hot, rows.select(*keys).schema).withColumn("_hot", F.lit(True)))
-    marked = rows.join(hot_df, [rows[k].eqNullSafe(hot_df[k]) for k in keys], "left") \
-        .select(*[rows[c] for c in rows.columns], F.coalesce(hot_df["_hot"], F.lit(False)).alias("_hot"))
-    cold = marked.where(~F.col("_hot")).drop("_hot")
-    heavy = marked.where(F.col("_hot")).drop("_hot")
-    return _finish_versions(_number_by_window(cold, keys, tracked, order), keys, sequence, tracked,
-                            others, values, next_by_join=False).unionByName(
-        _finish_versions(_number_by_segments(heavy, keys, sequence, tracked, others, order), keys,
-                         sequence, tracked, others, values, next_by_join=True))
-
-
-def _changed(tracked: list[str], w) -> Column:
-    return reduce(lambda a, b: a | b, [~_same(F.lag(F.col(c)).over(w), F.col(c)) for c in tracked])
-
-
-def _number_by_window(rows: DataFrame, keys: list[str], tracked: list[str], order: list[Column]) -> DataFrame:
-    """``_version`` for every row: a running count of version starts per key."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    start = (F.row_number().over(w) == 1) | _changed(tracked, w)
-    marked = rows.withColumn("_start", start.cast("int"))
-    return marked.withColumn(
-        "_version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).drop("_start")
-
-
-def _number_by_segments(rows: DataFrame, keys: list[str], sequence: str, tracked: list[str],
-                        others: list[str], order: list[Column]) -> DataFrame:
-    """``_version`` for rows of hot keys, computed over contiguous segments.
-
-    Range partitioning on (key, order) cuts a hot key into segments that are
-    contiguous in its order. Starts are found within each segment; the first
-    row of a segment compares with the last row of the previous one, taken
-    from a small per-segment table, and per-segment start counts give each
-    segment's offset in the key's version numbering. The segments are stored
-    once, as every later step must see the same ones.
-    """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seg = rows.repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], *order) \
-        .withColumn("_seg", F.spark_partition_id()).checkpoint()
-    ws = Window.partitionBy(*keys, "_seg").orderBy(*order)
-    local = seg.withColumn("_i", F.row_number().over(ws)).withColumn("_chg", _changed(tracked, ws))
-    order_struct = F.struct(*[F.col(c) for c in [sequence, *tracked, *others]])
-    last = (local.groupBy(*keys, "_seg")
-            .agg(F.max_by(F.struct(*[F.col(c) for c in tracked]), order_struct).alias("_last")))
-    by_seg = Window.partitionBy(*keys).orderBy("_seg")
-    bounds = last.withColumn("_prev", F.lag("_last").over(by_seg)).drop("_last")
-    joined = local.join(bounds, [*keys, "_seg"], "left")
-    differs_from_prev = reduce(lambda a, b: a | b, [
-        ~_same(F.col(f"_prev.{c}"), F.col(c)) for c in tracked])
-    start = F.when(F.col("_i") == 1, F.col("_prev").isNull() | differs_from_prev).otherwise(F.col("_chg"))
-    marked = joined.withColumn("_start", start.cast("int"))
-    local_count = F.sum("_start").over(ws.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = marked.withColumn("_local", local_count)
-    per_seg = marked.groupBy(*keys, "_seg").agg(F.sum("_start").alias("_n"))
-    offsets = per_seg.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(by_seg.rowsBetween(Window.unboundedPreceding, -1)),
-                              F.lit(0))).drop("_n")
-    return (counted.join(offsets, [*keys, "_seg"])
-            .withColumn("_version", F.col("_offset") + F.col("_local"))
-            .select(*rows.columns, "_version"))
-
-
-def _finish_versions(numbered: DataFrame, keys: list[str], sequence: str, tracked: list[str],
-                     others: list[str], values: list[str], next_by_join: bool) -> DataFrame:
-    """One row per (key, version) with its interval.
-
-    ``valid_to`` comes from a window per key (no extra shuffle after the
-    numbering) or, for hot keys, from an equi-join on (key, version + 1),
-    which spreads even a key with very many versions over many tasks.
-    """
-    last = F.max_by(F.struct(*[F.col(c) for c in values]),
-                    F.struct(*[F.col(c) for c in [sequence, *tracked, *others]]))
-    versions = (numbered.groupBy(*keys, "_version")
-                .agg(F.min(sequence).alias(VALID_FROM), last.alias("_last"))
-                .select(*keys, "_version", VALID_FROM, "_last.*"))
-    if not next_by_join:
-        wv = Window.partitionBy(*keys).orderBy("_version")
-        return (versions.withColumn(VALID_TO, F.lead(VALID_FROM).over(wv))
-                .withColumn(IS_CURRENT, F.col(VALID_TO).isNull())
-                .select(*keys, *values, VALID_FROM, VALID_TO, IS_CURRENT))
-    following = versions.select(*[F.col(k).alias(f"_n_{k}") for k in keys],
-                                (F.col("_version") - 1).alias("_n_version"),
-                                F.col(VALID_FROM).alias(VALID_TO))
-    cond = [versions[k].eqNullSafe(following[f"_n_{k}"]) for k in keys] + [
-        versions["_version"] == following["_n_version"]]
-    return (versions.join(following, reduce(lambda a, b: a & b, cond), "left")
+    order = [sequence, *tracked, *others]
+    in_hour = Window.partitionBy(*keys, "_hour")
+    runs = _merged_runs(
+        rows.select(*keys, "_hour", F.col(sequence).alias(VALID_FROM), F.struct(*order).alias("_last")),
+        [*keys, "_hour"], in_hour.orderBy(*[F.col(f"_last.{c}").asc_nulls_first() for c in order]), tracked)
+    by_run = in_hour.orderBy("_run")
+    runs = runs.withColumns({"_opens": F.col("_run") > 1, "_next": F.lead(VALID_FROM).over(by_run),
+                             "_between": (F.col("_run") > 1) & F.lead("_run").over(by_run).isNotNull()})
+    runs = runs.withColumn("_group", F.when(F.col("_between"), F.col("_hour"))).drop("_run")
+    in_key = Window.partitionBy(*keys, "_between", "_group")
+    versions = _merged_runs(
+        runs, [*keys, "_between", "_group"],
+        in_key.orderBy(F.col("_hour").asc_nulls_first(), F.col("_opens")), tracked,
+        opens=F.col("_opens"), next_from=F.col("_next"))
+    following = F.lead(VALID_FROM).over(in_key.orderBy("_run"))
+    return (versions.withColumn(VALID_TO, F.coalesce("_next", following))
             .withColumn(IS_CURRENT, F.col(VALID_TO).isNull())
-            .select(*keys, *values, VALID_FROM, VALID_TO, IS_CURRENT))
+            .select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values], VALID_FROM, VALID_TO, IS_CURRENT))
 
 
 def as_of(history: DataFrame, instant: Column) -> DataFrame:
