@@ -9,6 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wardline.operators import changes
+from wardline.session import fresh_run_folder
+from wardline.sources.tables import Warehouse
+from wardline.streaming.upserts import HistoryTarget, LatestTarget
 
 SCHEMA = "k string, seq timestamp, v string, w string"
 T0 = dt.datetime(2024, 1, 1)
@@ -74,16 +77,11 @@ def test_history_matches_brute_force_and_any_load_split(spark, rows, seed):
     shuffled = unique[:]
     random.Random(seed).shuffle(shuffled)
     cut = len(shuffled) // 2
-    target = spark.createDataFrame([], history(frame(spark, unique)).schema)
-    log = []
-    for load in (shuffled[:cut], shuffled[cut:]):
-        if not load:
-            continue
-        log.extend(load)
-        target = changes.merge_tracked_history(target, frame(spark, log), frame(spark, load),
-                                               "k", "seq", ["v"], ["w"])
-        target = spark.createDataFrame(target.collect(), target.schema)
-    assert as_set(target) == expected
+    target = HistoryTarget(Warehouse(spark, fresh_run_folder(spark, "loads")), "h", ["k"], "seq", ["v"], ["w"])
+    for load_id, load in enumerate((shuffled[:cut], shuffled[cut:]), 1):
+        assert target.apply(frame(spark, load), load_id)
+    assert not target.apply(frame(spark, load), load_id)
+    assert as_set(target.read()) == expected
 
 
 def test_intervals_do_not_overlap_and_one_current_per_key(spark):
@@ -103,11 +101,10 @@ def test_intervals_do_not_overlap_and_one_current_per_key(spark):
 
 def test_latest_per_key_null_sequence_loses_and_late_rows_change_nothing(spark):
     rows = [("a", None, "old", "p"), ("a", T0, "mid", "p"), ("a", T0 + dt.timedelta(days=1), "new", "p")]
-    full = changes.latest_per_key(frame(spark, rows), "k", "seq")
-    assert [r.v for r in full.collect()] == ["new"]
-    target = frame(spark, [rows[2]])
-    merged = changes.merge_latest(target, frame(spark, rows[:2]), "k", "seq")
-    assert as_set(merged) == as_set(full)
+    assert as_set(changes.latest_per_key(frame(spark, rows), "k", "seq")) == [rows[2]]
+    target = LatestTarget(Warehouse(spark, fresh_run_folder(spark, "loads")), "latest", ["k"], ["seq"])
+    assert target.apply(frame(spark, rows[2:]), 1) and target.apply(frame(spark, rows[:2]), 2)
+    assert as_set(target.read()) == [rows[2]]
 
 
 def test_load_versions_one_version_per_load(spark):
@@ -117,10 +114,6 @@ def test_load_versions_one_version_per_load(spark):
     out = changes.load_versions(spark.createDataFrame(rows, schema), "k", "load", "m")
     got = sorted((r.k, r.valid_from, r.valid_to, r.is_current, r.v) for r in out.collect())
     assert got == [("", "L1", None, True, "n2"), ("a", "L1", "L2", False, "y"), ("a", "L2", None, True, "z")]
-    # Merging the second load into the first gives the same table.
-    first = changes.load_versions(spark.createDataFrame(rows[:2] + rows[3:], schema), "k", "load", "m")
-    merged = changes.merge_load_versions(first, spark.createDataFrame([rows[2]], schema), "k", "load", "m")
-    assert as_set(merged) == as_set(out)
 
 
 def test_a_key_of_many_versions_keeps_its_history(spark):

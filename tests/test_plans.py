@@ -55,31 +55,3 @@ def test_clean_partition_is_pruned(spark, sf0001, scratch):
     text = plan_text(df)
     assert "PartitionFilters: [isnotnull(is_quarantined" in text
     assert df.count() == jobs.gold_department(spark, sf0001).count()
-
-
-def test_merge_into_bucketed_target_does_not_shuffle_the_kept_table(spark, sf0001, scratch):
-    from pyspark.sql import functions as F
-
-    from wardline.operators import changes
-    from wardline.sources.tables import SnapshotTable
-
-    src = jobs.transactions_src(spark, sf0001, load_time="2025-01-01 00:00:00")
-    first = changes.load_versions(src, "transaction_id", "file_processed_date", "src_modified_date")
-    later = src.withColumn("file_processed_date", F.lit("2025-01-02 00:00:00"))
-
-    def exchanges(bucket_by, folder):
-        table = SnapshotTable(spark, f"{scratch}/{folder}", first.schema, bucket_by)
-        table.write(first, 1)
-        merged = changes.merge_load_versions(table.read(1), later, "transaction_id",
-                                             "file_processed_date", "src_modified_date")
-        return plan_text(merged).count("Exchange hashpartitioning(transaction_id")
-
-    previous = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled",
-                                               "spark.sql.autoBroadcastJoinThreshold")}
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert exchanges((8, ["transaction_id"]), "bucketed") < exchanges(None, "plain")
-    finally:
-        for k, v in previous.items():
-            spark.conf.set(k, v)

@@ -1,13 +1,15 @@
 """Incremental refresh: restarts, replays and per-load metrics."""
 
+import datetime as dt
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from wardline import jobs
-from wardline.operators.quality import rules_by_tag
-from wardline.plans.hospital import DEPARTMENTS
+from wardline.operators.quality import Rule, rules_by_tag
+from wardline.plans.hospital import DEPARTMENTS, TRANSACTIONS
 from wardline.sources import feeds
 from wardline.sources.tables import Warehouse
 from wardline.streaming import upserts
@@ -126,3 +128,77 @@ def test_current_only_reports_count_each_transaction_once(spark, sf0001, scratch
     prov, dept = refresh.gold("gold_providers"), refresh.gold("gold_department")
     assert stored == total(reports.charges_by_provider_dept(current, prov, dept))
     assert stored != total(reports.charges_by_provider_dept(gold, prov, dept))
+
+
+def _departments(spark, source, rows, columns="DeptID string, Name string, datasource string"):
+    spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(
+        feeds.table_path(source, "hosa_departments"))
+
+
+def test_a_later_file_without_a_declared_column_is_not_ingested(spark, scratch):
+    _departments(spark, scratch, [("D1", "Cardiology", "hos-a")])
+    assert feeds.read_feed(spark, scratch, "hosa_departments").count() == 1
+    _departments(spark, scratch, [("D2", "extra", "hos-a")], "DeptID string, Note string, datasource string")
+    for read in (feeds.read_feed, feeds.stream_feed):
+        with pytest.raises(ValueError, match="Name.*missing"):
+            read(spark, scratch, "hosa_departments")
+    found = feeds.file_schemas(feeds.read_table(spark, scratch, "hosa_departments"))
+    assert sorted((r[1], r[4]) for r in feeds.compare_files("hosa_departments", found)) == [
+        ("DeptID", "ok"), ("Name", "missing"), ("Note", "extra"), ("datasource", "ok")]
+
+
+def test_footers_of_many_files_give_the_declared_types(spark, sf0001, scratch):
+    for part in (0, 1):
+        _split_copy(spark, sf0001, scratch, part)
+    for feed in feeds.FEEDS:
+        assert feeds.stream_schema(spark, scratch, feed) == feeds.declared_schema(feed)
+
+
+# Made-up charge lines: T1 is corrected by the second load and then flagged, T2 stays, T3 is new.
+def _charge(key, amount, modified, patient="P1"):
+    day = dt.date(2024, 3, 1)
+    return {"TransactionID": key, "EncounterID": "E1", "PatientID": patient, "ProviderID": "R1", "DeptID": "D1",
+            "VisitDate": day, "ServiceDate": day, "Amount": Decimal(amount), "ModifiedDate": modified,
+            "InsertDate": modified, "datasource": "hos-a"}
+
+
+def test_a_small_load_writes_its_own_rows_and_closes_earlier_versions(spark, scratch):
+    source, warehouse = f"{scratch}/source", Warehouse(spark, f"{scratch}/wh")
+    rules = [Rule("has_patient", "src_patient_id IS NOT NULL")]
+    first, second = dt.datetime(2024, 3, 2), dt.datetime(2024, 3, 3)
+    loads = [[_charge("T1", "10.00", first), _charge("T2", "5.00", first), _charge("T2", "5.00", first)],
+             [_charge("T1", "12.00", second, None), _charge("T3", "7.00", second)], []]
+    for day, rows in enumerate(loads, 1):
+        for feed in TRANSACTIONS.sources:
+            mine = rows if feed == "hosa_transactions" else []
+            if mine or day == 1:
+                spark.createDataFrame(mine, feeds.declared_schema(feed)).coalesce(1).write.mode("append").parquet(
+                    feeds.table_path(source, feed))
+        refresh = Refresh(spark, source, warehouse, load_time=f"2025-01-0{day} 00:00:00")
+        refresh.conform_stream(TRANSACTIONS, rules)
+        silver = refresh.apply_changes("silver_transactions")
+    stored = warehouse.snapshot("silver_transactions")
+    assert [stored.read(v).count() for v in stored.committed_versions()] == [0, 2, 2]
+    one, two = "2025-01-01 00:00:00", "2025-01-02 00:00:00"
+    columns = ["src_transaction_id", "amount", "is_quarantined", "valid_from", "valid_to", "is_current"]
+    assert sorted(map(tuple, silver.select(columns).collect())) == [
+        ("T1", Decimal("10.00"), False, one, two, False), ("T1", Decimal("12.00"), True, two, None, True),
+        ("T2", Decimal("5.00"), False, one, None, True), ("T3", Decimal("7.00"), False, two, None, True)]
+    gold = refresh.publish("gold_transactions").select(
+        "src_transaction_id", "fk_patient_id", "fk_provider_id", "is_current")
+    assert sorted(map(tuple, gold.collect())) == [
+        ("T1", "P1-hos-a", "H1-R1", False), ("T2", "P1-hos-a", "H1-R1", True), ("T3", "P1-hos-a", "H1-R1", True)]
+
+
+def test_tables_answer_plain_sql_in_a_new_session(spark, sf0001, scratch):
+    warehouse = Warehouse(spark, scratch)
+    Refresh(spark, sf0001, warehouse, load_time="2025-01-01 00:00:00").run()
+    later = spark.newSession()
+    Refresh(later, sf0001, Warehouse(later, scratch)).register_views()
+    charged = later.sql("""
+        SELECT concat(p.first_name, ' ', p.last_name) AS provider, d.dept_name, sum(t.amount) AS total
+        FROM gold_transactions t LEFT JOIN gold_providers p ON t.fk_provider_id = p.src_provider_id
+        LEFT JOIN gold_department d ON t.fk_dept_id = d.dept_id GROUP BY ALL""")
+    report = later.table("charges_by_provider_dept")
+    assert charged.count() == report.count() > 0
+    assert charged.agg(F.sum("total")).first()[0] == report.agg(F.sum("total_charged_amt")).first()[0]

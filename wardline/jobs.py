@@ -414,7 +414,7 @@ def rules_table_check(spark: SparkSession, source_dir: str | RawSources) -> Data
 
 def feed_schema_check(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
     raw = _src(spark, source_dir)
-    found = {name: feeds.read_table(spark, raw.source_dir, name).schema for name in feeds.FEEDS}
+    found = {name: feeds.file_schemas(feeds.read_table(spark, raw.source_dir, name)) for name in feeds.FEEDS}
     return checks.feed_schema_check(spark, found)
 
 

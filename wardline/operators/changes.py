@@ -1,9 +1,9 @@
 """Change tracking: slowly changing dimensions of type 1 and type 2.
 
 Everything here is a DataFrame-to-DataFrame function built from aggregates,
-windows and joins, so batch recomputes and per-load merges share one
-definition and the result depends only on the set of change rows, never on
-how they were split into loads or in which order the loads arrived.
+windows, so the result depends only on the set of change rows, never on how
+they were split into loads or in which order the loads arrived. A kept change
+target can therefore append each load's rows and apply these when it is read.
 
 Skew: rows without a source ID all share their source's bare key. The
 "latest row" steps are therefore written as ``max`` over a struct, an
@@ -143,63 +143,3 @@ def as_of(history: DataFrame, instant: Column) -> DataFrame:
     """The version of each key that was valid at ``instant``."""
     return history.where((F.col(VALID_FROM) <= instant)
                          & (F.col(VALID_TO).isNull() | (instant < F.col(VALID_TO))))
-
-
-# --- merging one load into a kept table -----------------------------------
-
-def _touched(changes: DataFrame, keys: list[str]) -> DataFrame:
-    return changes.select(*keys).distinct()
-
-
-def _split(target: DataFrame, touched: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Target rows of keys the load touches, and the rest (passed through)."""
-    cols = target.columns
-    return (target.join(touched, keys, "left_semi").select(*cols),
-            target.join(touched, keys, "left_anti").select(*cols))
-
-
-def merge_latest(target: DataFrame, changes: DataFrame, keys: str | list[str],
-                 order: str | list[str]) -> DataFrame:
-    """Type 1 merge: the new table equals ``latest_per_key`` over all rows so far.
-
-    Only keys present in ``changes`` are recomputed; an older row arriving
-    late changes nothing because the greatest ``order`` wins either way.
-    """
-    keys = _as_list(keys)
-    changes = changes.select(*target.columns)
-    affected, untouched = _split(target, _touched(changes, keys), keys)
-    merged = latest_per_key(affected.unionByName(changes), keys, order)
-    return untouched.unionByName(merged)
-
-
-def merge_load_versions(target: DataFrame, changes: DataFrame, keys: str | list[str],
-                        load: str, order: str) -> DataFrame:
-    """Type 2 by load time: recompute the touched keys from the kept versions.
-
-    A version's representative is a ``max``, so folding new rows of a load
-    into its kept representative gives the same result as one pass over all
-    rows; no change log is needed.
-    """
-    keys = _as_list(keys)
-    base_cols = [c for c in target.columns if c not in HISTORY_COLUMNS]
-    changes = changes.select(*base_cols)
-    affected, untouched = _split(target, _touched(changes, keys), keys)
-    rebuilt = load_versions(affected.select(*base_cols).unionByName(changes), keys, load, order)
-    return untouched.unionByName(rebuilt.select(*target.columns))
-
-
-def merge_tracked_history(target: DataFrame, change_log: DataFrame, changes: DataFrame,
-                          keys: str | list[str], sequence: str, tracked: list[str],
-                          carried: list[str]) -> DataFrame:
-    """Type 2 by sequence with tracked columns: recompute touched keys from the log.
-
-    A late row can split a version whose inner rows were already collapsed, so
-    the history alone is not enough state: the touched keys are rebuilt from
-    ``change_log`` (all change rows so far, this load's included).
-    """
-    keys = _as_list(keys)
-    touched = _touched(changes, keys)
-    untouched = target.join(touched, keys, "left_anti").select(*target.columns)
-    rebuilt = tracked_history(change_log.join(touched, keys, "left_semi").select(*change_log.columns),
-                              keys, sequence, tracked, carried)
-    return untouched.unionByName(rebuilt.select(*target.columns))

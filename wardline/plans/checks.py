@@ -38,9 +38,9 @@ def raw_exact_duplicates(frames: dict[str, DataFrame]) -> DataFrame:
     return _union(parts).withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
 
 
-def feed_schema_check(spark: SparkSession, found: dict[str, T.StructType]) -> DataFrame:
+def feed_schema_check(spark: SparkSession, found: dict[str, dict[str, T.StructType]]) -> DataFrame:
     """One row per feed and column: expected type, found type and status."""
-    rows = [r for name, schema in found.items() for r in feeds.compare_schema(name, schema)]
+    rows = [r for name, files in found.items() for r in feeds.compare_files(name, files)]
     schema = "feed string, column_name string, expected_type string, found_type string, status string"
     return spark.createDataFrame(rows, schema)
 

@@ -8,11 +8,17 @@ file is read through a glob that matches exactly that file.
 
 from __future__ import annotations
 
+import json
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 HOSPITALS = ("hosa", "hosb")
 ENTITIES = ("departments", "providers", "patients", "encounters", "transactions")
@@ -55,6 +61,7 @@ FEED_DDL = {
 RULES_DDL = "name string, constraint string, tag string"
 
 FEEDS = tuple(FEED_DDL)
+SEVERITY = ("ok", "extra", "type_mismatch", "missing")
 
 
 def feed_name(hospital: str, entity: str) -> str:
@@ -95,8 +102,8 @@ def table_path(source_dir: str, table: str) -> str:
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    store = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(hpath) and store.getFileStatus(hpath).isDirectory()
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -113,36 +120,71 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, table))
 
 
+def _footer_schema(path: str) -> T.StructType:
+    """The Spark schema of one Parquet file, from its footer alone."""
+    filesystem, name = fs.FileSystem.from_uri(path)
+    with filesystem.open_input_file(name) as file:
+        schema = pq.ParquetFile(file).schema
+    instants = {schema.column(i).path for i in range(len(schema)) if schema.column(i).physical_type == "INT96"}
+    return T.StructType([
+        T.StructField(f.name, T.TimestampType() if f.name in instants
+                      else from_arrow_type(f.type, prefer_timestamp_ntz=True))
+        for f in schema.to_arrow_schema()])
+
+
+def file_schemas(table: DataFrame) -> dict[str, T.StructType]:
+    """Each distinct schema among the Parquet files of ``table``, under the name of a file that has it.
+
+    Spark takes a table's schema from one file. Here tasks read the footers of
+    all files, and the driver gets one row for each distinct schema.
+    """
+    files = table.inputFiles()
+    if len(files) < 2:
+        return {file: table.schema for file in files}
+
+    def footers(batches):
+        for batch in batches:
+            paths = batch.column(0).to_pylist()
+            yield pa.RecordBatch.from_pydict({"file": paths, "schema": [_footer_schema(p).json() for p in paths]})
+
+    found = (table.sparkSession.createDataFrame([(f,) for f in files], "file string")
+             .mapInArrow(footers, "file string, schema string")
+             .groupBy("schema").agg(F.min("file").alias("file")).orderBy("file").collect())
+    return {row.file: T.StructType.fromJson(json.loads(row.schema)) for row in found}
+
+
 def read_feed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Batch read of a raw feed, checked against its declared schema.
+    """Batch read of a raw feed, each file checked against the declared schema.
 
     A missing or mistyped declared column raises (see ``compare_schema``);
     names match case-insensitively, and extra columns are passed through.
     """
     df = read_table(spark, source_dir, table)
-    check_feed(table, df.schema)
+    check_feed(table, file_schemas(df))
     return df
 
 
-def check_feed(table: str, found: T.StructType) -> None:
-    problems = [r for r in compare_schema(table, found) if r[4] in ("missing", "type_mismatch")]
-    if problems:
-        raise ValueError(f"feed {table} does not match its declared schema: {problems}")
+def check_feed(table: str, found: dict[str, T.StructType]) -> None:
+    """Raises if a file in ``found`` lacks a declared column or has another type for it."""
+    for file, schema in found.items():
+        problems = [r for r in compare_schema(table, schema) if r[4] in ("missing", "type_mismatch")]
+        if problems:
+            raise ValueError(f"feed {table} does not match its declared schema in {file}: {problems}")
 
 
 def stream_schema(spark: SparkSession, source_dir: str, table: str) -> T.StructType:
     """Declared schema plus any extra columns found in the files already present."""
     declared = declared_schema(table)
     try:
-        found = read_table(spark, source_dir, table).schema
+        found = file_schemas(read_table(spark, source_dir, table))
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return declared  # an empty folder has no files to take a schema from
     check_feed(table, found)
     names = {f.name.lower() for f in declared.fields}
-    extra = [f for f in found.fields if f.name.lower() not in names]
-    return T.StructType(list(declared.fields) + extra)
+    extra = {f.name.lower(): f for schema in found.values() for f in schema.fields if f.name.lower() not in names}
+    return T.StructType(list(declared.fields) + list(extra.values()))
 
 
 def stream_feed(spark: SparkSession, source_dir: str, table: str,
@@ -154,6 +196,17 @@ def stream_feed(spark: SparkSession, source_dir: str, table: str,
     return reader.parquet(stream_path(spark, table_path(source_dir, table)))
 
 
+def compare_files(table: str, found: dict[str, T.StructType]) -> list[tuple]:
+    """``compare_schema`` over all files of a feed: one row for a column, from the file that fits it least."""
+    worst = {}
+    for schema in found.values():
+        for row in compare_schema(table, schema):
+            name = row[1].lower()
+            if name not in worst or SEVERITY.index(row[4]) > SEVERITY.index(worst[name][4]):
+                worst[name] = row
+    return list(worst.values())
+
+
 def compare_schema(table: str, found: T.StructType) -> list[tuple]:
     """Rows (feed, column, expected_type, found_type, status) for one feed.
 

@@ -4,10 +4,11 @@
   writes (optionally partitioned, e.g. by the quarantine flag). The sink's
   ``_spark_metadata`` log makes every micro-batch land exactly once, and a
   batch read of the folder sees only committed files.
-* **Snapshot tables** hold change targets and published tables that are
-  rewritten rather than appended. Every version is a complete Parquet copy in
-  its own ``version=<n>`` folder, committed by Spark's ``_SUCCESS`` marker.
-  Readers take the highest committed version; writing a version that is
+* **Snapshot tables** hold small tables that are rewritten rather than
+  appended, and change targets, where each version holds one load's rows. A
+  version is a ``version=<n>`` folder, committed by Spark's ``_SUCCESS``
+  marker. Readers take the highest committed version, or for a change target
+  all of them (``read_all``); writing a version that is
   already committed is a no-op, so a retried micro-batch changes nothing.
   Each attempt writes a fresh folder, so a retry never deletes what a failed
   attempt left, and old versions are kept.
@@ -18,7 +19,6 @@ partition column boolean (reading by path alone would infer it as text).
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,21 +26,6 @@ from pyspark.sql import types as T
 
 VERSION_DIR = "version="
 VERSION_DIGITS = 12
-BUCKETS_MARK = ".buckets-"
-# Session-catalog database that bucketed versions are registered in (external
-# tables only: dropping an entry never touches the files).
-SNAPSHOT_DATABASE = "wardline_snapshots"
-
-
-def _bucket_count(folder: str) -> int | None:
-    name = folder.rstrip("/").rsplit("/", 1)[-1]
-    return int(name.split(BUCKETS_MARK, 1)[1]) if BUCKETS_MARK in name else None
-
-
-def _ensure_database(spark: SparkSession, table_path: str) -> None:
-    if not spark.catalog.databaseExists(SNAPSHOT_DATABASE):
-        parent = table_path.rstrip("/").rsplit("/", 1)[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {SNAPSHOT_DATABASE} LOCATION '{parent}/_catalog'")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -62,12 +47,10 @@ class SnapshotTable:
     committed attempt is the one holding ``_SUCCESS``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None,
-                 bucket_by: tuple[int, list[str]] | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.bucket_by = bucket_by
 
     def _version_dir(self, version: int) -> str:
         return f"{self.path}/{VERSION_DIR}{version:0{VERSION_DIGITS}d}"
@@ -111,26 +94,7 @@ class SnapshotTable:
             if self.schema is None:
                 raise ValueError(f"table {self.path} has no committed version")
             return self.spark.createDataFrame([], self.schema)
-        folder = self.committed_path(version)
-        buckets = _bucket_count(folder)
-        if buckets and self.bucket_by and self.schema is not None:
-            return self._bucketed(folder, buckets)
-        return self._reader().parquet(folder)
-
-    def _bucketed(self, folder: str, buckets: int) -> DataFrame:
-        """Read a bucketed version through the session catalog.
-
-        Spark then knows the rows are hash-partitioned by the key, so joins
-        and aggregations on the key do not shuffle this side.
-        """
-        name = f"{SNAPSHOT_DATABASE}.t_{hashlib.sha1(folder.encode()).hexdigest()[:16]}"
-        if not self.spark.catalog.tableExists(name):
-            _ensure_database(self.spark, self.path)
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-            keys = ", ".join(f"`{k}`" for k in self.bucket_by[1])
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-                           f"CLUSTERED BY ({keys}) INTO {buckets} BUCKETS LOCATION '{folder}'")
-        return self.spark.table(name)
+        return self._reader().parquet(self.committed_path(version))
 
     def read_versions(self, versions: list[int]) -> DataFrame:
         """The union of several committed versions (e.g. the loads of a change log)."""
@@ -139,6 +103,10 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return self._reader().parquet(*paths)
 
+    def read_all(self) -> DataFrame:
+        """The rows of every committed version: all loads of a change target."""
+        return self.read_versions(self.committed_versions())
+
     def write(self, df: DataFrame, version: int, partition_by: list[str] | None = None) -> bool:
         """Write ``df`` as ``version`` unless that version is already committed.
 
@@ -151,16 +119,7 @@ class SnapshotTable:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if self.bucket_by:
-            buckets, keys = self.bucket_by
-            # The folder name records the bucket count, so any later session
-            # can register this version as a bucketed table again.
-            attempt = f"{attempt}{BUCKETS_MARK}{buckets}"
-            _ensure_database(self.spark, self.path)
-            name = f"{SNAPSHOT_DATABASE}.t_{hashlib.sha1(attempt.encode()).hexdigest()[:16]}"
-            writer.bucketBy(buckets, *keys).option("path", attempt).saveAsTable(name)
-        else:
-            writer.parquet(attempt)
+        writer.parquet(attempt)
         return True
 
     def next_version(self) -> int:
@@ -208,6 +167,5 @@ class Warehouse:
         """Streaming read of an append table: files committed since the last run."""
         return self.spark.readStream.schema(schema).parquet(self.table_path(name))
 
-    def snapshot(self, name: str, schema: T.StructType | None = None,
-                 bucket_by: tuple[int, list[str]] | None = None) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.table_path(name), schema, bucket_by)
+    def snapshot(self, name: str, schema: T.StructType | None = None) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.table_path(name), schema)

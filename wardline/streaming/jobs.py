@@ -63,7 +63,7 @@ def encounters_src(spark: SparkSession, source_dir: str, warehouse_root: str | N
 
 def _change_target(spark, source_dir, spec, target, warehouse_root, load_time) -> Refresh:
     refresh, _ = _conformed(spark, source_dir, spec, warehouse_root, load_time)
-    getattr(refresh, target)()
+    refresh.apply_changes(target)
     return refresh
 
 
@@ -71,20 +71,20 @@ def silver_transactions(spark: SparkSession, source_dir: str, warehouse_root: st
                         load_time: str | None = None) -> DataFrame:
     refresh = _change_target(spark, source_dir, TRANSACTIONS, "silver_transactions",
                              warehouse_root, load_time)
-    return refresh.warehouse.snapshot("silver_transactions").read()
+    return refresh.silver("silver_transactions")
 
 
 def silver_encounters(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
                       load_time: str | None = None) -> DataFrame:
     refresh = _change_target(spark, source_dir, ENCOUNTERS, "silver_encounters",
                              warehouse_root, load_time)
-    return refresh.warehouse.snapshot("silver_encounters").read()
+    return refresh.silver("silver_encounters")
 
 
 def silver_patients(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
                     load_time: str | None = None) -> DataFrame:
     refresh = _change_target(spark, source_dir, PATIENTS, "silver_patients", warehouse_root, load_time)
-    return refresh.warehouse.snapshot("silver_patients").read()
+    return refresh.silver("silver_patients")
 
 
 def gold_department(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
@@ -104,22 +104,21 @@ def gold_providers(spark: SparkSession, source_dir: str, warehouse_root: str | N
 def gold_patient(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
                  load_time: str | None = None) -> DataFrame:
     refresh = _change_target(spark, source_dir, PATIENTS, "silver_patients", warehouse_root, load_time)
-    return refresh.gold_snapshot("silver_patients", "gold_patient", hospital.clean)
+    return refresh.publish("gold_patient")
 
 
 def gold_encounters(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
                     load_time: str | None = None) -> DataFrame:
     refresh = _change_target(spark, source_dir, ENCOUNTERS, "silver_encounters", warehouse_root,
                              load_time)
-    return refresh.gold_snapshot("silver_encounters", "gold_encounters", hospital.clean)
+    return refresh.publish("gold_encounters")
 
 
 def gold_transactions(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
                       load_time: str | None = None) -> DataFrame:
     refresh = _change_target(spark, source_dir, TRANSACTIONS, "silver_transactions",
                              warehouse_root, load_time)
-    return refresh.gold_snapshot("silver_transactions", "gold_transactions",
-                                 hospital.gold_transactions)
+    return refresh.publish("gold_transactions")
 
 
 def full_refresh(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,

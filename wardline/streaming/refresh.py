@@ -10,13 +10,13 @@ Steps run in dependency order, each after what it reads:
    by ``is_quarantined``. A counting stream over each of these tables stores
    how many of the new rows pass every rule. As it counts stored rows from a
    checkpoint of its own, rows of a load that was killed are counted later.
-3. Three change streams read the ``*_src`` tables and merge each
-   micro-batch into ``silver_transactions``, ``silver_encounters`` (type 2 by
-   load time) and ``silver_patients`` (type 1) inside ``foreachBatch``.
+3. Three change streams read the ``*_src`` tables and append what each
+   micro-batch changes to ``silver_transactions``, ``silver_encounters`` (type 2
+   by load time) and ``silver_patients`` (type 1). A load writes its own rows
+   only; version intervals and latest rows are derived from all loads on read.
 4. ``gold_department`` and ``gold_providers`` stream the clean rows of their
    silver tables; ``gold_patient``, ``gold_encounters`` and
-   ``gold_transactions`` publish the clean rows of the latest change-target
-   snapshot.
+   ``gold_transactions`` store the clean rows of the change targets as read.
 5. Both charge reports run over the complete gold tables.
 
 Every stream uses ``trigger(availableNow=True)``: it consumes what is there
@@ -29,7 +29,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,8 +54,20 @@ REPORT_STEPS = ("charges_by_provider_dept", "monthly_charges_by_provider_dept")
 ALL_STEPS = ("rules_seed",) + tuple(s.name for s in CONFORM_STEPS) + CHANGE_STEPS + GOLD_STEPS \
     + REPORT_STEPS
 
-CHANGE_KEYS = {"silver_transactions": hospital.TRANSACTION_KEY, "silver_patients": hospital.PATIENT_KEY,
-               "silver_encounters": hospital.ENCOUNTER_KEY}
+# Change targets: source table, what is unique in one load, what orders its rows, and the table as read.
+CHANGE_TARGETS = {
+    "silver_transactions": ("transactions_src", [hospital.TRANSACTION_KEY, LOAD_TIME], "src_modified_date",
+                            hospital.silver_transactions),
+    "silver_patients": ("patient_src", [hospital.PATIENT_KEY], "modified_date", hospital.silver_patients),
+    "silver_encounters": ("encounters_src", [hospital.ENCOUNTER_KEY, LOAD_TIME], "src_modified_date",
+                          hospital.silver_encounters),
+}
+# Published tables: the change target they come from and how.
+PUBLISHED = {
+    "gold_patient": ("silver_patients", hospital.clean),
+    "gold_encounters": ("silver_encounters", hospital.clean),
+    "gold_transactions": ("silver_transactions", hospital.gold_transactions),
+}
 
 METRICS_SCHEMA = ("feed string, batch_id bigint, load_time string, rule string, passed bigint, "
                   "failed bigint")
@@ -71,15 +82,6 @@ def conformed_schema(spark: SparkSession, source_dir: str, spec: FeedSpec) -> T.
     return hospital.conform(frames, spec, schema_only, "1970-01-01 00:00:00").schema
 
 
-def with_history_schema(schema: T.StructType) -> T.StructType:
-    fields = list(schema.fields) + [
-        T.StructField(changes.VALID_FROM, T.StringType()),
-        T.StructField(changes.VALID_TO, T.StringType()),
-        T.StructField(changes.IS_CURRENT, T.BooleanType()),
-    ]
-    return T.StructType(fields)
-
-
 @dataclass
 class Refresh:
     """One refresh of the pipeline from ``source_dir`` into ``warehouse``.
@@ -94,7 +96,6 @@ class Refresh:
     load_time: str = field(default_factory=hospital.load_time_text)
     year: int = 2024
     max_files_per_trigger: int | None = None
-    buckets: int | None = None
     # Reports sum every stored version by default; True makes them read only
     # the current version of each transaction (gold_transactions_current).
     current_only: bool = False
@@ -199,64 +200,31 @@ class Refresh:
 
     # --- change targets -------------------------------------------------------
 
-    def _change_stream(self, source: str, target: str, merge) -> SnapshotTable:
-        table, query = self._start_change_stream(source, target, merge)
-        query.awaitTermination()
-        return table
-
-    def bucket_count(self) -> int:
-        """Buckets of the change targets: ``buckets`` or the session's shuffle partitions."""
-        return self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def _start_change_stream(self, source: str, target: str, merge):
-        schema = self.conformed_schema(source)
-        history = target != "silver_patients"
-        # Versions are bucketed by the key, so each merge shuffles only the
-        # touched keys and the new rows, never the kept table.
-        table = self.warehouse.snapshot(target, with_history_schema(schema) if history else schema,
-                                        bucket_by=(self.bucket_count(), [CHANGE_KEYS[target]]))
+    def _change_rows(self, target: str) -> SnapshotTable:
+        return self.warehouse.snapshot(target, self.conformed_schema(CHANGE_TARGETS[target][0]))
+
+    def _start_change_stream(self, target: str):
+        source, keys, order, _ = CHANGE_TARGETS[target]
+        table = self._change_rows(target)
         table.create_empty(table.schema)
 
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            version = batch_id + 1
-            if table.is_committed(version):
-                return  # a replayed micro-batch was already applied
-            current = table.read(table.latest_version())
-            # The merge reads the batch twice (touched keys, new rows).
-            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                table.write(merge(current, batch), version)
-            finally:
-                batch.unpersist()
-
-        query = (self.warehouse.stream_append(source, schema).writeStream
-                 .foreachBatch(apply)
-                 .option("checkpointLocation", self.warehouse.checkpoint_path(target))
-                 .trigger(availableNow=True).start())
-        return table, query
-
-    # Change targets: (source table, merge of one micro-batch into the target).
-    CHANGE_TARGETS = {
-        "silver_transactions": ("transactions_src", lambda cur, b: changes.merge_load_versions(
-            cur, b, hospital.TRANSACTION_KEY, LOAD_TIME, "src_modified_date")),
-        "silver_patients": ("patient_src", lambda cur, b: changes.merge_latest(
-            cur, b, hospital.PATIENT_KEY, "modified_date")),
-        "silver_encounters": ("encounters_src", lambda cur, b: changes.merge_load_versions(
-            cur, b, hospital.ENCOUNTER_KEY, LOAD_TIME, "src_modified_date")),
-    }
-
-    def change_target(self, target: str) -> SnapshotTable:
-        source, merge = self.CHANGE_TARGETS[target]
-        return self._change_stream(source, target, merge)
-
-    def silver_transactions(self) -> SnapshotTable:
-        return self.change_target("silver_transactions")
-
-    def silver_encounters(self) -> SnapshotTable:
-        return self.change_target("silver_encounters")
-
-    def silver_patients(self) -> SnapshotTable:
-        return self.change_target("silver_patients")
+        def append(batch: DataFrame, batch_id: int) -> None:
+            # A replayed micro-batch finds its version written and changes nothing.
+            table.write(changes.latest_per_key(batch, keys, order), batch_id + 1)
+
+        return (self.warehouse.stream_append(source, table.schema).writeStream
+                .foreachBatch(append)
+                .option("checkpointLocation", self.warehouse.checkpoint_path(target))
+                .trigger(availableNow=True).start())
+
+    def apply_changes(self, target: str) -> DataFrame:
+        """Append the changes stored since the last call to ``target``; returns the table."""
+        self._start_change_stream(target).awaitTermination()
+        return self.silver(target)
+
+    def silver(self, target: str) -> DataFrame:
+        """A change target as of now: type 2 versions by load time, or the latest row per patient."""
+        return CHANGE_TARGETS[target][3](self._change_rows(target).read_all())
 
     # --- gold ----------------------------------------------------------------
 
@@ -271,20 +239,24 @@ class Refresh:
                 .option("checkpointLocation", self.warehouse.checkpoint_path(gold))
                 .trigger(availableNow=True).start(self.warehouse.table_path(gold)))
 
-    def gold_snapshot(self, silver: str, gold: str, publish) -> DataFrame:
-        """Publish from the latest change-target snapshot, as the same version number."""
-        source = self.warehouse.snapshot(silver)
-        version = source.latest_version()
-        out = publish(source.read(version))
-        table = self.warehouse.snapshot(gold, out.schema)
+    def publish(self, name: str) -> DataFrame:
+        """Store a published table from its change target, unless no load came since the last time.
+
+        It is stored whole, so filters on its columns reach the scan.
+        """
+        silver, publish = PUBLISHED[name]
+        # Taken before the rows: a load that ends in between is published next time.
+        version = self._change_rows(silver).latest_version()
+        out = publish(self.silver(silver))
+        table = self.warehouse.snapshot(name, out.schema)
         table.write(out, version)
         return table.read()
 
     def gold(self, name: str) -> DataFrame:
-        if name in ("gold_department", "gold_providers"):
-            silver = "silver_department" if name == "gold_department" else "silver_providers"
-            return self.warehouse.read_append(name, self.conformed_schema(silver))
-        return self.warehouse.snapshot(name).read()
+        if name in PUBLISHED:
+            return self.warehouse.snapshot(name).read()
+        silver = "silver_department" if name == "gold_department" else "silver_providers"
+        return self.warehouse.read_append(name, self.conformed_schema(silver))
 
     # --- reports ---------------------------------------------------------------
 
@@ -293,6 +265,23 @@ class Refresh:
         table.write(df, table.next_version())
         return table.read()
 
+    # --- tables by name -----------------------------------------------------------
+
+    def table(self, name: str) -> DataFrame:
+        """Any table of the refresh, by the name ``run`` lists it under."""
+        if name in CHANGE_TARGETS:
+            return self.silver(name)
+        if name in GOLD_STEPS:
+            return self.gold(name)
+        if name in hospital.SPECS:
+            return self.conformed(name)
+        return self.warehouse.snapshot(RULES if name == "rules_seed" else name).read()
+
+    def register_views(self) -> None:
+        """Name every table for plain SQL in this session; call it again to see a later refresh."""
+        for name in ALL_STEPS:
+            self.table(name).createOrReplaceTempView(RULES if name == "rules_seed" else name)
+
     # --- the whole refresh -------------------------------------------------------
 
     def run(self) -> DataFrame:
@@ -300,7 +289,7 @@ class Refresh:
 
         Steps that do not depend on each other run concurrently in the same
         session: the five conforming streams, then the three change streams
-        together with the two gold streams, then the gold snapshots.
+        together with the two gold streams, then the published tables.
         """
         counts: dict[str, int] = {}
         counts["rules_seed"] = self.seed_rules().count()
@@ -313,26 +302,15 @@ class Refresh:
                 query.awaitTermination()
             conform_counts = pool.map(lambda spec: self.conformed(spec.name).count(), CONFORM_STEPS)
             counts.update(zip([spec.name for spec in CONFORM_STEPS], conform_counts))
-            running = list(pool.map(
-                lambda t: self._start_change_stream(self.CHANGE_TARGETS[t][0], t, self.CHANGE_TARGETS[t][1])[1],
-                CHANGE_STEPS))
+            running = list(pool.map(self._start_change_stream, CHANGE_STEPS))
             running += pool.map(lambda spec: self._start_counts(spec, selected[spec.name]), CONFORM_STEPS)
             running += [self._start_gold_stream("silver_department", "gold_department"),
                         self._start_gold_stream("silver_providers", "gold_providers")]
             for query in running:
                 query.awaitTermination()
-            published = {
-                "gold_patient": lambda: self.gold_snapshot("silver_patients", "gold_patient", hospital.clean),
-                "gold_encounters": lambda: self.gold_snapshot("silver_encounters", "gold_encounters",
-                                                              hospital.clean),
-                "gold_transactions": lambda: self.gold_snapshot("silver_transactions", "gold_transactions",
-                                                                hospital.gold_transactions),
-                "gold_department": lambda: self.gold("gold_department"),
-                "gold_providers": lambda: self.gold("gold_providers"),
-            }
-            tables = {name: (lambda n=name: self.warehouse.snapshot(n).read()) for name in CHANGE_STEPS}
-            tables.update(published)
-            counts.update(zip(tables, pool.map(lambda make: make().count(), tables.values())))
+            list(pool.map(self.publish, PUBLISHED))
+            tables = CHANGE_STEPS + GOLD_STEPS
+            counts.update(zip(tables, pool.map(lambda name: self.table(name).count(), tables)))
         tx = self.gold("gold_transactions")
         if self.current_only:
             tx = current_versions(tx)

@@ -1,22 +1,21 @@
-"""Kept change targets that loads are merged into, one load at a time.
+"""Kept change targets that loads are applied to, one load at a time.
 
-Both targets are snapshot tables (see ``wardline.sources.tables``): applying
-load ``n`` writes version ``n`` from version ``n - 1`` plus the load, so a
-retried load is a no-op and readers always see a complete, consistent
-snapshot between loads. Use them from ``foreachBatch`` (the micro-batch id is
-the load id) or from any batch loop.
+Applying load ``n`` appends its change rows as version ``n`` (see
+``wardline.sources.tables``), so it writes no more than the load brought and a
+retried load is a no-op. The upserted table is derived from all loads when it
+is read: a consistent snapshot of the loads finished by then. Use the targets
+from ``foreachBatch`` (the micro-batch id is the load id) or any batch loop.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
 from wardline.jobs import TRANSACTION_CARRIED, TRANSACTION_TRACKED
 from wardline.operators import changes
-from wardline.sources.tables import SnapshotTable, Warehouse
+from wardline.sources.tables import Warehouse
 
 
 @dataclass
@@ -27,32 +26,21 @@ class LatestTarget:
     name: str
     keys: list[str]
     order: list[str]
-    buckets: int | None = None
-
-    def table(self, schema: T.StructType | None = None) -> SnapshotTable:
-        return self.warehouse.snapshot(self.name, schema, _bucketing(self.warehouse, self.buckets, self.keys))
 
     def apply(self, load: DataFrame, load_id: int) -> bool:
-        """Merge ``load`` as load ``load_id`` (>= 1); False if it was already applied."""
-        table = self.table(load.schema)
-        table.create_empty(load.schema)
-        if table.is_committed(load_id):
-            return False
-        current = table.read(_previous(table, load_id))
-        return table.write(changes.merge_latest(current, load, self.keys, self.order), load_id)
+        """Apply ``load`` as load ``load_id`` (>= 1); False if it was already applied."""
+        return self.warehouse.snapshot(self.name).write(changes.latest_per_key(load, self.keys, self.order), load_id)
 
     def read(self) -> DataFrame:
-        return self.table().read()
+        return changes.latest_per_key(self.warehouse.snapshot(self.name).read_all(), self.keys, self.order)
 
 
 @dataclass
 class HistoryTarget:
     """Type 2 target by a sequence column, versions opened by tracked columns.
 
-    The change rows of every load are kept beside the history (``<name>_changes``,
-    one snapshot version per load), because a late row can split a
-    version whose inner rows the history no longer holds; each load rebuilds
-    only the keys it touches from that log.
+    It keeps the change rows, not the versions, because a late row can split a
+    version whose inner rows the history no longer holds.
     """
 
     warehouse: Warehouse
@@ -61,50 +49,15 @@ class HistoryTarget:
     sequence: str
     tracked: list[str]
     carried: list[str]
-    buckets: int | None = None
-
-    def _log_path(self) -> str:
-        return self.warehouse.table_path(f"{self.name}_changes")
-
-    def _columns(self) -> list[str]:
-        return list(dict.fromkeys(self.keys + [self.sequence] + self.carried + self.tracked))
-
-    def history_schema(self, load: DataFrame) -> T.StructType:
-        empty = load.select(*self._columns()).limit(0)
-        return changes.tracked_history(empty, self.keys, self.sequence, self.tracked,
-                                       self.carried).schema
 
     def apply(self, load: DataFrame, load_id: int) -> bool:
-        """Merge ``load`` as load ``load_id`` (>= 1); False if it was already applied."""
-        spark: SparkSession = load.sparkSession
-        table = self.warehouse.snapshot(self.name, self.history_schema(load),
-                                        _bucketing(self.warehouse, self.buckets, self.keys))
-        table.create_empty(table.schema)
-        if table.is_committed(load_id):
-            return False
-        change_log = SnapshotTable(spark, self._log_path(), load.select(*self._columns()).schema)
-        change_log.write(load.select(*self._columns()), load_id)
-        rows = change_log.read(load_id)
-        # Loads applied so far; one left by a later, unfinished run is ignored.
-        log = change_log.read_versions([v for v in change_log.committed_versions() if v <= load_id])
-        current = table.read(_previous(table, load_id))
-        merged = changes.merge_tracked_history(current, log, rows, self.keys, self.sequence,
-                                               self.tracked, self.carried)
-        return table.write(merged, load_id)
+        """Apply ``load`` as load ``load_id`` (>= 1); False if it was already applied."""
+        columns = list(dict.fromkeys(self.keys + [self.sequence] + self.carried + self.tracked))
+        return self.warehouse.snapshot(self.name).write(load.select(*columns).dropDuplicates(), load_id)
 
     def read(self) -> DataFrame:
-        return self.warehouse.snapshot(self.name).read()
-
-
-def _bucketing(warehouse: Warehouse, buckets: int | None, keys: list[str]) -> tuple[int, list[str]]:
-    """Versions bucketed by the key, so merges never shuffle the kept table."""
-    count = buckets or int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
-    return count, list(keys)
-
-
-def _previous(table: SnapshotTable, load_id: int) -> int | None:
-    earlier = [v for v in table.committed_versions() if v < load_id]
-    return earlier[-1] if earlier else None
+        return changes.tracked_history(self.warehouse.snapshot(self.name).read_all(), self.keys, self.sequence,
+                                       self.tracked, self.carried)
 
 
 def transaction_history_target(warehouse: Warehouse, name: str = "transaction_history") -> HistoryTarget:
