@@ -4,6 +4,7 @@ import pytest
 
 from wardline.operators.quality import (ALL_FAIL, ANY_FAIL, Rule, expectation_counts, failed_rule_names,
                                         quarantine_flag, rules_by_tag)
+from wardline.plans import checks
 
 RULES_SCHEMA = "name string, constraint string, tag string"
 
@@ -83,19 +84,27 @@ def test_failed_rule_names_sorted_by_code_point(spark):
     assert got == [["B_rule", "a_rule", "b_rule"], ["B_rule", "b_rule"], []]
 
 
-def test_rules_table_check_reports_conflicts_repeats_and_invalid_sql(spark):
-    from pyspark.sql import types as T
-
-    from wardline.plans.checks import rules_table_check
-
-    feed = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
-    # Made-up rules: one repeated, one conflicting, one not SQL, one not boolean, one unknown column.
+def test_rules_table_check_reports_conflicts_and_repeats(spark):
     rules = rules_df(spark, [
         ("ok_rule", "a > 0", "t"), ("twice", "a is not null", "t"), ("twice", "a is not null", "t"),
-        ("clash", "a > 1", "t"), ("clash", "a > 2", "t"), ("broken", "a >>> (", "t"),
-        ("not_bool", "a + 1", "t"), ("unknown_col", "zz is not null", "t")])
-    got = {r.name: (r.rows, r.constraints, r.tags, r.issue)
-           for r in rules_table_check(spark, rules, {"t": [feed]}).collect()}
-    assert got == {"ok_rule": (1, 1, 1, "ok"), "twice": (2, 1, 1, "repeated"),
-                   "clash": (2, 2, 1, "conflict"), "broken": (1, 1, 1, "invalid"),
-                   "not_bool": (1, 1, 1, "invalid"), "unknown_col": (1, 1, 1, "invalid")}
+        ("clash", "a > 1", "t"), ("clash", "a > 2", "t")])
+    got = {r.name: (r.rows, r.constraints, r.tags, r.issue) for r in checks.rules_table_check(rules).collect()}
+    assert got == {"ok_rule": (1, 1, 1, "ok"), "twice": (2, 1, 1, "repeated"), "clash": (2, 2, 1, "conflict")}
+
+
+def test_rules_are_valid_where_they_are_true_or_false_for_a_row(spark):
+    feed = spark.createDataFrame([], "a int, b string")
+    good = ["a > 0", "  A is not null  ", "b like 'x%' or a = 1 -- why"]
+    # Made-up faults: not SQL, a number, an unknown column, an aggregate, an alias, two expressions, no type.
+    bad = ["a >>> (", "a + 1", "zz is not null", "count(*) > 1", "a > 0 as c", "a > 0) or (a < 0", "null", ""]
+    rules = rules_df(spark, [(f"r{i}", text, "t" if i % 2 else "u") for i, text in enumerate(good + bad)])
+    got = {r.constraint: (r.valid, r.selected) for r in
+           checks.rule_feed_applicability(rules, {"feed": (feed, ("t",))}).collect()}
+    assert got == {text: (text in good, i % 2 == 1) for i, text in enumerate(good + bad)}
+
+
+def test_rule_change_impact_counts_rows_by_both_outcomes(spark):
+    df = spark.createDataFrame([(1,), (1,), (0,), (None,)], "a int")
+    got = checks.rule_change_impact({"feed": (df, [Rule("r", "a > 0")], [Rule("r", "a is not null")])})
+    assert sorted(map(tuple, got.collect())) == [
+        ("feed", "clean", "clean", 2), ("feed", "flagged", "clean", 1), ("feed", "undecided", "flagged", 1)]

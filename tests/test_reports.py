@@ -91,3 +91,16 @@ def test_reports_run_on_the_odd_tables(spark, data_root):
     odd = str(data_root / "odd")
     assert jobs.charges_by_provider_dept(spark, odd).count() > 0
     assert jobs.patient_identity_clusters(spark, odd).where(F.col("cluster_size") < 1).count() == 0
+
+
+def test_readmissions_count_later_stays_of_the_same_person(spark):
+    # Made-up stays: P1 at hospital a and Q1 at hospital b are one person.
+    stays = [("P1", "a", "2024-01-01", "Inpatient"), ("P1", "a", "2024-01-01", "in-patient"),
+             ("Q1", "b", "2024-01-31", "INPATIENT"), ("Q1", "b", "2024-03-01", "Inpatient"),
+             ("P1", "a", "2024-03-02", "Outpatient"), ("P2", "a", "2024-01-05", "Inpatient"),
+             (None, "a", "2024-01-06", "Inpatient")]
+    encounters = spark.createDataFrame(stays, "src_patient_id string, data_source string, day string, encounter_type string")
+    encounters = encounters.selectExpr("*", "date(day) AS encounter_date", "true AS is_current")
+    persons = spark.createDataFrame([("P1-a", "one"), ("Q1-b", "one")], "patient_id string, cluster_id string")
+    got = sorted(map(tuple, reports.readmissions(encounters, persons).collect()))
+    assert got == [("a", "202401", 2, 1, 1, 0.5), ("b", "202401", 1, 1, 0, 1.0), ("b", "202403", 1, 0, 0, 0.0)]

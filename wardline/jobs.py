@@ -14,13 +14,13 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import is_not_false, surrogate_key
 from wardline.operators import changes, identity
 from wardline.operators.conform import conform_sources
-from wardline.operators.quality import ANY_FAIL, checked_rules_frame, quarantine_flag
+from wardline.operators.quality import ANY_FAIL, checked_rules_frame, quarantine_flag, rules_from_rows
 from wardline.plans import checks, hospital, reports
 from wardline.plans.hospital import (DEPARTMENTS, ENCOUNTERS, LOAD_TIME, PATIENTS, PROVIDERS,
                                      SPECS, TRANSACTIONS, RawSources)
@@ -394,22 +394,37 @@ def rules_by_tag(spark: SparkSession, source_dir: str | RawSources,
     return checked_rules_frame(raw.rules_table(), tags)
 
 
-def _tag_schemas(spark: SparkSession, source_dir: str | RawSources) -> dict:
-    """Conformed schema(s) each tag is evaluated over, from the feed specs."""
+def rules_table_check(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    """Rule names that repeat or stand for different constraints."""
+    return checks.rules_table_check(feeds.read_table(spark, _src(spark, source_dir).source_dir, feeds.RULES_TABLE))
+
+
+def rule_feed_applicability(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    """Rules that are not valid boolean SQL over a feed, found before any load uses them."""
     raw = _src(spark, source_dir)
-    schemas = {}
+    empty = {}
     for spec in SPECS.values():
-        frames = {s: raw.feed(s).limit(0) for s in spec.sources}
-        schema = conform_sources(frames, spec).withColumns(
-            {k: surrogate_key(src) for k, src in spec.keys.items()}).schema
-        for tag in spec.tags + (hospital.TRANSACTION_REFLAG_TAGS if spec is TRANSACTIONS else ()):
-            schemas.setdefault(tag, []).append(schema)
-    return schemas
+        frames = {s: spark.createDataFrame([], feeds.declared_schema(s)) for s in spec.sources}
+        rows = conform_sources(frames, spec).withColumns({k: surrogate_key(src) for k, src in spec.keys.items()})
+        empty[spec.name] = (rows, spec.tags)
+    return checks.rule_feed_applicability(feeds.read_table(spark, raw.source_dir, feeds.RULES_TABLE), empty)
 
 
-def rules_table_check(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+PROPOSED_RULES = (("firstname_not_null", "first_name IS NOT NULL or lower(first_name)!='null'", "validity_firstname"),)
+
+
+def rule_change_impact(spark: SparkSession, source_dir: str | RawSources,
+                       proposed: tuple[tuple[str, str, str], ...] = PROPOSED_RULES) -> DataFrame:
+    """Dry run of edited rules: how many rows of each feed would change their quarantine outcome.
+
+    ``proposed`` holds (name, constraint, tag) rows. They replace every current rule with one of their tags.
+    """
     raw = _src(spark, source_dir)
-    return checks.rules_table_check(spark, raw.rules_table(), _tag_schemas(spark, raw))
+    rows = [Row(name=name, constraint=constraint, tag=tag) for name, constraint, tag in proposed]
+    kept = [r for r in raw.rules_table().collect() if r.tag not in {p.tag for p in rows}]
+    return checks.rule_change_impact({
+        spec.name: (raw.conformed(spec), raw.rules(spec.tags), rules_from_rows(kept + rows, spec.tags))
+        for spec in SPECS.values()})
 
 
 def feed_schema_check(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
@@ -515,3 +530,12 @@ def patient_identity_clusters_from(gold: DataFrame) -> DataFrame:
 def patient_identity_clusters(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
     raw = _src(spark, source_dir)
     return patient_identity_clusters_from(gold_patient(spark, raw))
+
+
+def readmissions_30_day(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    """Share of inpatient admissions followed by another within 30 days, per hospital and month.
+
+    A person's admissions at both hospitals count together (see ``patient_identity_clusters``).
+    """
+    raw = _src(spark, source_dir)
+    return reports.readmissions(gold_encounters(spark, raw), patient_identity_clusters(spark, raw))

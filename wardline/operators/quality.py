@@ -13,7 +13,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,28 +143,18 @@ def _expected_analysis_errors():
             lg.disabled = was
 
 
-def constraint_problem(spark: SparkSession, constraint: str, schemas: list[T.StructType]) -> str | None:
-    """Why ``constraint`` is not a boolean expression over any of ``schemas``, or None.
+def is_row_condition(rows: DataFrame, constraint: str | None) -> bool:
+    """Whether ``constraint`` is one complete SQL expression that is true or false for a single row of ``rows``.
 
-    Only analysis runs (over an empty relation); no job is launched.
+    Aggregates, unknown columns and other types are not. Only analysis runs; no job is launched.
     """
+    if constraint is None:
+        return False
     with _expected_analysis_errors():
-        return _constraint_problem(spark, constraint, schemas)
-
-
-def _constraint_problem(spark: SparkSession, constraint: str, schemas: list[T.StructType]) -> str | None:
-    try:
-        F.expr(constraint)
-    except Exception as exc:  # parse errors surface as JVM exceptions
-        return f"does not parse: {str(exc).splitlines()[0]}"
-    reasons = []
-    for schema in schemas:
         try:
-            dtype = spark.createDataFrame([], schema).select(F.expr(constraint).alias("c")).schema["c"].dataType
-        except Exception as exc:
-            reasons.append(str(exc).splitlines()[0])
-            continue
-        if isinstance(dtype, T.BooleanType):
-            return None
-        reasons.append(f"type is {dtype.simpleString()}, not boolean")
-    return "; ".join(reasons) or "no feed to check against"
+            rows.select(F.expr(constraint))
+            # Parentheses refuse an alias, and the filter refuses aggregates.
+            whole = F.expr(f"({constraint}\n)")
+            return rows.where(whole).select(whole.alias("c")).schema["c"].dataType == T.BooleanType()
+        except PySparkException:
+            return False

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline.operators.quality import Rule, constraint_problem, expectation_counts, failed_rule_names
+from wardline.operators.quality import (Rule, expectation_counts, failed_rule_names, is_row_condition,
+                                        quarantine_flag)
 from wardline.sources import feeds
 
 
@@ -45,34 +46,45 @@ def feed_schema_check(spark: SparkSession, found: dict[str, dict[str, T.StructTy
     return spark.createDataFrame(rows, schema)
 
 
-RULE_ISSUES = ("conflict", "invalid", "repeated", "ok")
-
-
-def rules_table_check(spark: SparkSession, rules: DataFrame,
-                      feed_schemas: dict[str, list[T.StructType]]) -> DataFrame:
+def rules_table_check(rules: DataFrame) -> DataFrame:
     """One row per rule name: rows, distinct constraints, distinct tags and issue.
 
     issue is 'conflict' when a name has more than one constraint text,
-    'invalid' when a constraint is not boolean SQL over the conformed feed its
-    tag is used by (``feed_schemas`` maps tag to schemas; an unused tag is
-    checked against every feed), 'repeated' for repeated rows, else 'ok'.
+    'repeated' for repeated rows, else 'ok'.
     """
-    per_name = rules.groupBy("name").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("constraint").alias("constraints"),
-        F.count_distinct("tag").alias("tags"))
-    # The rules table is configuration; its distinct (constraint, tag) pairs
-    # are few, and checking them only runs the analyzer.
-    pairs = rules.select("name", "constraint", "tag").distinct().limit(10_001).collect()
-    if len(pairs) > 10_000:
-        raise ValueError("the rules table holds more than 10,000 distinct rules")
-    every = [s for ss in feed_schemas.values() for s in ss]
-    invalid = sorted({p["name"] for p in pairs
-                      if constraint_problem(spark, p["constraint"],
-                                            feed_schemas.get(p["tag"], every)) is not None})
     issue = (F.when(F.col("constraints") > 1, "conflict")
-             .when(F.col("name").isin(invalid), "invalid")
              .when(F.col("rows") > 1, "repeated").otherwise("ok"))
-    return per_name.withColumn("issue", issue)
+    return rules.groupBy("name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("constraint").alias("constraints"),
+        F.count_distinct("tag").alias("tags")).withColumn("issue", issue)
+
+
+def rule_feed_applicability(rules: DataFrame, feeds_and_tags: dict[str, tuple[DataFrame, tuple[str, ...]]]) -> DataFrame:
+    """Each distinct rule against each conformed feed: does the feed select it, and is it valid SQL over the feed?"""
+    rules = rules.select("name", "constraint", "tag").distinct()
+    # Constraint texts are configuration; the analyzer that checks them runs on the driver.
+    texts = [r.constraint for r in rules.select("constraint").distinct().collect()]
+    checked = rules.sparkSession.createDataFrame(
+        [(text, feed, list(tags), is_row_condition(rows, text))
+         for feed, (rows, tags) in feeds_and_tags.items() for text in texts],
+        "text string, feed string, tags array<string>, valid boolean")
+    return (rules.join(checked, F.col("constraint").eqNullSafe(F.col("text")))
+            .select("name", "constraint", "tag", "feed",
+                    F.coalesce(F.array_contains("tags", F.col("tag")), F.lit(False)).alias("selected"), "valid"))
+
+
+def _outcome(flag: Column) -> Column:
+    return F.when(flag, "flagged").when(~flag, "clean").otherwise("undecided")
+
+
+def rule_change_impact(feeds_and_rules: dict[str, tuple[DataFrame, list[Rule], list[Rule]]]) -> DataFrame:
+    """Rows of each feed by their quarantine outcome under the current and under the proposed rules."""
+    return _union([
+        df.groupBy(_outcome(quarantine_flag(current)).alias("current_outcome"),
+                   _outcome(quarantine_flag(proposed)).alias("proposed_outcome"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(feed).alias("feed"), "current_outcome", "proposed_outcome", "rows")
+        for feed, (df, current, proposed) in feeds_and_rules.items()])
 
 
 def expectation_metrics(conformed: dict[str, tuple[DataFrame, list[Rule]]]) -> DataFrame:

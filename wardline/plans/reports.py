@@ -367,3 +367,24 @@ def charges_by_npi(transactions: DataFrame, gold_providers: DataFrame) -> DataFr
                  F.count_distinct("data_source").alias("hospitals"),
                  F.sum("_lines").cast("bigint").alias("lines"),
                  F.sum("_amt").cast(MONEY).alias("total_charged_amt")))
+
+
+def readmissions(encounters: DataFrame, persons: DataFrame, days: int = 30) -> DataFrame:
+    """Admissions per hospital and month, and how many had another 1 to ``days`` days later, anywhere or elsewhere.
+
+    ``persons`` maps patient_id to cluster_id. Repeated rows of one person, hospital and day are one admission.
+    """
+    letters = F.regexp_replace(F.lower("encounter_type"), r"[^\p{L}]", "")
+    stays = (encounters.where(F.col(IS_CURRENT) & F.col("src_patient_id").isNotNull()
+                              & F.col("encounter_date").isNotNull() & (letters == "inpatient"))
+             .select(surrogate_key("src_patient_id").alias("patient_id"), "data_source", "encounter_date"))
+    admissions = (stays.join(persons.select("patient_id", "cluster_id"), "patient_id", "left")
+                  .select(F.coalesce("cluster_id", "patient_id").alias("person"), "data_source", "encounter_date")
+                  .distinct().withColumn("_day", F.unix_date("encounter_date")))
+    anywhere = Window.partitionBy("person").orderBy("_day").rangeBetween(1, days)
+    here = Window.partitionBy("person", "data_source").orderBy("_day").rangeBetween(1, days)
+    later = admissions.withColumns({"_any": F.count(F.lit(1)).over(anywhere), "_here": F.count(F.lit(1)).over(here)})
+    return (later.groupBy("data_source", year_month("encounter_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("admissions"), F.count_if(F.col("_any") > 0).alias("readmitted"),
+                 F.count_if(F.col("_any") > F.col("_here")).alias("elsewhere"))
+            .withColumn("rate", F.col("readmitted") / F.col("admissions")))
