@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 700_000
 #: A plain word, at most one mark and line feed, and the next line's first word: the tokenizer never joins these.
 _PARTS = re.compile(r"([^\W_]+)([.,;:!?]?\n?)([^\W_]*)")
 
@@ -27,6 +27,9 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        size = self.tokenizer.get_vocab_size()
+        # In a byte-level vocabulary this letter stands for the blank that starts a word.
+        self.starts = np.array([(self.tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(size)])
         self.known: dict[str, bytes] = {}
         self.bare: dict[str, bytes] = {"": b""}
 
@@ -44,15 +47,23 @@ class WordEncoder:
                 ids[i] = found
         return self.whole(first) + b"".join(ids)
 
+    def _after_blanks(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with a blank before it: the tokenizer reads all at once, and blanks part its ids."""
+        if not words:
+            return []
+        ids = np.array(self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False).ids, "<u4")
+        cuts, ids = [*(4 * np.flatnonzero(self.starts[ids])).tolist(), None], ids.tobytes()
+        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+
     def _learn(self, words: list[str]) -> list[bytes]:
         """Ids of words after a blank. ``known`` keeps them by word, ``bare`` those of parts without a blank."""
         known, bare = self.known, self.bare
         parts = [m.groups() if (m := _PARTS.fullmatch(word)) else (word, "", "") for word in words]
         heads = list({head for head, _, _ in parts if head not in known})
         tails = list({part for _, *rest in parts for part in rest if part not in bare})
-        coded = self.tokenizer.encode_batch([" " + head for head in heads] + tails, add_special_tokens=False)
-        coded = [np.array(c.ids, "<u4").tobytes() for c in coded]
-        fresh, loose = dict(zip(heads, coded)), dict(zip(tails, coded[len(heads):]))
+        fresh = dict(zip(heads, self._after_blanks(heads)))
+        coded = self.tokenizer.encode_batch(tails, add_special_tokens=False) if tails else []
+        loose = {tail: np.array(c.ids, "<u4").tobytes() for tail, c in zip(tails, coded)}
         for kept, found, most in ((known, fresh, KNOWN_WORDS), (bare, loose, KNOWN_WORDS // 4)):
             if len(kept) < most:
                 kept.update(found)
