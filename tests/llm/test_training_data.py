@@ -56,11 +56,42 @@ def test_samples_agree_as_often_as_weighted_sets_overlap():
     assert abs(np.mean(agree) - true) < 0.05
 
 
-def test_spanning_links_join_what_pairs_would():
+def test_joining_pairs_connect_what_all_pairs_would():
     rng = np.random.default_rng(3)
-    marks = rng.integers(0, 255, (5, 40)).astype(np.uint8)[rng.integers(0, 5, 60)]
-    links, firsts = near_dedup.spanning_links(marks, 30)
-    assert len(firsts) == len(np.unique(marks, axis=0)) and len(links) == 60 - len(firsts)
+    for asks in (np.ones(60, bool), np.arange(60) < 20):
+        picks = [np.unique(rng.choice(12, 9) + 12 * rng.integers(0, 3)).astype(np.uint64) for _ in range(60)]
+        sets = [(p, 1.0 + p % 3) for p in picks]
+        weight = lambda s: sum(1 + int(x) % 3 for x in s)
+        alike = [(i, j) for i in range(60) for j in range(60) if i != j and asks[i]
+                 and weight({*picks[i]} & {*picks[j]}) >= 0.7 * weight({*picks[i]} | {*picks[j]})]
+        pairs = near_dedup.joining_pairs(sets, np.arange(60), asks, 0.7)
+
+        def classes(links):
+            label = np.arange(60)
+            for a, b in links:
+                label[label == label[b]] = label[a]
+            return {frozenset(np.flatnonzero(label == x).tolist()) for x in label}
+
+        assert {*pairs} <= {*alike} and classes(pairs) == classes(alike) and len(classes(pairs)) > 3
+
+
+def test_edited_copies_join_their_text(spark):
+    rng, base, texts = random.Random(11), words(10, 200), []
+    for i in range(300):
+        copy = list(base)
+        for at in rng.sample(range(5, 195), 3 + i % 2):
+            copy[at] = f"edit{i}x{at}"
+        texts.append(" ".join(copy))
+    table = spark.createDataFrame([(i, t) for i, t in enumerate([" ".join(base), *texts])], "doc_id long, text string")
+    nodes = table.select(F.xxhash64("text").alias("node"), "text")
+    weights = spark.sparkContext.broadcast(np.ones(near_dedup.PLACES, np.float32))
+    sketches = stored(near_dedup._sketched(nodes, weights, 5), "test")
+    sizes = []
+    for cell in (near_dedup.CELL, 5000):
+        labels = near_dedup.component_labels(near_dedup.similar_links(sketches, nodes, weights, cell=cell))
+        sizes.append(sorted(r["count"] for r in labels.groupBy("component").count().collect()))
+    # Every copy is at least 0.8 like the text; one in a hundred may share no bucket with any that is.
+    assert sizes[0] == sizes[1] and sizes[0][-1] >= 297
 
 
 def test_shared_passage_stays_once(docs, empty):

@@ -2,9 +2,10 @@
 
 A text is a weighted set of five-word shingles; two texts are near duplicates if the weighted Jaccard similarity
 of their sets reaches a threshold. ICWS draws samples that agree with exactly that probability. Texts that agree in all
-samples of a band meet in a bucket. There the samples say which pairs are worth a check: the links of a
-spanning forest of the most alike, so a bucket of n texts asks for n - 1 checks at most. The exact
-similarity decides on each link, and linked texts form a class.
+samples of a band meet in a bucket, and the exact similarity decides there. A text is compared with all texts of its
+bucket that are not linked to it yet, so classes are those that a check of every pair in every bucket would give,
+while a group of copies takes few comparisons. Large buckets are linked part by part. Then the texts outside
+a bucket's largest class so far meet all its parts.
 
 Document frequencies come from counts in 2**20 hashed places. The expected share of other shingles in a place, with
 three deviations, is taken off, so rare shingles weigh the same and frequent ones as much less as they should.
@@ -12,6 +13,8 @@ three deviations, is taken off, so rare shingles weigh the same and frequent one
 
 from __future__ import annotations
 
+from collections import deque
+
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
@@ -25,7 +28,8 @@ from wardline.operators.identity import component_labels
 WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_ROWS = 10, 4
 PLACES, SEGMENT = 1 << 20, 1 << 12
-BUCKET = 4096
+#: About so many shingles are compared in one place. Classes do not depend on it.
+CELL = 1 << 18
 #: Up to so many ids (16 MB) go to every task to pick their texts out; more are joined by a shuffle.
 SENT_IDS = 2_000_000
 _SEEDS = mixed(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -127,7 +131,7 @@ def weighted_samples(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def _sketched(docs: DataFrame, weights: Broadcast, words: int) -> DataFrame:
     def sketch(batches):
         for batch in batches:
-            bands, marks, keep = [], [], []
+            bands, sizes, keep = [], [], []
             for i, (found, times) in enumerate(_sets(batch.column(1), words)):
                 if len(found):
                     samples = weighted_samples(found, times * weights.value[found & np.uint64(PLACES - 1)])
@@ -137,101 +141,107 @@ def _sketched(docs: DataFrame, weights: Broadcast, words: int) -> DataFrame:
                         key = mixed(key + column)
                     keep.append(i)
                     bands.append(key.view(np.int64))
-                    marks.append(samples.astype(np.uint8).tobytes())
+                    sizes.append(len(found))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(keep, pa.int64())), pa.array(bands, pa.list_(pa.int64())),
-                 pa.array(marks, pa.binary())], ["node", "buckets", "marks"])
+                 pa.array(sizes, pa.int64())], ["node", "buckets", "size"])
 
-    return docs.select("node", "text").mapInArrow(sketch, "node long, buckets array<long>, marks binary")
+    return docs.select("node", "text").mapInArrow(sketch, "node long, buckets array<long>, size long")
 
 
-def spanning_links(marks: np.ndarray, least: int) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """A forest of the pairs of rows with most equal marks (``least`` at least), and a first row for each tree.
+def joining_pairs(sets: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, asks: np.ndarray,
+                  similarity: float) -> list[tuple[int, int]]:
+    """Pairs of similar sets that join all classes which any similar pair with a row of ``asks`` would join.
 
-    Prim's method: the row most like any row taken so far comes next.
+    A set is its sorted shingles and their weights. Rows found similar are compared next, so that the text
+    which a group of copies comes from soon joins them all.
     """
-    likeness, partner = np.full(len(marks), -1), np.zeros(len(marks), int)
-    waiting, links, firsts = np.ones(len(marks), bool), [], []
-    for _ in range(len(marks)):
-        row = int(np.where(waiting, likeness, -2).argmax())
-        waiting[row] = False
-        if likeness[row] >= least:
-            links.append((int(partner[row]), row))
-        else:
-            firsts.append(row)
-        rest = np.flatnonzero(waiting)
-        same = (marks[rest] == marks[row]).sum(1)
-        closer = same > likeness[rest]
-        likeness[rest[closer]], partner[rest[closer]] = same[closer], row
-    return links, np.array(firsts)
-
-
-def _links(rows: DataFrame, again: bool, similarity: float) -> DataFrame:
-    """Links (a, b) within each cell of (cell, bucket, node, marks), and, for another turn, a first row of each tree."""
-    # Four deviations below the number of marks that agree at the threshold.
-    samples = BANDS * BAND_ROWS
-    least = int(samples * similarity - 4 * (samples * similarity * (1 - similarity)) ** 0.5)
+    lengths = np.array([len(found) for found, _ in sets])
+    found, weights = (np.concatenate(c) for c in zip(*sets))
+    order = np.argsort(found, kind="stable")
+    rows, values = np.repeat(np.arange(len(sets)), lengths)[order], weights[order]
+    first = np.flatnonzero(np.concatenate([[True], np.diff(found[order]) != 0]))
+    known, stops = found[order][first], np.append(first[1:], len(found))
+    totals, classes = np.array([w.sum() for _, w in sets]), np.unique(classes, return_inverse=True)[1]
+    pairs, waiting, next_ones = [], asks.copy(), deque()
+    for start in np.flatnonzero(asks):
+        next_ones.append(start)
+        while next_ones:
+            row = next_ones.popleft()
+            if not waiting[row]:
+                continue
+            waiting[row] = False
+            if (classes == classes[row]).all():
+                return pairs
+            at = np.searchsorted(known, sets[row][0])
+            counts = stops[at] - first[at]
+            places = np.arange(counts.sum()) + np.repeat(first[at] - np.cumsum(counts) + counts, counts)
+            both = np.bincount(rows[places], np.minimum(values[places], np.repeat(sets[row][1], counts)), len(sets))
+            alike = (both >= similarity * (totals + totals[row] - both)) & (classes != classes[row])
+            for other in np.flatnonzero(alike):
+                if classes[other] != classes[row]:
+                    pairs.append((row, other))
+                    classes[classes == classes[other]] = classes[row]
+            next_ones.extend(np.flatnonzero(alike & waiting))
+    return pairs
+
+
+def _links(cells: DataFrame, texts: DataFrame, weights: Broadcast, words: int, similarity: float) -> DataFrame:
+    """Links (a, b) that join the classes within each cell of (cell, node, class, ask); texts come from (node, text)."""
 
     def link(batches):
         for table, edges in whole_groups(batches, "cell"):
-            nodes, out, first = table.column("node").to_numpy(), [], []
-            marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, samples)
+            nodes, classes, asks = (table.column(c).to_numpy() for c in ("node", "class", "ask"))
+            out = []
             for a, b in zip(edges[:-1], edges[1:]):
                 if b - a > 1:
-                    links, firsts = spanning_links(marks[a:b], least)
-                    out += [(nodes[a + i], nodes[a + j]) for i, j in links]
-                else:
-                    firsts = np.zeros(1, int)
-                if again:
-                    first.append(a + firsts)
+                    sets = [(found, times * weights.value[found & np.uint64(PLACES - 1)].astype(float))
+                            for found, times in _sets(table.column("text").slice(a, b - a), words)]
+                    out += [(nodes[a + i], nodes[a + j])
+                            for i, j in joining_pairs(sets, classes[a:b], asks[a:b], similarity)]
             a, b = np.array(out, np.int64).reshape(-1, 2).T
-            n = np.concatenate(first) if first else np.zeros(0, int)
-            none = lambda kind, n: pa.nulls(n, kind)
-            yield pa.RecordBatch.from_arrays(
-                [pa.concat_arrays([pa.array(np.minimum(a, b)), none(pa.int64(), len(n))]),
-                 pa.concat_arrays([pa.array(np.maximum(a, b)), none(pa.int64(), len(n))]),
-                 pa.concat_arrays([none(pa.int64(), len(a)), table.column("bucket").combine_chunks().take(pa.array(n))]),
-                 pa.concat_arrays([none(pa.int64(), len(a)), pa.array(nodes[n])]),
-                 pa.concat_arrays([none(pa.binary(), len(a)), table.column("marks").combine_chunks().take(pa.array(n))])],
-                ["a", "b", "bucket", "node", "marks"])
-
-    return (rows.select("cell", "bucket", "node", "marks").repartition("cell").sortWithinPartitions("cell")
-            .mapInArrow(link, "a long, b long, bucket long, node long, marks binary"))
-
-
-def candidate_links(sketches: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs (a, b) of texts to check. Buckets above ``BUCKET`` texts are linked part by part, then tree by tree."""
-    rows = sketches.select("node", "marks", F.explode("buckets").alias("bucket"))
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
-    rows = rows.join(sizes, "bucket")
-    large = F.col("texts") > BUCKET
-    part = F.pmod(F.xxhash64("node"), F.floor(F.col("texts") / BUCKET) + 1)
-    small = _links(rows.where(~large).withColumn("cell", F.col("bucket")), False, similarity)
-    parts = stored(_links(rows.where(large).withColumn("cell", F.xxhash64("bucket", part)), True, similarity), "links")
-    trees = _links(parts.where("a IS NULL").withColumn("cell", F.col("bucket")), False, similarity)
-    return (small.unionByName(parts).unionByName(trees)).where("a IS NOT NULL").select("a", "b").distinct()
-
-
-def similar_links(links: DataFrame, texts: DataFrame, weights: Broadcast, words: int = WORDS,
-                  similarity: float = SIMILARITY) -> DataFrame:
-    """The links (a, b) whose texts in (node, text) have a weighted Jaccard similarity of at least ``similarity``."""
-
-    def weigh(found, times):
-        return times * weights.value[found & np.uint64(PLACES - 1)].astype(float)
-
-    def check(batches):
-        for batch in batches:
-            keep = []
-            for i, ((f, n), (g, m)) in enumerate(zip(_sets(batch.column(2), words), _sets(batch.column(3), words))):
-                v, w = weigh(f, n), weigh(g, m)
-                _, at, on = np.intersect1d(f, g, assume_unique=True, return_indices=True)
-                both = np.minimum(v[at], w[on]).sum()
-                keep.append(both >= similarity * (v.sum() + w.sum() - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    return (cells.join(texts, "node").select("cell", "node", "class", "ask", "text").repartition("cell")
+            .sortWithinPartitions("cell").mapInArrow(link, "a long, b long"))
 
-    side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
-    return (links.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(check, "a long, b long"))
+
+def similar_links(sketches: DataFrame, nodes: DataFrame, weights: Broadcast, words: int = WORDS,
+                  similarity: float = SIMILARITY, cell: int = CELL) -> DataFrame:
+    """Links (a, b) between texts that share a bucket and have a weighted Jaccard similarity of ``similarity`` or more.
+
+    They connect all texts that such pairs connect. ``nodes`` has the texts as (node, text).
+    """
+    rows = sketches.select("node", "size", F.explode("buckets").alias("bucket"))
+    # Buckets of the same texts are compared once.
+    buckets = (rows.groupBy("bucket").agg(F.count("*").alias("texts"), F.bit_xor("node").alias("all"),
+                                          F.min("node").alias("least"), F.sum("size").alias("total"))
+               .where("texts > 1").dropDuplicates(["texts", "all", "least"])
+               .select("bucket", (F.floor(F.col("total") / cell) + 1).cast("int").alias("parts")))
+    members = stored(rows.join(buckets, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int")),
+                     "members")
+    shared = members.select("node").distinct()
+    if shared.count() <= SENT_IDS:
+        shared = F.broadcast(shared)
+    texts = stored(nodes.select("node", "text").join(shared, "node", "left_semi").dropDuplicates(["node"]), "texts")
+    within = members.select(F.xxhash64("bucket", "part").alias("cell"), "node", F.col("node").alias("class"),
+                            F.lit(True).alias("ask"))
+    links = stored(_links(within, texts, weights, words, similarity), "links")
+    large = members.where("parts > 1")
+    if large.isEmpty():
+        return links
+    large = stored(large.join(component_labels(links), "node", "left")
+                   .withColumn("class", F.coalesce("component", "node")).drop("component"), "members")
+    main = (large.groupBy("bucket", "class").agg(F.sum("size").alias("size")).groupBy("bucket")
+            .agg(F.max_by("class", F.struct("size", "class")).alias("main"), F.sum("size").alias("all"),
+                 F.max("size").alias("most")).where("all > most")
+            .select("bucket", "main", (F.floor((F.col("all") - F.col("most")) / cell) + 1).cast("int").alias("groups")))
+    apart = large.join(main, "bucket").withColumn("group", F.pmod(F.xxhash64("node", F.lit(1)), "groups").cast("int"))
+    upto = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asking = apart.where(F.col("class") != F.col("main")).withColumn("part", upto("parts")).withColumn("ask", F.lit(True))
+    asked = apart.withColumn("group", upto("groups")).withColumn("ask", F.lit(False))
+    across = asking.unionByName(asked).select(F.xxhash64("bucket", "part", "group").alias("cell"), "node", "class", "ask")
+    return links.unionByName(_links(across, texts, weights, words, similarity))
 
 
 def near_duplicate_classes(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -245,12 +255,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = WORDS, similarity: floa
                         .otherwise(F.xxhash64("text")).alias("node"))
     weights = docs.sparkSession.sparkContext.broadcast(shingle_weights(docs, words))
     sketches = stored(_sketched(nodes.where("text IS NOT NULL"), weights, words).dropDuplicates(["node"]), "sketches")
-    links = stored(candidate_links(sketches, similarity), "links")
-    linked = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    if 2 * links.count() <= SENT_IDS:
-        linked = F.broadcast(linked)
-    texts = (nodes.select("node", "text").join(linked, "node", "left_semi").dropDuplicates(["node"]))
-    labels = component_labels(similar_links(links, texts, weights, words, similarity))
+    labels = component_labels(similar_links(sketches, nodes, weights, words, similarity))
     classed = (nodes.select("doc_id", "node").join(labels, "node", "left")
                .select("doc_id", F.coalesce("component", "node").alias("_class")))
     smallest = classed.groupBy("_class").agg(F.min("doc_id").alias("class_id"))
