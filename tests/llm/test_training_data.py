@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wardline.llm import (chat, exact_search, katz, language, mixing, near_dedup, near_search, packing, sharding,
                           substring_dedup)
 from wardline.llm.streams import stored
@@ -161,6 +162,13 @@ def test_packed_sequences_hold_every_token_once(docs, empty):
     assert packing.packed(stored(packing.token_pieces(empty), "test")).count() == 0
 
 
+def test_pipeline_ends_with_token_ids(docs, spark):
+    ids = {(r.doc_id, r.start): bytes(r.ids) for r in packing.token_pieces(docs).collect()}
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert len(rows) >= len(ids) and all(bytes(r.ids) == ids[r.doc_id, r.start] for r in rows)
+    assert all(len(r.ids) == 4 * r.length for r in rows)
+
+
 def test_windows_are_filled_as_well_as_all_subsets_allow():
     rng = random.Random(5)
     for _ in range(50):

@@ -54,14 +54,13 @@ def largest_inner_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where the tokens of every document stand in the packed sequences, with a checksum of each piece."""
-    return packed_rows(_table(spark, sf_dir, "documents"))
+    return packed_rows(_table(spark, sf_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def packed_rows(docs: DataFrame) -> DataFrame:
-    """Packs documents and returns a row per piece, with a checksum in place of its ids."""
-    pieces = packing.token_pieces(docs).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
-                                               "doc_tokens")
-    return packing.packed(stored(pieces, "pieces"))
+    """Packs documents and returns a row per piece, with its token ids."""
+    return packing.packed(stored(packing.token_pieces(docs), "pieces"))
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
