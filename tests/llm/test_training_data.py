@@ -106,6 +106,17 @@ def test_shared_passage_stays_once(docs, empty):
     assert substring_dedup.repeated_passages(empty).count() == 0
 
 
+def test_known_chunks_in_a_new_order_are_no_passage(spark):
+    data = " ".join(words(12, 400)).encode()
+    edges = [0, *substring_dedup.cuts(np.frombuffer(data, np.uint8)).tolist(), len(data)]
+    parts = [data[a:b].decode() for a, b in zip(edges[:-1], edges[1:])]
+    table = spark.createDataFrame([(1, "".join(parts)), (2, "".join(parts[1:-1][::-1])), (3, "".join(parts[5:-5]))],
+                                  "doc_id long, text string")
+    rows = substring_dedup.repeated_passages(table).collect()
+    assert [(r.doc_id, r.start + r.size, r.first_doc_id) for r in rows] == [(3, len("".join(parts[5:-5])), 1)]
+    assert rows[0].start < 100
+
+
 def test_cuts_resist_insertions():
     text = " ".join(words(9, 400)).encode()
     a, b = (np.frombuffer(t, np.uint8) for t in (text, b"put before " + text))

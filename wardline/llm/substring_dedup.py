@@ -2,7 +2,8 @@
 
 A gear hash rolls over the last 16 bytes of the text. Where it meets a condition at the start of a word, a chunk ends.
 The cuts depend on nearby text only, so a passage is cut alike wherever it stands, also after insertions before it.
-Chunks with equal digests are equal text; a run of chunks that an earlier document holds too is a repeated passage.
+Digests are taken of stretches of whole chunks that are just long enough to count as a passage. A stretch that an earlier
+document holds too is repeated, and repeated stretches that overlap or touch are one passage.
 """
 
 from __future__ import annotations
@@ -13,10 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.llm.streams import text_rows
+from wardline.llm.streams import stored, text_rows
 from wardline.llm.words import slices, text_buffer
 
 LEAST_BYTES = 150
+#: Up to so many digests (about 50 MB) go to every executor to pick repeats out; more are joined by a shuffle.
+SENT_DIGESTS = 500_000
 #: A random 16-bit number for every byte.
 _GEAR = np.random.default_rng(16).integers(0, 1 << 16, 256, np.uint16)
 _WHITE = np.zeros(256, bool)
@@ -46,8 +49,20 @@ def cuts(data: np.ndarray) -> np.ndarray:
     return np.union1d(np.flatnonzero(words) + 1, other)
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """(digest, doc_id, start, size) of every chunk of every text, in bytes of UTF-8."""
+def stretches(bounds: np.ndarray, least_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest stretches of whole chunks with ``least_bytes``, from each bound on and up to each.
+
+    They cover every run of chunks that is long enough, to both of its ends, and depend on nothing outside it.
+    """
+    after = np.searchsorted(bounds, bounds + least_bytes)
+    first = np.flatnonzero(after < len(bounds))
+    last = np.setdiff1d(np.flatnonzero(bounds >= bounds[0] + least_bytes), after[first])
+    before = np.searchsorted(bounds, bounds[last] - least_bytes, "right") - 1
+    return bounds[np.concatenate([first, before])], bounds[np.concatenate([after[first], last])]
+
+
+def digests(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
+    """(digest, doc_id, start, size) of the ``stretches`` of every text, in bytes of UTF-8."""
 
     def run(batches):
         from xxhash import xxh3_64_intdigest
@@ -57,16 +72,17 @@ def chunks(docs: DataFrame) -> DataFrame:
             data, offsets = text_buffer(batch.column(1))
             for first, last in slices(offsets, 1 << 20):
                 part, edges = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
-                starts = [np.concatenate([[a], a + cuts(part[a:b])]) for a, b in zip(edges[:-1], edges[1:]) if b > a]
-                if not starts:
+                rows = [i for i in range(last - first) if edges[i + 1] - edges[i] >= least_bytes]
+                if not rows:
                     continue
-                starts = np.concatenate(starts)
-                ends = np.append(starts[1:], len(part))
-                row = np.searchsorted(edges, starts, "right") - 1
+                found = [stretches(np.concatenate([[a], a + cuts(part[a:b]), [b]]), least_bytes)
+                         for a, b in ((edges[i], edges[i + 1]) for i in rows)]
+                row = np.repeat(rows, [len(starts) for starts, _ in found])
+                starts, ends = (np.concatenate(c) for c in zip(*found))
                 view = memoryview(part)
-                digests = [xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+                hashes = [xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array(digests, np.uint64).view(np.int64)), pa.array(ids[first + row]),
+                    [pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(ids[first + row]),
                      pa.array((starts - edges[row]).astype(np.int32)), pa.array((ends - starts).astype(np.int32))],
                     ["digest", "doc_id", "start", "size"])
 
@@ -75,23 +91,27 @@ def chunks(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
-    """Passages that a document with a smaller doc_id also has: (doc_id, start, size, first_doc_id).
+    """Passages that documents with a smaller doc_id also have: (doc_id, start, size, first_doc_id).
 
-    A passage counts from ``least_bytes`` of whole chunks on; start and size are in bytes of UTF-8. The document with
-    the smallest doc_id keeps its copy and is named in ``first_doc_id``. Repeats within one document are left alone, as
+    Every part of a passage belongs to ``least_bytes`` or more of whole chunks that stand in one earlier document in
+    the same order. Start and size are in bytes of UTF-8. The document with the smallest doc_id keeps its copy;
+    ``first_doc_id`` is the smallest that holds such a part. Repeats within one document are left alone, as
     are rows without a doc_id. Rows that repeat a doc_id count as one document.
     """
-    found = chunks(docs)
-    shared = (found.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
-              .where("first_doc_id < _last").drop("_last"))
+    found = digests(docs, least_bytes)
+    shared = stored(found.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
+                    .where("first_doc_id < _last").drop("_last"), "digests")
+    if shared.count() <= SENT_DIGESTS:
+        shared = F.broadcast(shared)
     repeats = (found.join(shared, "digest").where("doc_id > first_doc_id")
-               .select("doc_id", "start", "size", "first_doc_id").distinct())
-    order = Window.partitionBy("doc_id").orderBy("start")
-    new = F.coalesce((F.lag(F.col("start") + F.col("size")).over(order) != F.col("start")).cast("int"), F.lit(1))
-    return (repeats.withColumn("_new", new).withColumn("_run", F.sum("_new").over(order))
-            .groupBy("doc_id", "_run").agg(F.min("start").alias("start"), F.sum("size").alias("size"),
-                                           F.min("first_doc_id").alias("first_doc_id"))
-            .where(F.col("size") >= least_bytes).drop("_run"))
+               .select("doc_id", "start", (F.col("start") + F.col("size")).alias("_end"), "first_doc_id").distinct())
+    order = Window.partitionBy("doc_id").orderBy("start", "_end")
+    reached = F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (repeats.withColumn("_new", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1)))
+            .withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "_run").agg(F.min("start").alias("start"),
+                                           (F.max("_end") - F.min("start")).cast("long").alias("size"),
+                                           F.min("first_doc_id").alias("first_doc_id")).drop("_run"))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
