@@ -117,6 +117,16 @@ def test_known_chunks_in_a_new_order_are_no_passage(spark):
     assert rows[0].start < 100
 
 
+def test_shared_passages_without_white_space(spark):
+    rng = random.Random(13)
+    text = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
+    shared = [text(200) for _ in range(20)]
+    rows = [(i, text(300) + shared[i % 20] + text(300)) for i in range(40)]
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(i + 20, i) for i in range(20)}
+    assert all(900 <= r.start and r.start + r.size <= 1500 for r in found) and sum(r.size for r in found) > 20 * 450
+
+
 def test_cuts_resist_insertions():
     text = " ".join(words(9, 400)).encode()
     a, b = (np.frombuffer(t, np.uint8) for t in (text, b"put before " + text))

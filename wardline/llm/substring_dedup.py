@@ -1,6 +1,7 @@
 """Removing passages that several documents share, by content-defined chunking.
 
-A gear hash rolls over the last 16 bytes of the text. Where it meets a condition at the start of a word, a chunk ends.
+A gear hash rolls over the last 16 bytes of the text. Where it meets a condition at the start of a word,
+or of a character in scripts without white space, a chunk ends.
 The cuts depend on nearby text only, so a passage is cut alike wherever it stands, also after insertions before it.
 Digests are taken of stretches of whole chunks that are just long enough to count as a passage. A stretch that an earlier
 document holds too is repeated, and repeated stretches that overlap or touch are one passage.
@@ -39,14 +40,18 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def cuts(data: np.ndarray) -> np.ndarray:
-    """Where chunks begin: at one word start in four, and in text without white space at one character in 512."""
+    """Where chunks begin: at one word start in four, and at one in eight of the characters from U+0800 on.
+
+    Most scripts without white space between words are there. Other text without white space is cut at one
+    character in 512.
+    """
     if len(data) < 2:
         return np.zeros(0, np.int64)
     before, white = gear_hashes(data)[:-1], _WHITE[data]
-    words = white[:-1] & ~white[1:] & (before < 1 << 14)
-    other = np.flatnonzero((before < 1 << 7) & (data[1:] & 0xC0 != 0x80) & ~words) + 1
+    dense = (white[:-1] & ~white[1:] & (before < 1 << 14)) | ((data[1:] >= 0xE0) & (before < 1 << 13))
+    other = np.flatnonzero((before < 1 << 7) & (data[1:] & 0xC0 != 0x80) & ~dense) + 1
     other = other[np.diff(other, prepend=-64) >= 64]
-    return np.union1d(np.flatnonzero(words) + 1, other)
+    return np.union1d(np.flatnonzero(dense) + 1, other)
 
 
 def stretches(bounds: np.ndarray, least_bytes: int) -> tuple[np.ndarray, np.ndarray]:
