@@ -159,6 +159,16 @@ def test_languages_of_held_out_texts(docs, empty, spark):
     assert language.identified(docs, language.train(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_pipeline_keeps_unlabelled_texts_and_labels_them(docs, spark):
+    bare = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_identified_languages(spark, bare, "").collect()
+    assert {r.doc_id for r in kept} == {0, 1, 2, 3, 4, 5, 9, 11, 12} and all(r.lang is None for r in kept)
+    rows = [(i, " ".join(words(i, 40, ("abcde", "vwxyz")[i % 2])), ("en", "de")[i % 2] if i < 40 else None, None, 0, 0)
+            for i in range(60)]
+    kept = corpus_pipeline.keep_identified_languages(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert len(kept) == 60 and all(r.lang == ("en", "de")[r.doc_id % 2] for r in kept)
+
+
 def test_mix_comes_near_its_targets(empty, spark):
     rows = [(i, " ".join("w" * (1 + i % 50)), None, ("a", "b", None)[i % 3], 0, 0) for i in range(3000)]
     mix = mixing.mixed_documents(spark.createDataFrame(rows, DOCS)).toPandas()
