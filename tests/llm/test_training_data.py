@@ -239,6 +239,15 @@ def test_chats_read_back_as_written(spark):
     assert chat.read_back(chat.formatted_turns(table.limit(0))).count() == 0
 
 
+def test_small_tables_give_all_neighbours_there_are(spark):
+    vectors = np.random.default_rng(4).normal(size=(11, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = near_search.nearest_neighbours(table, F.col("vec_id") < 4).collect()
+    for q in range(4):
+        order = np.argsort(((vectors - vectors[q]) ** 2).sum(1))[1:].tolist()
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == order
+
+
 def test_searches_against_brute_force(spark):
     vectors = np.random.default_rng(2).normal(size=(600, 20))
     vectors[5] = vectors[4]

@@ -47,7 +47,8 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, tables:
 
     ``score`` is the Euclidean distance of the original vectors in double precision; ties go to the smaller vec_id.
     Buckets follow direction only, so zero vectors take no part, nor do those that ``usable`` leaves out. A
-    bucket of more than ``BLOCK`` rows is split; its queries look into all its parts.
+    bucket of more than ``BLOCK`` rows is split; its queries look into all its parts. A query that finds fewer than k
+    rows in its buckets is compared with all rows.
     """
     rows = stored(usable(table).where(F.exists("vector", lambda x: x != 0))
                   .select("vec_id", is_query.alias("_query"), "vector"), "vectors")
@@ -94,6 +95,19 @@ def nearest_neighbours(table: DataFrame, is_query: Column, k: int = 10, tables:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
                                                      ["query_id", "vec_id", "score"])
 
-    found = (cells.select("cell", "ask", "vec_id", "vector").repartition("cell").sortWithinPartitions("cell")
-             .mapInArrow(search, "query_id long, vec_id long, score double"))
-    return nearest_rows(found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")), k, F.asc("score"))
+    def nearest(cells):
+        found = (cells.select("cell", "ask", "vec_id", "vector").repartition("cell").sortWithinPartitions("cell")
+                 .mapInArrow(search, "query_id long, vec_id long, score double"))
+        return nearest_rows(found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")), k, F.asc("score"))
+
+    near = stored(nearest(cells), "neighbours")
+    full = near.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("vec_id"))
+    short = rows.where("_query").join(full, "vec_id", "left_anti")
+    if short.isEmpty():
+        return near
+    blocks = rows.count() // BLOCK + 1
+    asking = short.withColumns({"ask": F.lit(True), "cell": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))})
+    asked = rows.withColumns({"ask": F.lit(False), "cell": F.pmod(F.xxhash64("vec_id"), F.lit(blocks))})
+    every = nearest(asking.withColumn("cell", F.col("cell").cast("long")).unionByName(asked))
+    return near.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").select(
+        near.columns).unionByName(every)
