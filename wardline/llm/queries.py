@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import (chat, exact_search, katz, language, mixing, near_dedup, near_search, packing, sharding,
-                          substring_dedup)
+from wardline.llm import (chat, exact_search, fingerprints, katz, language, manifest, mixing, near_dedup, near_search,
+                          packing, periodic, sharding, substring_dedup)
 from wardline.llm.streams import stored
 
 
@@ -89,3 +89,49 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def chat_digests(chats: DataFrame) -> DataFrame:
     """Formats conversations and reads them back as one row of digests each."""
     return chat.read_back(chat.formatted_turns(chats))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every text: their number, the most repetitive one, and digests of all and of what is left."""
+    def longer(best, run):
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    found = periodic.text_runs(docs)
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("_best", F.aggregate("runs", F.get("runs", F.lit(0)), longer))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "_best.start", "_best.length", "_best.period",
+                    F.floor(F.lit(1000) * F.col("_best.length") / F.col("_best.period")).cast("long").alias("exponent_milli"),
+                    F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def checked_manifest(docs: DataFrame) -> DataFrame:
+    """The Merkle tree over documents, and whether each text as received later (``received_text``) still fits it."""
+    received = [F.col("received_text") if c == "text" else F.col(c) for c in manifest.FIELDS]
+    leaves = docs.select("doc_id", "source", manifest.leaf_digest(*manifest.FIELDS).alias("leaf"),
+                         manifest.leaf_digest(*received).alias("received_leaf"))
+    siblings = F.array_join(F.zip_with("before", "after", lambda a, b: F.concat(a, b)), "")
+    return (manifest.manifest(leaves)
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                    manifest.folded_root("received_leaf").alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def compared_fingerprints(texts: DataFrame) -> DataFrame:
+    """Fingerprints of texts and of their edited versions, and how alike a text is to its edited version and to another's.
+
+    Takes (doc_id, text, edited_text, next_id), where ``next_id`` names the other text.
+    """
+    versions = F.explode(F.array(*[F.struct(F.lit(edited).alias("edited"), F.coalesce(c, F.lit("")).alias("text"))
+                                   for edited, c in ((False, "text"), (True, "edited_text"))]))
+    named = (texts.select("doc_id", "next_id", versions.alias("_version")).select("doc_id", "next_id", "_version.*")
+             .withColumns({"n_chars": F.length("text").cast("long"), "sha256": F.sha2("text", 256)}))
+    found = stored(fingerprints.fingerprints(named), "fingerprints")
+    first = found.where(~F.col("edited"))
+    edited = found.where("edited").select("doc_id", F.col("sha256").alias("edited_sha256"), F.col("fingerprint").alias("_edited"))
+    other = first.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("_next"))
+    return (first.join(edited, "doc_id").join(other, "next_id")
+            .select("doc_id", "n_chars", "edited_sha256", fingerprints.as_text("fingerprint").alias("fingerprint"),
+                    fingerprints.as_text("_edited").alias("edited_fingerprint"),
+                    fingerprints.likeness("fingerprint", "_edited").alias("near_edited"),
+                    fingerprints.likeness("fingerprint", "_next").alias("near_next")))
