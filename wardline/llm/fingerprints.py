@@ -28,9 +28,9 @@ def _uniform(bits: Column, shift: int) -> Column:
     return (part.cast("double") + 0.5) * (1.0 / (1 << 21))
 
 
-def _arrival(term: Column, weight_log: Column, *sample: Column) -> Column:
+def _arrival(term: Column, weight_log: Column, sample: int) -> Column:
     """The logarithm of when a term of this weight arrives; equal only for the same term and rounded weight."""
-    bits, more = (F.xxhash64(term, *sample, F.lit(turn)) for turn in (0, 1))
+    bits, more = (F.xxhash64(term, F.lit(2 * sample + turn)) for turn in (0, 1))
     scale = -F.log(_uniform(bits, 0) * _uniform(bits, 21))
     time = -F.log(_uniform(more, 0) * _uniform(more, 21))
     offset = _uniform(bits, 42)
@@ -64,9 +64,10 @@ def fingerprints(texts: DataFrame, text: str = "text", samples: int = SAMPLES) -
     names = [c for c in texts.columns if c != text]
     rows = (texts.select(*names, F.explode(weighted_terms(F.coalesce(text, F.lit("")))).alias("_term"))
             .select(*names, F.xxhash64("_term.term").alias("_term"), F.log("_term.weight").alias("_log"))
-            .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(samples // AT_ONCE - 1)))))
+            .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(samples // AT_ONCE - 1))))
+            .withColumn("_term", F.xxhash64("_term", "_block")))
     first = rows.groupBy(*names, "_block").agg(*[
-        F.min(_arrival(F.col("_term"), F.col("_log"), F.col("_block"), F.lit(i))).alias(f"_{i}") for i in range(AT_ONCE)])
+        F.min(_arrival(F.col("_term"), F.col("_log"), i)).alias(f"_{i}") for i in range(AT_ONCE)])
     block = F.struct("_block", F.array(*[F.hash(f"_{i}") for i in range(AT_ONCE)]).alias("samples"))
     return first.groupBy(*names).agg(F.flatten(F.sort_array(F.collect_list(block))["samples"]).alias("fingerprint"))
 
