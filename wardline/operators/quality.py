@@ -106,19 +106,19 @@ def rule_pass_counts(rules: list[Rule]) -> list[Column]:
     ]
 
 
-def expectation_counts(df: DataFrame, rules: list[Rule], feed: str) -> DataFrame:
-    """Rows ``(feed, rule, passed, failed)``: one aggregate pass over ``df``.
+def expectation_counts(df: DataFrame, rules: list[Rule], feed: str, *by: str) -> DataFrame:
+    """Rows ``(feed, *by, rule, passed, failed)``: one aggregate pass over ``df``.
 
     A rule evaluating to NULL counts as failed; every row counts, so
-    ``passed + failed`` is the row count.
+    ``passed + failed`` is the row count, for each value of ``by``.
     """
-    agg = df.agg(*rule_pass_counts(rules))
+    agg = df.groupBy(*by).agg(*rule_pass_counts(rules))
     stacked = F.explode(F.array(*[
         F.struct(F.lit(r.name).alias("rule"), F.col(f"pass_{i}").alias("passed"))
         for i, r in enumerate(rules)
     ]))
-    return (agg.select(F.col("rows"), stacked.alias("r"))
-            .select(F.lit(feed).alias("feed"), F.col("r.rule").alias("rule"),
+    return (agg.select(*by, F.col("rows"), stacked.alias("r"))
+            .select(F.lit(feed).alias("feed"), *by, F.col("r.rule").alias("rule"),
                     F.col("r.passed").alias("passed"),
                     (F.col("rows") - F.col("r.passed")).alias("failed")))
 

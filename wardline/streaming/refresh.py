@@ -13,10 +13,11 @@ Steps run in dependency order, each after what it reads:
 3. Three change streams read the ``*_src`` tables and append what each
    micro-batch changes to ``silver_transactions``, ``silver_encounters`` (type 2
    by load time) and ``silver_patients`` (type 1). A load writes its own rows
-   only; version intervals and latest rows are derived from all loads on read.
+   and which earlier ones it ended (see ``wardline.streaming.targets``), and
+   lists how it changed the published transactions.
 4. ``gold_department`` and ``gold_providers`` stream the clean rows of their
    silver tables; ``gold_patient``, ``gold_encounters`` and
-   ``gold_transactions`` store the clean rows of the change targets as read.
+   ``gold_transactions`` get the clean rows of each new load appended.
 5. Both charge reports run over the complete gold tables.
 
 Every stream uses ``trigger(availableNow=True)``: it consumes what is there
@@ -41,7 +42,9 @@ from wardline.plans.hospital import (DEPARTMENTS, ENCOUNTERS, LOAD_TIME, PATIENT
                                      TRANSACTIONS)
 from wardline.session import fresh_run_folder
 from wardline.sources import feeds
+from wardline.sources.feeds import ddl_to_struct
 from wardline.sources.tables import SnapshotTable, Warehouse
+from wardline.streaming.targets import ChangeTarget
 
 RULES = "rules"
 FLAG = "is_quarantined"
@@ -54,14 +57,14 @@ REPORT_STEPS = ("charges_by_provider_dept", "monthly_charges_by_provider_dept")
 ALL_STEPS = ("rules_seed",) + tuple(s.name for s in CONFORM_STEPS) + CHANGE_STEPS + GOLD_STEPS \
     + REPORT_STEPS
 
-# Change targets: source table, what is unique in one load, what orders its rows, and the table as read.
+# Change targets: source table, key, what orders the rows of a version, and what opens versions (none: type 1).
 CHANGE_TARGETS = {
-    "silver_transactions": ("transactions_src", [hospital.TRANSACTION_KEY, LOAD_TIME], "src_modified_date",
-                            hospital.silver_transactions),
-    "silver_patients": ("patient_src", [hospital.PATIENT_KEY], "modified_date", hospital.silver_patients),
-    "silver_encounters": ("encounters_src", [hospital.ENCOUNTER_KEY, LOAD_TIME], "src_modified_date",
-                          hospital.silver_encounters),
+    "silver_transactions": ("transactions_src", hospital.TRANSACTION_KEY, "src_modified_date", LOAD_TIME),
+    "silver_patients": ("patient_src", hospital.PATIENT_KEY, "modified_date", None),
+    "silver_encounters": ("encounters_src", hospital.ENCOUNTER_KEY, "src_modified_date", LOAD_TIME),
 }
+# What the list of changed transactions compares and shows.
+CHANGES, CHANGED_VALUES = "published_transaction_changes", ["amount", "paid_amount", "paid_date", "amount_type"]
 # Published tables: the change target they come from and how.
 PUBLISHED = {
     "gold_patient": ("silver_patients", hospital.clean),
@@ -69,6 +72,8 @@ PUBLISHED = {
     "gold_transactions": ("silver_transactions", hospital.gold_transactions),
 }
 
+CHANGES_SCHEMA = ("load int, transaction_id string, change string, amount decimal(18,2), paid_amount decimal(18,2), "
+                  "paid_date date, amount_type string")
 METRICS_SCHEMA = ("feed string, batch_id bigint, load_time string, rule string, passed bigint, "
                   "failed bigint")
 
@@ -137,14 +142,16 @@ class Refresh:
     def _start_counts(self, spec: FeedSpec, rules: list[Rule]):
         """Count the rows stored since the last count, once per micro-batch.
 
-        The load time stored with them is that of the refresh that counts.
+        Rows that hold their load time are counted under it, even if that load was killed before it counted them; the
+        others under the load time of this refresh.
         """
         schema = feeds.ddl_to_struct(METRICS_SCHEMA)
         table = SnapshotTable(self.spark, self.warehouse.metrics_path(spec.name), schema)
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            counted = expectation_counts(batch, rules, spec.name).withColumns(
-                {"batch_id": F.lit(batch_id).cast("bigint"), "load_time": F.lit(self.load_time)})
+            loaded = F.col(LOAD_TIME) if spec.load_time else F.lit(self.load_time)
+            counted = expectation_counts(batch.withColumn("load_time", loaded), rules, spec.name, "load_time").withColumn(
+                "batch_id", F.lit(batch_id).cast("bigint"))
             table.write(counted.select(schema.fieldNames()), batch_id)
 
         return (self.warehouse.stream_append(spec.name, self.conformed_schema(spec.name)).writeStream
@@ -200,21 +207,26 @@ class Refresh:
 
     # --- change targets -------------------------------------------------------
 
-    def _change_rows(self, target: str) -> SnapshotTable:
-        return self.warehouse.snapshot(target, self.conformed_schema(CHANGE_TARGETS[target][0]))
-
-    def _start_change_stream(self, target: str):
-        source, keys, order, _ = CHANGE_TARGETS[target]
-        table = self._change_rows(target)
-        table.create_empty(table.schema)
-
-        def append(batch: DataFrame, batch_id: int) -> None:
-            # A replayed micro-batch finds its version written and changes nothing.
-            table.write(changes.latest_per_key(batch, keys, order), batch_id + 1)
-
-        return (self.warehouse.stream_append(source, table.schema).writeStream
-                .foreachBatch(append)
-                .option("checkpointLocation", self.warehouse.checkpoint_path(target))
+    def target(self, name: str) -> ChangeTarget:
+        source, key, order, sequence = CHANGE_TARGETS[name]
+        return ChangeTarget(self.warehouse, name, self.conformed_schema(source), key, order, sequence)
+
+    def _start_change_stream(self, name: str):
+        target = self.target(name)
+        target.create()
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            # A replayed micro-batch finds its load stored and changes nothing.
+            load = batch_id + 1
+            target.apply(batch, load)
+            if name == "silver_transactions" and load > 1:
+                changed = target.latest_changes(load, CHANGED_VALUES).where(
+                    F.col(hospital.TRANSACTION_KEY).isNotNull())
+                self.warehouse.snapshot(CHANGES).write(changed, load)
+
+        return (self.warehouse.stream_append(CHANGE_TARGETS[name][0], target.schema).writeStream
+                .foreachBatch(apply)
+                .option("checkpointLocation", self.warehouse.checkpoint_path(name))
                 .trigger(availableNow=True).start())
 
     def apply_changes(self, target: str) -> DataFrame:
@@ -224,7 +236,16 @@ class Refresh:
 
     def silver(self, target: str) -> DataFrame:
         """A change target as of now: type 2 versions by load time, or the latest row per patient."""
-        return CHANGE_TARGETS[target][3](self._change_rows(target).read_all())
+        return self.target(target).read()
+
+    def transaction_changes(self) -> DataFrame:
+        """Which published transactions each load after the first added, changed or removed.
+
+        A transaction counts in its latest version by source modification time. Applying the rows of a load to the
+        state before it gives the state after it, in the columns shown.
+        """
+        table = self.warehouse.snapshot(CHANGES, ddl_to_struct(CHANGES_SCHEMA))
+        return table.read_all()
 
     # --- gold ----------------------------------------------------------------
 
@@ -239,22 +260,27 @@ class Refresh:
                 .option("checkpointLocation", self.warehouse.checkpoint_path(gold))
                 .trigger(availableNow=True).start(self.warehouse.table_path(gold)))
 
-    def publish(self, name: str) -> DataFrame:
-        """Store a published table from its change target, unless no load came since the last time.
+    def _published(self, name: str) -> SnapshotTable:
+        silver, publish = PUBLISHED[name]
+        schema = publish(self.spark.createDataFrame([], self.target(silver).rows.schema)).schema
+        return self.warehouse.snapshot(name, schema)
 
-        It is stored whole, so filters on its columns reach the scan.
-        """
+    def publish(self, name: str) -> DataFrame:
+        """Append the clean rows of each load that came since the last time; returns the published table."""
         silver, publish = PUBLISHED[name]
-        # Taken before the rows: a load that ends in between is published next time.
-        version = self._change_rows(silver).latest_version()
-        out = publish(self.silver(silver))
-        table = self.warehouse.snapshot(name, out.schema)
-        table.write(out, version)
-        return table.read()
+        target, table = self.target(silver), self._published(name)
+        for load in sorted({*target.loads()} - {*table.committed_versions()}):
+            table.write(publish(target.rows.read(load)), load)
+        return self.gold(name)
 
-    def gold(self, name: str) -> DataFrame:
+    def gold(self, name: str, history: bool = True) -> DataFrame:
+        """A published table. Without ``history``, versions come without their validity, which saves a join."""
         if name in PUBLISHED:
-            return self.warehouse.snapshot(name).read()
+            silver, publish = PUBLISHED[name]
+            target, table = self.target(silver), self._published(name)
+            found = target.valid(table.read_versions(target.loads()), history)
+            columns = publish(self.spark.createDataFrame([], target.read().schema)).columns
+            return found.select(*[c for c in columns if c in found.columns])
         silver = "silver_department" if name == "gold_department" else "silver_providers"
         return self.warehouse.read_append(name, self.conformed_schema(silver))
 
@@ -282,6 +308,14 @@ class Refresh:
         for name in ALL_STEPS:
             self.table(name).createOrReplaceTempView(RULES if name == "rules_seed" else name)
 
+    def row_count(self, name: str) -> int:
+        """The rows of a table, counted without reading them."""
+        if name in CHANGE_TARGETS:
+            return self.target(name).count()
+        if name in PUBLISHED:
+            return self.target(PUBLISHED[name][0]).count(self._published(name))
+        return self.table(name).count()
+
     # --- the whole refresh -------------------------------------------------------
 
     def run(self) -> DataFrame:
@@ -310,8 +344,8 @@ class Refresh:
                 query.awaitTermination()
             list(pool.map(self.publish, PUBLISHED))
             tables = CHANGE_STEPS + GOLD_STEPS
-            counts.update(zip(tables, pool.map(lambda name: self.table(name).count(), tables)))
-        tx = self.gold("gold_transactions")
+            counts.update(zip(tables, pool.map(self.row_count, tables)))
+        tx = self.gold("gold_transactions", history=self.current_only)
         if self.current_only:
             tx = current_versions(tx)
         prov, dept = self.gold("gold_providers"), self.gold("gold_department")
