@@ -67,7 +67,7 @@ def test_rules_are_counted_on_rows_of_a_killed_load(spark, sf0001, scratch):
     killed.seed_rules()
     rules = rules_by_tag(killed.rules_table(), DEPARTMENTS.tags)
     # The rows are stored, but the load ends before they are counted.
-    killed._start_conform(DEPARTMENTS, rules).awaitTermination()
+    killed.store_conformed(DEPARTMENTS, rules)
     assert killed.metrics_by_load().count() == 0
     _split_copy(spark, sf0001, source, 1)
     for day in (2, 3):  # the third load brings no new file

@@ -127,9 +127,13 @@ class Refresh:
     def conform_stream(self, spec: FeedSpec, rules: list[Rule] | None = None) -> None:
         """Stream both feeds of ``spec`` into its append table, then count its rules on the new rows."""
         rules = rules if rules is not None else rules_by_tag(self.rules_table(), spec.tags)
-        self._start_conform(spec, rules).awaitTermination()
+        self.store_conformed(spec, rules)
         self._start_counts(spec, rules).awaitTermination()
 
+    def store_conformed(self, spec: FeedSpec, rules: list[Rule]) -> None:
+        """The first half of ``conform_stream``: the next call of that counts the rules on these rows too."""
+        self._start_conform(spec, rules).awaitTermination()
+
     def _start_conform(self, spec: FeedSpec, rules: list[Rule]):
         frames = {src: feeds.stream_feed(self.spark, self.source_dir, src, self.max_files_per_trigger)
                   for src in spec.sources}
@@ -220,8 +224,8 @@ class Refresh:
             load = batch_id + 1
             target.apply(batch, load)
             if name == "silver_transactions" and load > 1:
-                changed = target.latest_changes(load, CHANGED_VALUES).where(
-                    F.col(hospital.TRANSACTION_KEY).isNotNull())
+                # Rows without an id share one key and name no transaction.
+                changed = target.latest_changes(load, CHANGED_VALUES, "src_transaction_id IS NOT NULL")
                 self.warehouse.snapshot(CHANGES).write(changed, load)
 
         return (self.warehouse.stream_append(CHANGE_TARGETS[name][0], target.schema).writeStream

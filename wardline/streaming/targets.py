@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,15 +114,16 @@ class ChangeTarget:
         gone = (gone.where("clean") if table else gone).select("key", "sequence", "load").distinct()
         return (table or self.rows).read_versions(self.loads()).count() - gone.count()
 
-    def latest_changes(self, load: int, values: list[str]) -> DataFrame:
+    def latest_changes(self, load: int, values: list[str], only: Column | str = "true") -> DataFrame:
         """How ``load`` changed the clean latest rows: (load, key, change, *values).
 
         The latest row of a key is the one with the greatest ``order`` over all loads. It counts while its flag is FALSE.
-        ``change`` is ``added``, ``removed`` (with the old values) or ``changed``, if one of ``values`` differs.
+        ``change`` is ``added``, ``removed`` (with the old values) or ``changed``, if one of ``values`` differs. Rows take
+        part where ``only`` holds.
         """
         when = F.struct(self.order, -F.col(LOAD))
         row = F.struct(is_false("is_quarantined").alias("clean"), F.struct(*values).alias("values"))
-        states = self.touched(load).groupBy(self.key).agg(
+        states = self.touched(load).where(only).groupBy(self.key).agg(
             F.max_by(row, F.when(F.col(LOAD) < load, when)).alias("old"), F.max_by(row, when).alias("new"))
         was, now = (F.coalesce(f"{state}.clean", F.lit(False)) for state in ("old", "new"))
         change = (F.when(now & ~was, "added").when(was & ~now, "removed")
