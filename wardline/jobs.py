@@ -21,7 +21,7 @@ from wardline.functions.columns import is_not_false, surrogate_key
 from wardline.operators import changes, identity
 from wardline.operators.conform import conform_sources
 from wardline.operators.quality import ANY_FAIL, checked_rules_frame, quarantine_flag, rules_from_rows
-from wardline.plans import checks, hospital, reports
+from wardline.plans import checks, hospital, patients, reports
 from wardline.plans.hospital import (DEPARTMENTS, ENCOUNTERS, LOAD_TIME, PATIENTS, PROVIDERS,
                                      SPECS, TRANSACTIONS, RawSources)
 from wardline.sources import feeds
@@ -310,6 +310,9 @@ approx_distinct_claims_by_payor_month = _latest_report(
 approx_amount_quantiles_by_provider = _latest_report(reports.approx_amount_quantiles_by_provider,
                                                      ["amount", "fk_provider_id"])
 
+receivables_roll_forward = _latest_report(reports.receivables_roll_forward,
+                                          ["amount_type", "service_date", "paid_date", *_AMOUNTS])
+
 
 def encounter_charge_rollup(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
     raw = _src(spark, source_dir)
@@ -539,3 +542,26 @@ def readmissions_30_day(spark: SparkSession, source_dir: str | RawSources) -> Da
     """
     raw = _src(spark, source_dir)
     return reports.readmissions(gold_encounters(spark, raw), patient_identity_clusters(spark, raw))
+
+
+# --- patients and charges ----------------------------------------------------
+
+def charge_address_at_service(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    """Each charge with its patient's address on the day of service."""
+    raw = _src(spark, source_dir)
+    return patients.charge_address_at_service(
+        latest_clean_transactions(spark, raw, ["service_date", "amount"]), patient_src(spark, raw))
+
+
+def patient_master_record(spark: SparkSession, source_dir: str | RawSources) -> DataFrame:
+    """One record per person over both hospitals, with the latest known value of each field."""
+    gold = gold_patient(spark, _src(spark, source_dir))
+    return patients.patient_master_record(gold, patient_identity_clusters_from(gold))
+
+
+def deidentified_charges(spark: SparkSession, source_dir: str | RawSources, secret: str) -> DataFrame:
+    """Charge lines without patient data, for analysts outside; ``secret`` keys the patients' tokens."""
+    raw = _src(spark, source_dir)
+    return patients.deidentified_charges(
+        latest_clean_transactions(spark, raw, ["service_date", "amount", "amount_type", "icd_code", "procedure_code",
+                                               "line_of_business"]), gold_patient(spark, raw), secret)

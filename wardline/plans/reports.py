@@ -388,3 +388,29 @@ def readmissions(encounters: DataFrame, persons: DataFrame, days: int = 30) -> D
             .agg(F.count(F.lit(1)).alias("admissions"), F.count_if(F.col("_any") > 0).alias("readmitted"),
                  F.count_if(F.col("_any") > F.col("_here")).alias("elsewhere"))
             .withColumn("rate", F.col("readmitted") / F.col("admissions")))
+
+
+def receivables_roll_forward(tx: DataFrame) -> DataFrame:
+    """Receivables per hospital and month, from its first to its last month of service or payment, without gaps."""
+    month = lambda date: F.trunc(date, "month").alias("_month")
+    charge = F.col("amount_type").eqNullSafe("C")
+    nothing = F.lit(None).cast("decimal(18,2)")
+    booked = tx.select("data_source", month("service_date"), F.when(charge, F.col("amount")).alias("charged"),
+                       F.when(~charge, F.col("amount")).alias("adjusted"), nothing.alias("paid"))
+    paid = tx.select("data_source", month("paid_date"), nothing.alias("charged"), nothing.alias("adjusted"),
+                     F.col("paid_amount").alias("paid"))
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c) for c in ("charged", "adjusted", "paid")]
+    active = booked.unionByName(paid).where("_month IS NOT NULL").groupBy("data_source", "_month").agg(*sums)
+    # One row per hospital and month from here on.
+    by_month = Window.partitionBy("data_source").orderBy("_month")
+    months = (active.withColumn("_next", F.lead("_month").over(by_month))
+              .withColumn("_through", F.coalesce(F.add_months("_next", -1), "_month"))
+              .withColumn("_each", F.explode(F.sequence("_month", "_through", F.expr("interval 1 month")))))
+    quiet = F.col("_each") != F.col("_month")
+    months = months.withColumns({c: F.when(quiet, F.lit(0)).otherwise(F.col(c)).cast("decimal(28,2)")
+                                 for c in ("charged", "adjusted", "paid")})
+    change = F.col("charged") + F.col("adjusted") - F.col("paid")
+    closing = F.sum(change).over(Window.partitionBy("data_source").orderBy("_each")).cast("decimal(28,2)")
+    return (months.withColumn("closing", closing)
+            .select("data_source", F.date_format("_each", "yyyyMM").alias("month"),
+                    (F.col("closing") - change).cast("decimal(28,2)").alias("opening"), "charged", "adjusted", "paid", "closing"))
