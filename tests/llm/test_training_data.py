@@ -194,7 +194,7 @@ def test_packed_sequences_hold_every_token_once(docs, empty):
 
 
 def test_pipeline_ends_with_token_ids(docs, spark):
-    ids = {(r.doc_id, r.start): bytes(r.ids) for r in packing.token_pieces(docs).collect()}
+    ids = {(r.doc_id, r.start): np.frombuffer(r.ids, "<u2").astype("<u4").tobytes() for r in packing.token_pieces(docs).collect()}
     rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
     assert len(rows) >= len(ids) and all(bytes(r.ids) == ids[r.doc_id, r.start] for r in rows)
     assert all(len(r.ids) == 4 * r.length for r in rows)

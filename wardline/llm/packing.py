@@ -10,16 +10,19 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.ranks import ranked
 from wardline.llm.streams import text_rows
-from wardline.llm.tokens import WordEncoder
+from wardline.llm.tokens import borrowed_encoder
 
 CAPACITY = 2048
 END_ID = 1
+#: Pieces of one length that are numbered in one task.
+NUMBERED = 50_000
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -28,34 +31,53 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     """Cuts the token ids of each document into pieces of at most ``capacity``.
 
     Takes (doc_id, text), other columns are ignored; a null text counts as empty and still has its end id. Repeated
-    rows have pieces of their own. ``ids`` holds little-endian unsigned 32-bit ids. ``tokenizer`` is the path of a
+    rows have pieces of their own. ``ids`` holds little-endian unsigned ids of 16 bits, or of 32 for a vocabulary that needs
+    them; see ``wide_ids``. ``tokenizer`` is the path of a
     byte-level BPE file, by default byte_bpe_50k.json in the folder TOKENIZER_DIR, which all workers must see.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    end, step = end_id.to_bytes(4, "little"), 4 * capacity
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                         ("doc_tokens", pa.int64()), ("ids", pa.binary())])
 
-    def cut(batches):
-        encode = WordEncoder(path).encode  # not kept: its words would fill the worker in later jobs
+    def pieces(encode, ids_type, batches):
+        end, width = np.array([end_id], ids_type).tobytes(), ids_type.itemsize
+        step = width * capacity
         for batch in batches:
             rows, size = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "") + end
-                rows += [(doc_id, at // 4, len(ids[at:at + step]) // 4, len(ids) // 4, ids[at:at + step])
+                ids = np.frombuffer(encode(text.as_py() or ""), "<u4").astype(ids_type).tobytes() + end
+                rows += [(doc_id, at // width, len(ids[at:at + step]) // width, len(ids) // width, ids[at:at + step])
                          for at in range(0, len(ids), step)]
                 size += len(ids)
                 if size > 1 << 21:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)],
-                                                     schema=schema)
+                    yield rows
                     rows, size = [], 0
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)],
-                                                 schema=schema)
+                yield rows
+
+    def cut(batches):
+        with borrowed_encoder(path) as encoder:
+            ids_type = np.dtype("<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+            for rows in pieces(encoder.encode, ids_type, batches):
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     return text_rows(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
+def wide_ids(pieces: DataFrame) -> DataFrame:
+    """Pieces with their ``ids`` as little-endian unsigned 32-bit numbers."""
+    at = pieces.columns.index("ids")
+
+    def widen(batches):
+        for batch in batches:
+            ids, lengths = batch.column(at), batch.column(batch.schema.get_field_index("length"))
+            wide = [np.frombuffer(i.as_buffer(), f"<u{i.as_buffer().size // n}").astype("<u4").tobytes()
+                    for i, n in zip(ids, lengths.to_pylist())]
+            yield batch.set_column(at, "ids", pa.array(wide, ids.type))
+
+    return text_rows(pieces).mapInArrow(widen, pieces.schema)
+
+
 def fill_window(counts: dict[int, int], capacity: int) -> dict[int, int]:
     """The longest length left plus the multiset of lengths that leaves the least of the window empty."""
     longest = max(counts)
@@ -113,7 +135,8 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     places = F.broadcast(places.groupBy("length").agg(F.collect_list(F.struct(places.columns[1:])).alias("_places")))
     rank = F.col("_rank")
     at = F.col("_at")
-    return (ranked(pieces, "length", F.struct("doc_id", "start"), name="_rank").join(places, "length")
+    parts = max(64, max(counts.values(), default=0) // NUMBERED)
+    return (ranked(pieces, "length", F.struct("doc_id", "start"), name="_rank", parts=parts).join(places, "length")
             .withColumn("_at", F.filter("_places", lambda p: (p.first <= rank) & (rank < p.stop))[0])
             .withColumn("_nth", rank - at.first)
             .withColumn("sequence_id", (at.sequence + F.floor(F.col("_nth") / at.uses)).cast("long"))

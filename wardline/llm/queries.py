@@ -60,7 +60,7 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_rows(docs: DataFrame) -> DataFrame:
     """Packs documents and returns a row per piece, with its token ids."""
-    return packing.packed(stored(packing.token_pieces(docs), "pieces"))
+    return packing.wide_ids(packing.packed(stored(packing.token_pieces(docs), "pieces")))
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import os
 import re
+import threading
+from collections.abc import Iterator
 
 import numpy as np
 
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 1_000_000
+#: Seconds for which a worker keeps an encoder, and the words it knows, after its last task.
+REST = 5
 #: A plain word, at most one mark and line feed, and the next line's first word: the tokenizer never joins these.
 _PARTS = re.compile(r"([^\W_]+)([.,;:!?]?\n?)([^\W_]*)")
 
@@ -75,6 +80,25 @@ class WordEncoder:
         return out
 
 
+_resting: dict[str, tuple[threading.Timer, WordEncoder]] = {}
+
+
+@contextlib.contextmanager
+def borrowed_encoder(path: str) -> Iterator[WordEncoder]:
+    """An encoder that knows the words of the worker's last tasks. It goes soon after them, to leave its memory to others."""
+    timer, known = _resting.pop(path, (None, None))
+    if timer:
+        timer.cancel()
+    known = known or WordEncoder(path)
+    try:
+        yield known
+    finally:
+        timer = threading.Timer(REST, _resting.pop, (path, None))
+        timer.daemon = True
+        _resting[path] = timer, known
+        timer.start()
+
+
 @functools.cache
 def encoder(path: str) -> WordEncoder:
     """One encoder per worker process and file."""
