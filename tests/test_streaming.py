@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline import jobs
 from wardline.operators.quality import Rule, rules_by_tag
-from wardline.plans.hospital import DEPARTMENTS, TRANSACTIONS
+from wardline.plans.hospital import DEPARTMENTS, TRANSACTIONS, conform
 from wardline.sources import feeds
 from wardline.sources.tables import Warehouse
 from wardline.streaming import upserts
@@ -190,10 +190,53 @@ def test_a_small_load_writes_its_own_rows_and_closes_earlier_versions(spark, scr
         ("T1", "P1-hos-a", "H1-R1", False), ("T2", "P1-hos-a", "H1-R1", True), ("T3", "P1-hos-a", "H1-R1", True)]
 
 
+def warehouse_count(spark, source, root):
+    return Refresh(spark, source, Warehouse(spark, root)).gold("gold_patient").count()
+
+
+def test_new_flags_stay_with_stored_rows_and_later_loads_join_them(spark, scratch):
+    source, warehouse = f"{scratch}/source", Warehouse(spark, f"{scratch}/wh")
+    spark.createDataFrame([("dear", "amount < 10", "dear"), ("none", "amount < 0", "none")],
+                          "name string, constraint string, tag string").write.parquet(feeds.table_path(source, "dq_rules"))
+
+    def load(day, rows):
+        for feed in TRANSACTIONS.sources:
+            spark.createDataFrame(rows if feed == "hosa_transactions" else [], feeds.declared_schema(feed)).coalesce(
+                1).write.mode("append").parquet(feeds.table_path(source, feed))
+        refresh = Refresh(spark, source, warehouse, load_time=f"2025-01-0{day} 00:00:00")
+        refresh.seed_rules()
+        refresh.conform_stream(TRANSACTIONS, [Rule("has_patient", "src_patient_id IS NOT NULL")])
+        return refresh
+
+    flags = lambda df: sorted((r.src_transaction_id, r.is_quarantined) for r in df.collect())
+    first = dt.datetime(2024, 3, 2)
+    refresh = load(1, [_charge("T1", "10.00", first), _charge("T2", "5.00", first), _charge("T2", "5.00", first)])
+    assert flags(refresh.reflag("transactions_src", ["dear"])) == [("T1", True), ("T2", False), ("T2", False)]
+    refresh = load(2, [_charge("T3", "20.00", first)])
+    assert flags(refresh.conformed("transactions_src")) == [("T1", True), ("T2", False), ("T2", False), ("T3", False)]
+    assert flags(refresh.reflag("transactions_src", ["none"])) == [("T1", True), ("T2", True), ("T2", True), ("T3", True)]
+    assert refresh.conformed("transactions_src").columns == refresh.conformed_schema("transactions_src").fieldNames()
+
+
+def test_a_rule_that_does_not_fit_is_named(spark, scratch):
+    frames = {f: spark.createDataFrame([], feeds.declared_schema(f)) for f in TRANSACTIONS.sources}
+    for constraint in ("no_such_column > 1", "amount + 1"):
+        with pytest.raises(ValueError, match="odd_rule"):
+            conform(frames, TRANSACTIONS, [Rule("fine", "amount > 1"), Rule("odd_rule", constraint)], "2025-01-01 00:00:00")
+
+
+def test_extra_columns_of_any_file_are_read(spark, scratch):
+    _departments(spark, scratch, [("D1", "Cardiology", "hos-a")])
+    _departments(spark, scratch, [("D2", "Surgery", "hos-a", "new")], "DeptID string, Name string, datasource string, Note string")
+    assert sorted((r.DeptID, r.Note) for r in feeds.read_feed(spark, scratch, "hosa_departments").collect()) == [
+        ("D1", None), ("D2", "new")]
+
+
 def test_tables_answer_plain_sql_in_a_new_session(spark, sf0001, scratch):
     warehouse = Warehouse(spark, scratch)
     Refresh(spark, sf0001, warehouse, load_time="2025-01-01 00:00:00").run()
     later = spark.newSession()
+    assert later.table("global_temp.gold_patient").count() == warehouse_count(spark, sf0001, scratch)
     Refresh(later, sf0001, Warehouse(later, scratch)).register_views()
     charged = later.sql("""
         SELECT concat(p.first_name, ' ', p.last_name) AS provider, d.dept_name, sum(t.amount) AS total

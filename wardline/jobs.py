@@ -424,7 +424,7 @@ def rule_change_impact(spark: SparkSession, source_dir: str | RawSources,
     """
     raw = _src(spark, source_dir)
     rows = [Row(name=name, constraint=constraint, tag=tag) for name, constraint, tag in proposed]
-    kept = [r for r in raw.rules_table().collect() if r.tag not in {p.tag for p in rows}]
+    kept = [r for r in raw.rule_rows({tag for spec in SPECS.values() for tag in spec.tags}) if r.tag not in {p.tag for p in rows}]
     return checks.rule_change_impact({
         spec.name: (raw.conformed(spec), raw.rules(spec.tags), rules_from_rows(kept + rows, spec.tags))
         for spec in SPECS.values()})

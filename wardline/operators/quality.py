@@ -8,12 +8,12 @@ constraint may hold its own unbracketed ``or``).
 
 from __future__ import annotations
 
-import logging
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import PySparkException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,10 +21,6 @@ from pyspark.sql import types as T
 ALL_FAIL = "all_fail"
 ANY_FAIL = "any_fail"
 
-# A rules table is configuration: selecting more rules than this for one job
-# means the table is not what the jobs expect, and nothing is collected.
-MAX_SELECTED_RULES = 1000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -51,10 +47,7 @@ def rules_by_tag(rules: DataFrame, tags: str | list[str] | tuple[str, ...]) -> l
     Raises ``ValueError`` when no rule matches, or when one selected name has
     two different constraints.
     """
-    rows = select_rules(rules, tags).limit(MAX_SELECTED_RULES + 1).collect()
-    if len(rows) > MAX_SELECTED_RULES:
-        raise ValueError(f"more than {MAX_SELECTED_RULES} rules selected for tags {tags}")
-    return _checked(rows, tags)
+    return _checked(select_rules(rules, tags).collect(), tags)
 
 
 def rules_from_rows(rows: list, tags: str | list[str] | tuple[str, ...]) -> list[Rule]:
@@ -132,7 +125,7 @@ def failed_rule_names(rules: list[Rule]) -> Column:
 @contextmanager
 def _expected_analysis_errors():
     """Silence PySpark's error log for analysis failures the caller expects and reports."""
-    loggers = [logging.getLogger(n) for n in ("SQLQueryContextLogger", "DataFrameQueryContextLogger")]
+    loggers = [PySparkLogger.getLogger(n) for n in ("SQLQueryContextLogger", "DataFrameQueryContextLogger")]
     before = [lg.disabled for lg in loggers]
     for lg in loggers:
         lg.disabled = True

@@ -11,18 +11,17 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import is_false, prefixed_provider_key, surrogate_key
 from wardline.operators import changes
 from wardline.operators.conform import FeedSpec, conform_sources
-from wardline.operators.quality import ALL_FAIL, Rule, quarantine_flag, rules_from_rows
+from wardline.operators.quality import ALL_FAIL, Rule, is_row_condition, quarantine_flag, rules_from_rows
 from wardline.sources import feeds
 
 LOAD_TIME = "file_processed_date"
-# The rules table is configuration; a job reads it once, within this bound.
-MAX_RULES_TABLE_ROWS = 10_000
 LOAD_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 # Rename maps from each source system's column names to the common names.
@@ -136,23 +135,29 @@ def conform(frames: dict[str, DataFrame], spec: FeedSpec, rules: list[Rule],
     added["is_quarantined"] = quarantine_flag(rules, policy)
     if spec.load_time:
         added[LOAD_TIME] = F.lit(load_time or load_time_text())
-    return conform_sources(frames, spec, added)
+    try:
+        return conform_sources(frames, spec, added)
+    except PySparkException as error:
+        rows = conform_sources(frames, spec)
+        wrong = [rule.name for rule in rules if not is_row_condition(rows, rule.constraint)]
+        if not wrong:
+            raise
+        raise ValueError(f"{spec.name}: these rules are not conditions over the feed: {wrong}") from error
 
 
 class RawSources:
     """The raw feeds and rules of one source folder, read lazily in batch.
 
     One instance serves one job: each feed's DataFrame is built once, and the
-    rules table (configuration, a few rows) is read once and kept as a small
-    local DataFrame, so every step of the job selects from the same rules.
+    rules of all feeds are read once, so every step of the job has the same.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
         self._feeds: dict[str, DataFrame] = {}
-        self._rules: DataFrame | None = None
-        self._rule_rows: list = []
+        self._rule_rows: list[Row] = []
+        self._tags_read: set[str] = set()
 
     def feed(self, table: str) -> DataFrame:
         if table not in self._feeds:
@@ -160,19 +165,17 @@ class RawSources:
         return self._feeds[table]
 
     def rules_table(self) -> DataFrame:
-        if self._rules is None:
-            table = feeds.read_table(self.spark, self.source_dir, feeds.RULES_TABLE).select(
-                "name", "constraint", "tag")
-            rows = table.limit(MAX_RULES_TABLE_ROWS + 1).collect()
-            if len(rows) > MAX_RULES_TABLE_ROWS:
-                raise ValueError(f"the rules table holds more than {MAX_RULES_TABLE_ROWS} rows")
-            self._rule_rows = rows
-            self._rules = self.spark.createDataFrame(rows, table.schema)
-        return self._rules
+        return feeds.read_table(self.spark, self.source_dir, feeds.RULES_TABLE).select("name", "constraint", "tag")
+
+    def rule_rows(self, tags: set[str]) -> list[Row]:
+        """The distinct rules that have one of ``tags``; the first call reads those of all feeds at once."""
+        if not tags <= self._tags_read:
+            self._tags_read |= tags | {tag for spec in SPECS.values() for tag in spec.tags}
+            self._rule_rows = self.rules_table().where(F.col("tag").isin(sorted(self._tags_read))).distinct().collect()
+        return [row for row in self._rule_rows if row.tag in tags]
 
     def rules(self, tags: tuple[str, ...] | list[str] | str) -> list[Rule]:
-        self.rules_table()
-        return rules_from_rows(self._rule_rows, tags)
+        return rules_from_rows(self.rule_rows({tags} if isinstance(tags, str) else {*tags}), tags)
 
     def frames(self, spec: FeedSpec) -> dict[str, DataFrame]:
         self.prefetch(spec.sources)

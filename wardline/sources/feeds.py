@@ -160,10 +160,22 @@ def read_feed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     names match case-insensitively, and extra columns are passed through.
     """
     df = read_table(spark, source_dir, table)
-    check_feed(table, file_schemas(df))
+    found = file_schemas(df)
+    check_feed(table, found)
+    if len(found) > 1:
+        # Spark takes the columns of one file; the others may have more.
+        df = spark.read.schema(_all_columns(table, found)).parquet(table_path(source_dir, table))
     return df
 
 
+def _all_columns(table: str, found: dict[str, T.StructType]) -> T.StructType:
+    """The declared columns and every extra one of the files."""
+    declared = declared_schema(table).fields
+    names = {f.name.lower() for f in declared}
+    extra = {f.name.lower(): f for schema in found.values() for f in schema.fields if f.name.lower() not in names}
+    return T.StructType([*declared, *extra.values()])
+
+
 def check_feed(table: str, found: dict[str, T.StructType]) -> None:
     """Raises if a file in ``found`` lacks a declared column or has another type for it."""
     for file, schema in found.items():
@@ -182,9 +194,7 @@ def stream_schema(spark: SparkSession, source_dir: str, table: str) -> T.StructT
             raise
         return declared  # an empty folder has no files to take a schema from
     check_feed(table, found)
-    names = {f.name.lower() for f in declared.fields}
-    extra = {f.name.lower(): f for schema in found.values() for f in schema.fields if f.name.lower() not in names}
-    return T.StructType(list(declared.fields) + list(extra.values()))
+    return _all_columns(table, found)
 
 
 def stream_feed(spark: SparkSession, source_dir: str, table: str,

@@ -205,3 +205,21 @@ def gold_transactions_current(spark: SparkSession, source_dir: str, warehouse_ro
     """Clean transactions in their current load-time version only, with the gold foreign keys."""
     gold = gold_transactions(spark, source_dir, warehouse_root, load_time)
     return current_versions(gold)
+
+
+ENCOUNTERS_BY_GENDER = """
+    SELECT p.gender, e.encounter_type, count(*) AS encounters, count(DISTINCT p.patient_id) AS patients
+    FROM {database}.gold_encounters e
+    LEFT JOIN {database}.gold_patient p ON p.patient_id = concat_ws('-', e.src_patient_id, e.data_source)
+    WHERE e.is_current GROUP BY ALL"""
+
+
+def sql_by_table_name(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
+                      question: str = ENCOUNTERS_BY_GENDER) -> DataFrame:
+    """Refreshes all tables and answers a question in SQL over their names, in a session that did not refresh them.
+
+    ``{database}`` in the question stands for the database that the application's sessions share.
+    """
+    Refresh(spark, source_dir, new_warehouse(spark, "sql", warehouse_root)).run()
+    analyst = spark.newSession()
+    return analyst.sql(question.replace("{database}", analyst.conf.get("spark.sql.globalTempDatabase")))

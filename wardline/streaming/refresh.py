@@ -47,7 +47,7 @@ from wardline.sources.tables import SnapshotTable, Warehouse
 from wardline.streaming.targets import ChangeTarget
 
 RULES = "rules"
-FLAG = "is_quarantined"
+FLAG, FILE = "is_quarantined", "_file"
 
 CONFORM_STEPS = (DEPARTMENTS, PROVIDERS, TRANSACTIONS, PATIENTS, ENCOUNTERS)
 CHANGE_STEPS = ("silver_transactions", "silver_patients", "silver_encounters")
@@ -169,7 +169,25 @@ class Refresh:
         return self._schemas[name]
 
     def conformed(self, name: str) -> DataFrame:
-        return self.warehouse.read_append(name, self.conformed_schema(name))
+        """A conformed table: rows as last re-flagged, and those stored since."""
+        return self._with_files(name).drop(FILE)
+
+    def _with_files(self, name: str) -> DataFrame:
+        """The rows of ``conformed`` with the file that each was first stored in."""
+        schema = self.conformed_schema(name)
+        again = self._reflagged(name)
+        stored = self.warehouse.read_append(name, schema)
+        if again.latest_version() is None:
+            return stored.withColumn(FILE, F.col("_metadata.file_path")) if self.warehouse.exists(name) else stored.withColumn(
+                FILE, F.lit(None).cast("string"))
+        done = again.read()
+        covered = F.broadcast(done.select(FILE).distinct())  # a name for each file, however many rows it has
+        later = stored.withColumn(FILE, F.col("_metadata.file_path")).join(covered, FILE, "left_anti")
+        return done.unionByName(later).select(*schema.fieldNames(), FILE)
+
+    def _reflagged(self, name: str) -> SnapshotTable:
+        schema = self.conformed_schema(name)
+        return self.warehouse.snapshot(f"{name}_reflagged", T.StructType([*schema.fields, T.StructField(FILE, T.StringType())]))
 
     def metrics_by_load(self) -> DataFrame:
         """The stored rule counts: one row per feed, micro-batch and rule, with the load time."""
@@ -195,19 +213,16 @@ class Refresh:
     # --- re-flagging stored rows -------------------------------------------------
 
     def reflag(self, name: str, tags: tuple[str, ...] | list[str]) -> DataFrame:
-        """Recompute the stored flag of an append table under the current rules.
+        """Recompute the stored flags of a conformed table under the current rules; returns the table.
 
-        Edited rules otherwise apply only to rows loaded later. The rows are
-        written again as a new version of ``<name>_reflagged``, partitioned by
-        the recomputed flag, so every row whose flag changed moves partition.
+        Edited rules otherwise apply only to rows loaded later. The rows are written to their new partitions as one
+        version, which counts once it is complete: a run that is cut short changes nothing and can be repeated. From
+        then on, every read of the table has the new flags, also after later loads.
         """
         rules = rules_by_tag(self.rules_table(), tags)
-        stored = self.conformed(name)
-        out = stored.withColumn(FLAG, quarantine_flag(rules))
-        table = self.warehouse.snapshot(f"{name}_reflagged", out.schema)
-        version = table.next_version()
-        table.write(out, version, partition_by=[FLAG])
-        return table.read(version)
+        table = self._reflagged(name)
+        table.write(self._with_files(name).withColumn(FLAG, quarantine_flag(rules)), table.next_version(), partition_by=[FLAG])
+        return self.conformed(name)
 
     # --- change targets -------------------------------------------------------
 
@@ -308,9 +323,15 @@ class Refresh:
         return self.warehouse.snapshot(RULES if name == "rules_seed" else name).read()
 
     def register_views(self) -> None:
-        """Name every table for plain SQL in this session; call it again to see a later refresh."""
+        """Name every table for plain SQL, in this session and, as ``global_temp.<name>``, in all of the application.
+
+        ``run`` does so at its end, so the names show the last refresh. The setting ``spark.sql.globalTempDatabase`` has the
+        shared database's name. Names that outlast the application need a catalog service outside Spark.
+        """
         for name in ALL_STEPS:
-            self.table(name).createOrReplaceTempView(RULES if name == "rules_seed" else name)
+            table, known_as = self.table(name), RULES if name == "rules_seed" else name
+            table.createOrReplaceTempView(known_as)
+            table.createOrReplaceGlobalTempView(known_as)
 
     def row_count(self, name: str) -> int:
         """The rows of a table, counted without reading them."""
@@ -358,6 +379,7 @@ class Refresh:
         counts["monthly_charges_by_provider_dept"] = self.report(
             "monthly_charges_by_provider_dept",
             reports.monthly_charges_by_provider_dept(tx, prov, dept, self.year)).count()
+        self.register_views()
         rows = [(name, int(counts[name])) for name in ALL_STEPS]
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
