@@ -4,6 +4,7 @@ The copy's rules table differs from the delivered one (a rule name spread over
 two tags), so values are not compared here; the schema must not change.
 """
 
+import functools
 import inspect
 
 import pytest
@@ -19,7 +20,8 @@ BATCH_JOBS = sorted(
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_job_runs_on_odd_tables_with_a_stable_schema(spark, data_root, name):
-    job = getattr(jobs, name)
+    # The secret is made up for the test.
+    job = functools.partial(getattr(jobs, name), **({"secret": "x"} if name == "deidentified_charges" else {}))
     odd = job(spark, str(data_root / "odd"))
     odd.count()
     assert odd.schema.simpleString() == job(spark, str(data_root / "sf0.001")).schema.simpleString()
