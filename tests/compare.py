@@ -10,17 +10,11 @@ from pathlib import Path
 
 import duckdb
 
-RAW_TABLES = ("dq_rules", "hosa_departments", "hosb_departments", "hosa_providers", "hosb_providers",
-              "hosa_patients", "hosb_patients", "hosa_encounters", "hosb_encounters",
-              "hosa_transactions", "hosb_transactions")
-
-
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
-        path = Path(source_dir) / f"{t}.parquet"
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(source_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
