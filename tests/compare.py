@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 
+
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

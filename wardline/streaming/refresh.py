@@ -328,8 +328,10 @@ class Refresh:
         ``run`` does so at its end, so the names show the last refresh. The setting ``spark.sql.globalTempDatabase`` has the
         shared database's name. Names that outlast the application need a catalog service outside Spark.
         """
-        for name in ALL_STEPS:
-            table, known_as = self.table(name), RULES if name == "rules_seed" else name
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            tables = list(pool.map(self.table, ALL_STEPS))
+        for name, table in zip(ALL_STEPS, tables):
+            known_as = RULES if name == "rules_seed" else name
             table.createOrReplaceTempView(known_as)
             table.createOrReplaceGlobalTempView(known_as)
 

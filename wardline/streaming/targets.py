@@ -69,7 +69,16 @@ class ChangeTarget:
         known = rows.read_versions([v for v in rows.committed_versions() if v <= load])
         return known.join(rows.read(load).select(self.key).distinct(), self.key, "left_semi")
 
+    def _is_first(self, load: int) -> bool:
+        """Whether ``load`` has one row for each key and no load came before it, so that it ends nothing."""
+        if self.rows.committed_versions() != [0, load]:
+            return False
+        return not self.sequence or self.rows.read(load).agg(
+            F.min(self.sequence).eqNullSafe(F.max(self.sequence))).first()[0]
+
     def _ended_by(self, load: int) -> DataFrame:
+        if self._is_first(load):
+            return self.warehouse.spark.createDataFrame([], self.endings.schema)
         known = self.touched(load).select(
             F.col(self.key).alias("key"), (F.col(self.sequence) if self.sequence else F.lit("")).alias("sequence"),
             F.col(LOAD).alias("load"), F.col(self.order).alias("_order"), is_false("is_quarantined").alias("clean"))
