@@ -133,20 +133,64 @@ def test_cuts_resist_insertions():
     assert set(substring_dedup.cuts(a) + 11) <= set(substring_dedup.cuts(b)) | set(range(11 + 17))
 
 
-def test_back_off_probabilities_sum_to_one(docs, empty, spark):
-    texts = spark.createDataFrame([(i, " ".join(random.Random(i).choices("a b c d e f".split(), k=9)), None, None, 0, 0)
-                                   for i in range(40)], DOCS)
-    model = katz.trained(texts, buckets=4)
-    pairs = {}
-    for row in model.pairs.collect():
-        pairs |= dict(zip(np.frombuffer(row["keys"], np.uint32).tolist(), np.frombuffer(row["counts"], np.int64).tolist()))
-    size = len(model.vocabulary) + 1
-    for before in np.unique([k >> 16 for k in pairs]):
-        keys = (np.full(size, before, np.uint32) << np.uint32(16)) | np.arange(size, dtype=np.uint32)
-        assert math.isclose((10 ** model.pair_scores(keys, np.array([pairs.get(k, 0) for k in keys.tolist()]))).sum(), 1)
+class PlainKatz:
+    """A back-off model of words and word pairs in plain Python."""
+
+    def __init__(self, texts):
+        tokens = [[*(t or "").lower().split(), None] for t in texts]
+        self.words = collections.Counter(w for t in tokens for w in t)
+        self.pairs = collections.Counter(p for t in tokens for p in zip([None, *t], t))
+        self.factors = katz.good_turing(np.array([sum(c == r for c in self.pairs.values()) for r in range(1, 7)]))
+        self.after = collections.defaultdict(dict)
+        for (before, word), n in self.pairs.items():
+            self.after[before][word] = n
+
+    def single(self, word):
+        return (self.words[word] + 0.1) / (self.words.total() + 0.1 * (len(self.words) + 1))
+
+    def probability(self, before, word):
+        seen = self.after.get(before)
+        if not seen:
+            return self.single(word)
+        kept, total = {w: n * self.factors[min(n, 6) - 1] for w, n in seen.items()}, sum(seen.values())
+        total += math.isclose(sum(kept.values()), total)
+        if word in seen:
+            return kept[word] / total
+        return (1 - sum(kept.values()) / total) / (1 - sum(map(self.single, seen))) * self.single(word)
+
+    def scores(self, text):
+        tokens = [*(text or "").lower().split(), None]
+        return (len(tokens), sum(self.words[w] > 0 for w in tokens), self.words.total(),
+                sum(math.log10(self.single(w)) for w in tokens),
+                sum(math.log10(self.probability(*p)) for p in zip([None, *tokens], tokens)))
+
+
+@pytest.mark.parametrize("settings", [{}, {"often": 0.02, "bucket_bytes": 500}, {"often": 1.0, "bucket_bytes": 2000}])
+def test_scores_equal_a_plain_back_off_model(spark, settings):
+    rng = random.Random(5)
+    stems = [f"W{i}" for i in range(300)]
+    text = lambda: " ".join(rng.choices(stems, [1 / (i + 1) for i in range(300)], k=rng.randrange(40)))
+    known = [*(text() for _ in range(200)), None, "", "only once", "always the same " * 50]
+    asked = [*known[150:], *(text() for _ in range(50)), "never met before", "W1 never W2", "w1\tW1\n w1"]
+    plain = PlainKatz(known)
+    for before in plain.after:
+        assert math.isclose(sum(plain.probability(before, w) for w in [*plain.words, "never met"]), 1)
+    table = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r[0]: r[1:] for r in katz.scored(table(asked), katz.trained(table(known), **settings)).collect()}
+    assert len(found) == len(asked)
+    for i, t in enumerate(asked):
+        # Figures of rare pairs are kept in single precision.
+        assert found[i] == pytest.approx(plain.scores(t), rel=1e-6, abs=1e-4)
+
+
+def test_scores_of_odd_rows(docs, empty, spark):
+    model = katz.trained(docs)
     scores = {r.doc_id: r for r in katz.scored(docs, model).collect()}
     assert scores[6].n_tokens == scores[7].n_tokens == 1 and all(r.score < 0 for r in scores.values())
+    unnamed = spark.createDataFrame([(None, "a b"), (0, "a"), (None, None)], "doc_id long, text string")
+    assert {r.doc_id: r.n_tokens for r in katz.scored(unnamed, model).collect()} == {None: 4, 0: 2}
     assert katz.scored(empty, katz.trained(empty)).count() == 0
+    assert katz.scored(docs, katz.trained(empty)).where("n_known > 0").count() == 0
 
 
 def test_languages_of_held_out_texts(docs, empty, spark):

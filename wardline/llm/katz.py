@@ -1,38 +1,104 @@
 """Scoring text with a Katz back-off language model.
 
-Word and word-pair counts are kept as tables partitioned by a hash of the n-gram. The probability of a word after
-another is its Good-Turing discounted share of the pairs seen; for a pair not seen, it is the word's own probability
-times a back-off weight, which makes the probabilities after every word sum to exactly one. Pairs are counted over the
-most frequent words and one class for all others; within the class, a word has its share of the class's counts.
+The probability of a word after another is its Good-Turing discounted share of the pairs seen; for a pair not seen, it
+is the word's own probability times the back-off weight of the word before, which makes the probabilities after every
+word sum to exactly one. Every word has pairs of its own, however rare it is.
+
+Counts and weights are tables, partitioned by a hash of the word that a pair starts with. The recursion is kept as sums,
+so that one exchange answers it: a token has the log of its own probability and of the back-off weight before it, and a
+pair that was seen adds what lies between that and its discounted share.
 
 Texts and tables never meet as single rows. Tasks send the n-grams of a batch of texts, packed as arrays, to the
-partition that holds their counts, and each partition answers with a partial sum for each text.
+partition that holds their figures, and each partition answers with a partial sum for each text. Figures of n-grams with
+a fixed share of all tokens are known to every task, and pairs after such a word are spread over all partitions.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.streams import stored, text_rows, whole_groups
 from wardline.llm.words import mixed, word_hashes
 
-VOCABULARY, DISCOUNTED = 65_000, 5
-#: Pairs with at least this share of all tokens are known to every task; there cannot be more than 1 / OFTEN of them.
-OFTEN = 1 / 50_000
+DISCOUNTED = 5
+#: N-grams with at least this share of all tokens are known to every task; there cannot be more than 1 / OFTEN of them.
+OFTEN = 1 / 200_000
 #: Tokens that a task counts, or sends to be looked up, at once.
 COUNTED_TOKENS, SENT_TOKENS = 1 << 22, 1 << 20
+#: Bytes of text for each bucket of the tables, and how many buckets there are at most.
+BUCKET_BYTES, MOST_BUCKETS = 16 << 20, 1 << 16
 #: The end of a text, which is also what stands before its first word.
 END = np.uint64(1)
-_TABLE = "bucket long, keys binary, counts binary"
+_COUNTS = "bucket long, keys binary, before binary, other binary, counts binary"
+_TABLE = "bucket long, turn int, keys binary, figures binary"
+_WORDS, _CONTEXTS, _PAIRS, _OFTEN_PAIRS, _SUMS, _ASKED = range(6)
+
 
+def _no(kind: type = float):
+    return field(default_factory=lambda: np.zeros(0, kind))
 
-def _place(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return (mixed(keys.astype(np.uint64)) >> np.uint64(40)).astype(np.int64) & (buckets - 1)
+
+@dataclass
+class Common:
+    """What every task knows: totals, and figures of frequent words and pairs, sorted by their hashes."""
+
+    buckets: int
+    total: int
+    types: int
+    words: np.ndarray = _no(np.uint64)
+    counts: np.ndarray = _no(np.int64)
+    discounts: np.ndarray = _no()
+    context: np.ndarray = _no()
+    backoff: np.ndarray = _no()
+    pairs: np.ndarray = _no(np.uint64)
+    gains: np.ndarray = _no()
+
+    @property
+    def mass(self) -> float:
+        return self.total + 0.1 * (self.types + 1)
+
+    def single(self, counts: np.ndarray) -> np.ndarray:
+        """Probabilities of words with these counts, without context."""
+        return (counts + 0.1) / self.mass
+
+    def kept(self, counts: np.ndarray) -> np.ndarray:
+        return self.discounts[np.minimum(counts, DISCOUNTED + 1) - 1] * counts
+
+    def place(self, keys: np.ndarray) -> np.ndarray:
+        return ((mixed(keys) >> np.uint64(40)) & np.uint64(self.buckets - 1)).astype(np.uint16)
+
+    def pair_place(self, keys: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """The bucket of the word before; pairs after a frequent word are spread."""
+        return self.place(np.where(_found(self.words, before)[1], keys, before))
+
+
+@dataclass
+class KatzModel:
+    """``tables`` holds sorted n-gram hashes with their figures by bucket; ``common`` goes to every task."""
+
+    tables: DataFrame
+    common: Common
+
+
+def _found(table: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the asked keys stand in a sorted table, and whether they do."""
+    if not len(table):
+        return np.zeros(len(asked), np.int64), np.zeros(len(asked), bool)
+    at = np.minimum(np.searchsorted(table, asked), len(table) - 1)
+    return at, table[at] == asked
+
+
+def _values(figures: np.ndarray, found: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The figures of found keys, 0 for others."""
+    at, known = found
+    out = np.zeros(len(at), figures.dtype)
+    out[known] = figures[at[known]]
+    return out
 
 
 def _texts(column: pa.Array):
@@ -41,101 +107,126 @@ def _texts(column: pa.Array):
         yield first, np.insert(words, ends, END), ends + np.arange(1, len(ends) + 1)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return keys[starts], np.add.reduceat(counts, starts) if len(keys) else counts
+def _before(words: np.ndarray) -> np.ndarray:
+    """The word before each. What is before a text is the end of the one before."""
+    return np.append(END, words[:-1])
 
 
-def _count_table(texts: DataFrame, keys_of, kind: type, buckets: int, purpose: str) -> DataFrame:
-    """Counts the keys that ``keys_of`` finds in text columns: one row per bucket with sorted keys and their counts."""
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mixed(mixed(before) + words)
 
-    def gathered(batches):
-        parts, size = [], 0
-        for batch in batches:
-            for keys in keys_of(batch.column(0)):
-                parts.append(keys)
-                size += len(keys)
-                if size >= COUNTED_TOKENS:
-                    yield np.concatenate(parts)
-                    parts, size = [], 0
-        if parts:
-            yield np.concatenate(parts)
 
+def _by_place(place: np.ndarray, buckets: int):
+    """Each bucket that has rows, and which they are, in their order."""
+    order = np.argsort(place, kind="stable")
+    edges = np.searchsorted(place[order], np.arange(buckets + 1))
+    for b in np.flatnonzero(np.diff(edges)).tolist():
+        yield b, order[edges[b]:edges[b + 1]]
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    names, types = zip(*(c.split() for c in schema.split(", ")))
+    columns = zip(*rows) if rows else [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(columns, types)], list(names))
+
+
+def _dealt(place: np.ndarray, buckets: int, *columns: np.ndarray) -> pa.RecordBatch:
+    return _batch([(b, *(c[at].tobytes() for c in columns)) for b, at in _by_place(place, buckets)], _COUNTS)
+
+
+def _gathered(batches):
+    """The words of many texts at a time."""
+    parts, size = [], 0
+    for batch in batches:
+        for _, words, _ in _texts(batch.column(0)):
+            parts.append(words)
+            size += len(words)
+            if size >= COUNTED_TOKENS:
+                yield np.concatenate(parts)
+                parts, size = [], 0
+    if parts:
+        yield np.concatenate(parts)
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    """Brings the rows of each bucket together, for ``_groups``."""
+    return rows.repartition("bucket").sortWithinPartitions("bucket")
+
+
+def _groups(batches):
+    """For each bucket: its sorted keys with their summed counts, and ``before`` and ``other`` of each key."""
+    for table, edges in whole_groups(batches, "bucket"):
+        names = table.column("bucket").to_numpy()
+        for a, b in zip(edges[:-1], edges[1:]):
+            joined = lambda c, kind: np.frombuffer(b"".join(table.column(c).slice(a, b - a).to_pylist()), kind)
+            keys, counts = joined("keys", np.uint64), joined("counts", np.int64)
+            order = np.argsort(keys)
+            first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+            at = order[first]
+            yield (int(names[a]), keys[at], np.add.reduceat(counts[order], first), joined("before", np.uint64)[at],
+                   joined("other", np.uint64)[at])
+
+
+def _word_counts(texts: DataFrame, common: Common) -> DataFrame:
     def count(batches):
-        for found in gathered(batches):
-            keys, counts = np.unique(found, return_counts=True)
-            place = _place(keys, buckets)
-            order = np.argsort(place.astype(np.uint16), kind="stable")
-            edges = np.searchsorted(place[order], np.arange(buckets + 1))
-            rows = [(b, keys[at].tobytes(), counts[at].astype(np.uint32).tobytes()) for b in range(buckets)
-                    if len(at := order[edges[b]:edges[b + 1]])]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["bucket", "keys", "counts"])
+        for words in _gathered(batches):
+            keys, counts = np.unique(words, return_counts=True)
+            none = np.zeros(len(keys), np.uint64)
+            yield _dealt(common.place(keys), common.buckets, keys, none, none, counts)
 
     def add(batches):
-        for table, edges in whole_groups(batches, "bucket"):
-            blobs = table.column("keys").to_pylist(), table.column("counts").to_pylist()
-            for a, b in zip(edges[:-1], edges[1:]):
-                keys, counts = _summed(np.frombuffer(b"".join(blobs[0][a:b]), kind),
-                                       np.frombuffer(b"".join(blobs[1][a:b]), np.uint32).astype(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [table.column("bucket").slice(a, 1).combine_chunks(), pa.array([keys.tobytes()]),
-                     pa.array([counts.tobytes()])], ["bucket", "keys", "counts"])
+        for bucket, keys, counts, _, _ in _groups(batches):
+            yield _batch([(bucket, _WORDS, keys.tobytes(), counts.tobytes())], _TABLE)
 
-    return stored(texts.mapInArrow(count, _TABLE).repartition(buckets, "bucket").sortWithinPartitions("bucket")
-                  .mapInArrow(add, _TABLE), purpose)
+    return stored(_summed(texts.mapInArrow(count, _COUNTS)).mapInArrow(add, _TABLE), "word-counts")
 
 
-@dataclass
-class KatzModel:
-    """Two count tables, and what every task needs: figures for the frequent words, at most VOCABULARY of them."""
+def _pair_counts(texts: DataFrame, common: Common) -> DataFrame:
+    """Counts of all pairs in the bucket they belong to, each with the count of its second word (``other``).
 
-    words: DataFrame
-    pairs: DataFrame
-    buckets: int
-    total: int
-    types: int
-    vocabulary: np.ndarray
-    counts: np.ndarray
-    rare_total: int
-    rare_types: int
-    discounts: np.ndarray = field(default_factory=lambda: np.ones(DISCOUNTED + 1))
-    context: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    backoff: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    often: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint32))
-    often_scores: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    Every task knows the counts of frequent words. Pairs that end in another word first meet by that word.
+    """
 
-    @property
-    def mass(self) -> float:
-        return self.total + 0.1 * (self.types + 1)
+    def counted(frequent: bool):
+        def count(batches):
+            for words in _gathered(batches):
+                at, known = _found(common.words, words)
+                pick = known == frequent
+                before, other = _before(words)[pick], words[pick]
+                keys, first, counts = np.unique(pair_keys(before, other), return_index=True, return_counts=True)
+                # Equal words side by side take little room.
+                order = np.argsort(before[first])
+                keys, first, counts = keys[order], first[order], counts[order]
+                before, other = before[first], other[first]
+                if frequent:
+                    yield _dealt(common.pair_place(keys, before), common.buckets, keys, before,
+                                 common.counts[at[pick][first]], counts)
+                else:
+                    yield _dealt(common.place(other), common.buckets, keys, before, other, counts)
 
-    @property
-    def rare_mass(self) -> float:
-        return self.rare_total + 0.1 * (self.rare_types + 1)
+        return texts.mapInArrow(count, _COUNTS)
 
-    @property
-    def single(self) -> np.ndarray:
-        """Probabilities of the frequent words, then of the class of all others, without context."""
-        return np.append(self.counts + 0.1, self.rare_mass) / self.mass
+    def add_word_counts(batches):
+        for _, keys, counts, before, other in _groups(batches):
+            nth = np.unique(other, return_inverse=True)[1]
+            words = np.bincount(nth, counts).astype(np.int64)[nth]
+            yield _dealt(common.pair_place(keys, before), common.buckets, keys, before, words, counts)
+
+    def add(batches):
+        for bucket, keys, counts, before, other in _groups(batches):
+            yield _batch([(bucket, *(c.tobytes() for c in (keys, before, other, counts)))], _COUNTS)
 
-    def numbers(self, words: np.ndarray) -> np.ndarray:
-        """Positions of words in the vocabulary; its length stands for all other words."""
-        at = np.searchsorted(self.vocabulary, words)
-        at[at == len(self.vocabulary)] = 0
-        return np.where(self.vocabulary[at] == words, at, len(self.vocabulary)).astype(np.uint32)
+    rare = _summed(counted(False)).mapInArrow(add_word_counts, _COUNTS)
+    return stored(_summed(counted(True).unionByName(rare)).mapInArrow(add, _COUNTS), "pair-counts")
 
-    def pair_keys(self, numbers: np.ndarray) -> np.ndarray:
-        """Each word with the one before it in one number. What is before a text is the end of the one before."""
-        end = np.uint32(np.searchsorted(self.vocabulary, END))
-        return np.append(end, numbers[:-1]).astype(np.uint32) << np.uint32(16) | numbers
 
-    def pair_scores(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each pair's word after its context; count 0 backs off."""
-        before, word = keys >> np.uint32(16), keys & np.uint32(0xFFFF)
-        seen = self.discounts[np.minimum(counts, DISCOUNTED + 1) - 1] * counts / np.maximum(self.context[before], 1)
-        return np.log10(np.where(counts > 0, seen, self.backoff[before] * self.single[word]))
+def _unpacked(batches):
+    """Rows of a pair count table: bucket, keys, words before, counts of the second words, counts."""
+    for batch in batches:
+        for bucket, keys, before, other, counts in zip(*batch.columns):
+            yield (bucket.as_py(), np.frombuffer(keys.as_buffer(), np.uint64), np.frombuffer(before.as_buffer(), np.uint64),
+                   np.frombuffer(other.as_buffer(), np.int64), np.frombuffer(counts.as_buffer(), np.int64))
 
 
 def good_turing(times: np.ndarray) -> np.ndarray:
@@ -150,97 +241,106 @@ def good_turing(times: np.ndarray) -> np.ndarray:
     return np.append(np.where((factors > 0) & (factors < 1), factors, (r - 0.5) / r), 1.0)
 
 
-def _pair_figures(model: KatzModel) -> None:
-    """Fills in discounts, context totals and back-off weights from the pair table."""
-    size = len(model.vocabulary) + 1
-
-    def unpack(batches):
-        for batch in batches:
-            for keys, counts in zip(batch.column(0), batch.column(1)):
-                yield np.frombuffer(keys.as_buffer(), np.uint32), np.frombuffer(counts.as_buffer(), np.int64)
-
+def _discounts(pairs: DataFrame) -> np.ndarray:
     def often(batches):
-        for _, counts in unpack(batches):
+        for *_, counts in _unpacked(batches):
             times = np.bincount(counts[counts <= DISCOUNTED + 1], minlength=DISCOUNTED + 2)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(1, len(times))), pa.array(times[1:])], ["r", "n"])
 
-    table = model.pairs.select("keys", "counts")
     times = np.zeros(DISCOUNTED + 1)
-    for row in table.mapInArrow(often, "r long, n long").groupBy("r").agg(F.sum("n").alias("n")).collect():
+    for row in pairs.mapInArrow(often, "r long, n long").groupBy("r").agg(F.sum("n").alias("n")).collect():
         times[row["r"] - 1] = row["n"]
-    model.discounts = discounts = good_turing(times)
-    single = model.single
-
-    def contexts(batches):
-        for keys, counts in unpack(batches):
-            before = keys >> np.uint32(16)
-            sums = [np.bincount(before, w, size) for w in (
-                counts, discounts[np.minimum(counts, DISCOUNTED + 1) - 1] * counts, single[keys & np.uint32(0xFFFF)])]
-            at = np.flatnonzero(sums[0])
-            yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(s[at]) for s in sums)],
-                                             ["before", "total", "kept", "seen"])
-
-    found = table.mapInArrow(contexts, "before long, total double, kept double, seen double").groupBy("before").agg(
-        *(F.sum(c).alias(c) for c in ("total", "kept", "seen"))).collect()
-    # One row for each frequent word at most.
-    total, kept, seen = np.zeros(size), np.zeros(size), np.zeros(size)
-    for row in found:
-        total[row["before"]], kept[row["before"]], seen[row["before"]] = row["total"], row["kept"], row["seen"]
-    # A context whose pairs are all frequent has nothing to spare; one more count makes room for words not seen.
-    model.context = np.where(total - kept < 1e-9 * total, total + 1, total)
-    free = 1 - np.divide(kept, model.context, out=np.zeros(size), where=total > 0)
-    model.backoff = free / np.maximum(1 - seen, 1e-12)
+    return good_turing(times)
+
 
-    least = max(model.total * OFTEN, 1)
+def context_figures(total: np.ndarray, kept: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What counts after a word are divided by, and its back-off weight.
 
-    def frequent(batches):
-        for keys, counts in unpack(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(keys[counts >= least].astype(np.int64)),
-                                              pa.array(counts[counts >= least])], ["pair", "n"])
+    Takes the sums of counts, of discounted counts, and of the second words' own probabilities over its pairs. A word
+    whose pairs are all frequent has nothing to spare; one more count makes room for words not seen after it.
+    """
+    context = np.where(total - kept < 1e-9 * total, total + 1, total)
+    return context, (1 - kept / np.maximum(context, 1)) / np.maximum(1 - seen, 1e-12)
+
+
+def _frequent_contexts(pairs: DataFrame, common: Common) -> Common:
+    """Fills in the figures of frequent words as contexts, whose pairs are spread over all buckets."""
+
+    def sums(batches):
+        for _, _, before, other, counts in _unpacked(batches):
+            at, known = _found(common.words, before)
+            names, nth = np.unique(at[known], return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names), *(pa.array(np.bincount(nth, w[known], len(names)).astype(float))
+                                    for w in (counts, common.kept(counts), common.single(other)))],
+                ["word", "total", "kept", "seen"])
+
+    # One row for each frequent word at most.
+    found = pairs.mapInArrow(sums, "word long, total double, kept double, seen double").groupBy("word").agg(
+        *(F.sum(c).alias(c) for c in ("total", "kept", "seen"))).toArrow()
+    figures = np.zeros((3, len(common.words)))
+    figures[:, found.column("word").to_numpy()] = [found.column(c).to_numpy() for c in ("total", "kept", "seen")]
+    context, backoff = context_figures(*figures)
+    return replace(common, context=context, backoff=backoff)
 
-    pairs = sorted((r["pair"], r["n"]) for r in table.mapInArrow(frequent, "pair long, n long").collect())
-    keys, counts = np.array(pairs, np.int64).reshape(-1, 2).T
-    model.often, model.often_scores = keys.astype(np.uint32), model.pair_scores(keys.astype(np.uint32), counts)
 
+def _figures(pairs: DataFrame, common: Common, least: float) -> DataFrame:
+    """Logs of back-off weights of all other words, and what each pair seen adds to its words' own figures.
+
+    The latter are kept in single precision, which changes a text's score by less than 1e-6 a token.
+    """
 
-def trained(docs: DataFrame, vocabulary: int = VOCABULARY, buckets: int = 64) -> KatzModel:
+    def derive(batches):
+        for bucket, keys, before, other, counts in _unpacked(batches):
+            kept, single = common.kept(counts), common.single(other)
+            found = _found(common.words, before)
+            context, backoff = _values(common.context, found), _values(common.backoff, found)
+            rare = ~found[1]
+            names, nth = np.unique(before[rare], return_inverse=True)
+            total, weight = context_figures(*(np.bincount(nth, w[rare], len(names)) for w in (counts, kept, single)))
+            context[rare], backoff[rare] = total[nth], weight[nth]
+            gains = np.log10(kept / context / (backoff * single))
+            often = counts >= least
+            yield _batch([(bucket, turn, k.tobytes(), v.tobytes()) for turn, k, v in (
+                (_CONTEXTS, names, np.log10(weight)), (_PAIRS, keys, gains.astype(np.float32)),
+                (_OFTEN_PAIRS, keys[often], gains[often]))], _TABLE)
+
+    return stored(pairs.mapInArrow(derive, _TABLE), "back-off")
+
+
+def trained(docs: DataFrame, often: float = OFTEN, bucket_bytes: int = BUCKET_BYTES) -> KatzModel:
     """Counts the words and word pairs of all texts (null: empty) and derives the model.
 
-    The tables have ``buckets`` partitions, a power of two up to 32,768. Raise it so that each fits a task; the
-    scores do not depend on it.
+    Figures of n-grams with a share of ``often`` of all tokens or more go to every task. The tables have a bucket for
+    every ``bucket_bytes`` of text, up to MOST_BUCKETS. The scores depend on neither.
     """
     texts = text_rows(docs).select("text")
-    words = _count_table(texts, lambda column: (w for _, w, _ in _texts(column)), np.uint64, buckets, "word-counts")
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = min(1 << (size // bucket_bytes).bit_length(), MOST_BUCKETS)
+    words = _word_counts(texts, Common(buckets, 0, 0))
 
     def rows(batches):
         for batch in batches:
-            for keys, counts in zip(batch.column(1), batch.column(2)):
+            for keys, counts in zip(batch.column("keys"), batch.column("figures")):
                 yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(keys.as_buffer(), np.int64)),
                                                   pa.array(np.frombuffer(counts.as_buffer(), np.int64))], ["word", "n"])
 
     each = words.mapInArrow(rows, "word long, n long")
     total, types = each.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # The lowest count at which the words that have it or more still fit the vocabulary.
-    upto = each.groupBy("n").agg(F.count("*").alias("words")).withColumn(
-        "upto", F.sum("words").over(Window.orderBy(F.desc("n"))))
-    least = upto.where(F.col("upto") < vocabulary).agg(F.min("n")).first()[0] or total + 1
-    top = {np.int64(r["word"]).view(np.uint64): r["n"]
-           for r in each.where((F.col("n") >= least) | (F.col("word") == int(END))).collect()}
-    top.setdefault(END, 0)
-    order = np.array(sorted(top), np.uint64)
-    counts = np.array([top[w] for w in order])
-    model = KatzModel(words, words, buckets, total, types, order, counts, total - int(counts.sum()),
-                      types - int((counts > 0).sum()))
-    bare = _bare(model)
-    model.pairs = _count_table(texts, lambda column: (bare.pair_keys(bare.numbers(w)) for _, w, _ in _texts(column)),
-                               np.uint32, buckets, "pair-counts")
-    _pair_figures(model)
-    return model
-
-
-def _bare(model: KatzModel) -> KatzModel:
-    """The model without its tables, to send to tasks."""
-    return KatzModel(**{**model.__dict__, "words": None, "pairs": None})
+    least = max(total * often, 1)
+    top = each.where(F.col("n") >= least).toArrow()
+    names = top.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(names)
+    common = Common(buckets, total, types, names[order], top.column("n").to_numpy()[order])
+    pairs = _pair_counts(texts, common)
+    common = _frequent_contexts(pairs, replace(common, discounts=_discounts(pairs)))
+    figures = _figures(pairs, common, least)
+    top = figures.where(F.col("turn") == _OFTEN_PAIRS).select("keys", "figures").toArrow()
+    names, gains = (np.frombuffer(b"".join(top.column(c).to_pylist()), kind)
+                    for c, kind in (("keys", np.uint64), ("figures", float)))
+    order = np.argsort(names)
+    return KatzModel(words.unionByName(figures.where(F.col("turn") != _OFTEN_PAIRS)),
+                     replace(common, pairs=names[order], gains=gains[order]))
 
 
 def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -248,99 +348,91 @@ def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     Tokens are words in lower case (A-Z) and one end per text; ``n_known`` of them occur in the training texts.
     ``base_score`` comes from single words with 0.1 added to each count, ``score`` from the back-off model. A null text
-    counts as empty. Rows that repeat a doc_id are scored as one.
+    counts as empty. Rows that repeat a doc_id are scored as one, and so are all rows without one.
     """
-    buckets, unknown = model.buckets, len(model.vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast(_bare(model))
-    schema = "bucket long, turn int, keys binary, counts binary, docs binary"
-    names = ["bucket", "turn", "keys", "counts", "docs"]
+    common = model.common
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+    schema = f"{_TABLE}, words int, texts binary, docs binary"
 
     def ask(batches):
-        """Rows by turn: 1 what is known at once about each text, 2 n-grams to look up with their texts."""
-        model = shared.value
-        known = np.log10(np.append(model.counts, 0) + 0.1)
-        in_training = np.append(model.counts > 0, False)
-
-        def packed(ids, sums, lookups):
-            ids = np.concatenate(ids)
-            out = [(int(ids[0]) % buckets, 1, b"", np.concatenate(sums).tobytes(), ids.tobytes())]
-            for offset, parts in zip((0, buckets), lookups):
-                keys, rows = (np.concatenate(c) for c in zip(*parts))
-                place = _place(keys, buckets).astype(np.uint16)
-                order = np.argsort(place, kind="stable")
-                edges = np.searchsorted(place[order], np.arange(buckets + 1))
-                for b in np.flatnonzero(np.diff(edges)).tolist():
-                    at = order[edges[b]:edges[b + 1]]
-                    owners = np.flatnonzero(np.bincount(rows[at], minlength=len(ids)))
-                    nth = np.searchsorted(owners, rows[at]).astype(np.uint16 if len(owners) <= 1 << 16 else np.uint32)
-                    out.append((b + offset, 2, keys[at].tobytes(), nth.tobytes(), ids[owners].tobytes()))
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (
-                pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()))], names)
+        """What is known at once about each text, and n-grams to look up: words first, then pairs, with their texts."""
+        common = shared.value
+        logs = np.log10(common.counts + 0.1)
+        own = logs - np.log10(common.mass) + np.log10(common.backoff)
+
+        def packed(ids, missing, sums, lookups):
+            ids, missing = np.concatenate(ids), np.concatenate(missing)
+            numbers = lambda at: np.where(missing[at], np.int64(-1), ids[at]).tobytes() + missing[at].tobytes()
+            out = [(int(ids[0]) % common.buckets, _SUMS, b"", np.concatenate(sums).tobytes(), 0, b"",
+                    numbers(np.arange(len(ids))))]
+            keys, place, rows = (np.concatenate([part[i] for kind in lookups for part in kind]) for i in range(3))
+            words = sum(len(part[0]) for part in lookups[0])
+            for b, at in _by_place(place, common.buckets):
+                owners = np.flatnonzero(np.bincount(rows[at], minlength=len(ids)))
+                nth = np.searchsorted(owners, rows[at]).astype(np.uint16 if len(owners) <= 1 << 16 else np.uint32)
+                out.append((b, _ASKED, keys[at].tobytes(), b"", int(np.searchsorted(at, words)), nth.tobytes(),
+                            numbers(owners)))
+            return _batch(out, schema)
 
         for batch in batches:
-            doc_ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            ids, sums, lookups, rows, size = [], [], ([], []), 0, 0
+            missing_ids = batch.column(0).is_null().to_numpy(zero_copy_only=False)
+            doc_ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
+            ids, missing, sums, lookups, rows, size = [], [], [], ([], []), 0, 0
             for first, words, ends in _texts(batch.column(1)):
                 local = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-                numbers = model.numbers(words)
-                pairs = model.pair_keys(numbers)
-                at = np.searchsorted(model.often, pairs)
-                at[at == len(model.often)] = 0
-                done = model.often[at] == pairs if len(model.often) else np.zeros(len(pairs), bool)
+                before = _before(words)
+                keys, found = pair_keys(before, words), _found(common.words, words)
+                known, seen = found[1], _found(common.pairs, keys)
                 tally = lambda w, of=local, n=len(ends): np.bincount(of, w, n)
-                value = np.where(numbers != unknown, known[numbers], 0)
-                sums.append(np.stack([
-                    tally(None), tally(in_training[numbers]), tally(value),
-                    tally(np.where(done, model.often_scores[at], 0)) if done.any() else np.zeros(len(ends))], 1))
-                rare = numbers == unknown
-                lookups[0].append((pairs[~done], local[~done] + rows))
-                lookups[1].append((words[rare], local[rare] + rows))
+                sums.append(np.stack([tally(None), tally(known), tally(_values(logs, found)),
+                                      tally(_values(own, found) + _values(common.gains, seen))], 1))
+                lookups[0].append((words[~known], common.place(words[~known]), local[~known] + rows))
+                ask = ~seen[1]
+                lookups[1].append((keys[ask], common.pair_place(keys[ask], before[ask]), local[ask] + rows))
                 ids.append(doc_ids[first:first + len(ends)])
+                missing.append(missing_ids[first:first + len(ends)])
                 rows, size = rows + len(ends), size + len(words)
                 if size >= SENT_TOKENS:
-                    yield packed(ids, sums, lookups)
-                    ids, sums, lookups, rows, size = [], [], ([], []), 0, 0
+                    yield packed(ids, missing, sums, lookups)
+                    ids, missing, sums, lookups, rows, size = [], [], [], ([], []), 0, 0
             if ids:
-                yield packed(ids, sums, lookups)
+                yield packed(ids, missing, sums, lookups)
 
     def answer(batches):
-        """Looks n-grams up in their bucket's table, which comes first (turn 0), and sums up for each text."""
-        model, now, keys, counts = shared.value, None, None, None
+        """Looks n-grams up in their bucket's tables, which come first, and sums up for each text."""
+        common, now, tables = shared.value, None, {}
+        kinds = {_WORDS: np.int64, _CONTEXTS: float, _PAIRS: np.float32}
+        nothing = np.zeros(0, np.uint64), np.zeros(0)
         for batch in batches:
-            for bucket, turn, asked, figures, docs in zip(*(c.to_pylist() for c in batch.columns)):
-                kind = np.uint32 if bucket < buckets else np.uint64
-                if turn == 0:
-                    now, keys, counts = bucket, np.frombuffer(asked, kind), np.frombuffer(figures, np.int64)
+            for bucket, turn, keys, figures, words, texts, docs in zip(*(c.to_pylist() for c in batch.columns)):
+                if bucket != now:
+                    now, tables = bucket, {}
+                if turn in kinds:
+                    tables[turn] = np.frombuffer(keys, np.uint64), np.frombuffer(figures, kinds[turn])
                     continue
-                ids = np.frombuffer(docs, np.int64)
-                if turn == 1:
+                ids = np.frombuffer(docs, np.int64, len(docs) // 9)
+                missing = np.frombuffer(docs, bool, offset=8 * len(ids))
+                if turn == _SUMS:
                     sums = np.frombuffer(figures, float).reshape(-1, 4)
                 else:
-                    asked = np.frombuffer(asked, kind)
-                    nth = np.frombuffer(figures, np.uint16 if len(ids) <= 1 << 16 else np.uint32)
-                    found = np.zeros(len(asked), np.int64)
-                    if now == bucket and len(keys):
-                        at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-                        found = np.where(keys[at] == asked, counts[at], 0)
-                    tally = lambda w: np.bincount(nth, w, len(ids))
-                    none = np.zeros(len(ids))
-                    if bucket < buckets:
-                        sums = np.column_stack([none, none, none, tally(model.pair_scores(asked, found))])
-                    else:
-                        # A rare word's own probability; its class's is among the pairs.
-                        logs = np.log10(found + 0.1)
-                        sums = np.column_stack([none, tally(found > 0), tally(logs), tally(logs - np.log10(model.rare_mass))])
-                yield pa.RecordBatch.from_arrays([pa.array(ids), *(pa.array(c) for c in sums.T)],
+                    nth = np.frombuffer(texts, np.uint16 if len(ids) <= 1 << 16 else np.uint32)
+                    asked = np.frombuffer(keys, np.uint64)
+                    value = lambda turn, keys: _values((t := tables.get(turn, nothing))[1], _found(t[0], keys))
+                    tally = lambda of, w: np.bincount(of, w, len(ids))
+                    counts = value(_WORDS, asked[:words])
+                    logs = np.log10(counts + 0.1)
+                    own = logs - np.log10(common.mass) + value(_CONTEXTS, asked[:words])
+                    sums = np.column_stack([np.zeros(len(ids)), tally(nth[:words], counts > 0), tally(nth[:words], logs),
+                                            tally(nth[:words], own) + tally(nth[words:], value(_PAIRS, asked[words:]))])
+                yield pa.RecordBatch.from_arrays([pa.array(ids, mask=missing), *(pa.array(c) for c in sums.T)],
                                                  ["doc_id", "n_tokens", "n_known", "logs", "score"])
 
-    tables = model.pairs.select("bucket", F.lit(0).alias("turn"), "keys", "counts", F.lit(b"").alias("docs")).unionByName(
-        model.words.select((F.col("bucket") + buckets).alias("bucket"), F.lit(0).alias("turn"), "keys", "counts",
-                           F.lit(b"").alias("docs")))
-    asked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(ask, schema)
-    sums = (tables.unionByName(asked).repartition(2 * buckets, "bucket").sortWithinPartitions("bucket", "turn")
+    tables = model.tables.withColumns({"words": F.lit(0), "texts": F.lit(b""), "docs": F.lit(b"")})
+    asked = text_rows(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(ask, schema)
+    sums = (tables.unionByName(asked).repartition("bucket").sortWithinPartitions("bucket", "turn")
             .mapInArrow(answer, "doc_id long, n_tokens double, n_known double, logs double, score double")
             .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "logs", "score"))))
     return sums.select(
         "doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), F.col("n_known").cast("long").alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("logs") - F.col("n_tokens") * float(np.log10(model.mass))).alias("base_score"), "score")
+        F.lit(common.total).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * float(np.log10(common.mass))).alias("base_score"), "score")
