@@ -19,6 +19,7 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +30,14 @@ DISCOUNTED = 5
 #: N-grams with at least this share of all tokens are known to every task; there cannot be more than 1 / OFTEN of them.
 OFTEN = 1 / 200_000
 #: Tokens that a task counts, or sends to be looked up, at once.
-COUNTED_TOKENS, SENT_TOKENS = 1 << 22, 1 << 20
+COUNTED_TOKENS, SENT_TOKENS = 1 << 21, 1 << 20
 #: Bytes of text for each bucket of the tables, and how many buckets there are at most.
 BUCKET_BYTES, MOST_BUCKETS = 16 << 20, 1 << 16
+#: Word hashes have this bit, so that they differ from the positions that stand for frequent words.
+HASHED = np.uint64(1 << 63)
 #: The end of a text, which is also what stands before its first word.
-END = np.uint64(1)
-_COUNTS = "bucket long, keys binary, before binary, other binary, counts binary"
+END = HASHED | np.uint64(1)
+_COUNTS = "bucket long, before binary, other binary, words binary, counts binary"
 _TABLE = "bucket long, turn int, keys binary, figures binary"
 _WORDS, _CONTEXTS, _PAIRS, _OFTEN_PAIRS, _SUMS, _ASKED = range(6)
 
@@ -72,9 +75,20 @@ class Common:
     def place(self, keys: np.ndarray) -> np.ndarray:
         return ((mixed(keys) >> np.uint64(40)) & np.uint64(self.buckets - 1)).astype(np.uint16)
 
+    def named(self, words: np.ndarray) -> np.ndarray:
+        """Short names: the position of a frequent word, the hash of another."""
+        at, known = _found(self.words, words)
+        return np.where(known, at.astype(np.uint64), words)
+
+    def pair_keys(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """One number for two names: small for frequent words, else a hash of 48 bits above those numbers."""
+        size = np.uint64(len(self.words))
+        hashed = mixed(mixed(before) + words) >> np.uint64(16) | np.uint64(1 << 48)
+        return np.where((before < size) & (words < size), before * size + words, hashed)
+
     def pair_place(self, keys: np.ndarray, before: np.ndarray) -> np.ndarray:
         """The bucket of the word before; pairs after a frequent word are spread."""
-        return self.place(np.where(_found(self.words, before)[1], keys, before))
+        return self.place(np.where(before < HASHED, keys, before))
 
 
 @dataclass
@@ -85,6 +99,21 @@ class KatzModel:
     common: Common
 
 
+def _pack(values: np.ndarray, ascending: bool = False) -> bytes:
+    """Compresses numbers byte by byte of their width; of ascending ones, the steps."""
+    if ascending:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1) if len(values) else b""
+
+
+def _unpack(data: bytes, kind: type, ascending: bool = False) -> np.ndarray:
+    if not data:
+        return np.zeros(0, kind)
+    width = np.dtype(kind).itemsize
+    values = np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1).T).view(kind)[:, 0]
+    return np.cumsum(values, dtype=kind) if ascending else values
+
+
 def _found(table: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the asked keys stand in a sorted table, and whether they do."""
     if not len(table):
@@ -104,16 +133,12 @@ def _values(figures: np.ndarray, found: tuple[np.ndarray, np.ndarray]) -> np.nda
 def _texts(column: pa.Array):
     """Slices of a text column: the first row, all words with an end after each text, and where each text ends."""
     for first, words, ends in word_hashes(column):
-        yield first, np.insert(words, ends, END), ends + np.arange(1, len(ends) + 1)
-
-
-def _before(words: np.ndarray) -> np.ndarray:
-    """The word before each. What is before a text is the end of the one before."""
-    return np.append(END, words[:-1])
+        yield first, np.insert(words | HASHED, ends, END), ends + np.arange(1, len(ends) + 1)
 
 
-def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mixed(mixed(before) + words)
+def _before(names: np.ndarray) -> np.ndarray:
+    """The name of the word before each. A text starts after an end, which is also what all of them end with."""
+    return np.append(names[-1:], names[:-1])
 
 
 def _by_place(place: np.ndarray, buckets: int):
@@ -132,7 +157,7 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 
 
 def _dealt(place: np.ndarray, buckets: int, *columns: np.ndarray) -> pa.RecordBatch:
-    return _batch([(b, *(c[at].tobytes() for c in columns)) for b, at in _by_place(place, buckets)], _COUNTS)
+    return _batch([(b, *(_pack(c[at]) for c in columns)) for b, at in _by_place(place, buckets)], _COUNTS)
 
 
 def _gathered(batches):
@@ -154,36 +179,37 @@ def _summed(rows: DataFrame) -> DataFrame:
     return rows.repartition("bucket").sortWithinPartitions("bucket")
 
 
-def _groups(batches):
-    """For each bucket: its sorted keys with their summed counts, and ``before`` and ``other`` of each key."""
+def _groups(batches, keys_of):
+    """For each bucket: its sorted keys by ``keys_of``, the names in each pair, ``words`` of each, and their summed counts."""
     for table, edges in whole_groups(batches, "bucket"):
         names = table.column("bucket").to_numpy()
         for a, b in zip(edges[:-1], edges[1:]):
-            joined = lambda c, kind: np.frombuffer(b"".join(table.column(c).slice(a, b - a).to_pylist()), kind)
-            keys, counts = joined("keys", np.uint64), joined("counts", np.int64)
+            before, other, words, counts = (
+                np.concatenate([_unpack(x, kind) for x in table.column(c).slice(a, b - a).to_pylist()])
+                for c, kind in (("before", np.uint64), ("other", np.uint64), ("words", np.int64), ("counts", np.int64)))
+            keys = keys_of(before, other)
             order = np.argsort(keys)
             first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
             at = order[first]
-            yield (int(names[a]), keys[at], np.add.reduceat(counts[order], first), joined("before", np.uint64)[at],
-                   joined("other", np.uint64)[at])
+            yield int(names[a]), keys[at], before[at], other[at], words[at], np.add.reduceat(counts[order], first)
 
 
 def _word_counts(texts: DataFrame, common: Common) -> DataFrame:
     def count(batches):
         for words in _gathered(batches):
             keys, counts = np.unique(words, return_counts=True)
-            none = np.zeros(len(keys), np.uint64)
-            yield _dealt(common.place(keys), common.buckets, keys, none, none, counts)
+            none = np.zeros(len(keys), np.int64)
+            yield _dealt(common.place(keys), common.buckets, none, keys, none, counts)
 
     def add(batches):
-        for bucket, keys, counts, _, _ in _groups(batches):
-            yield _batch([(bucket, _WORDS, keys.tobytes(), counts.tobytes())], _TABLE)
+        for bucket, _, _, words, _, counts in _groups(batches, lambda _, words: words):
+            yield _batch([(bucket, _WORDS, _pack(words, True), _pack(counts))], _TABLE)
 
     return stored(_summed(texts.mapInArrow(count, _COUNTS)).mapInArrow(add, _TABLE), "word-counts")
 
 
 def _pair_counts(texts: DataFrame, common: Common) -> DataFrame:
-    """Counts of all pairs in the bucket they belong to, each with the count of its second word (``other``).
+    """Counts of all pairs in the bucket they belong to, each with the count of its second word (``words``).
 
     Every task knows the counts of frequent words. Pairs that end in another word first meet by that word.
     """
@@ -191,42 +217,38 @@ def _pair_counts(texts: DataFrame, common: Common) -> DataFrame:
     def counted(frequent: bool):
         def count(batches):
             for words in _gathered(batches):
-                at, known = _found(common.words, words)
-                pick = known == frequent
-                before, other = _before(words)[pick], words[pick]
-                keys, first, counts = np.unique(pair_keys(before, other), return_index=True, return_counts=True)
-                # Equal words side by side take little room.
-                order = np.argsort(before[first])
-                keys, first, counts = keys[order], first[order], counts[order]
+                names = common.named(words)
+                pick = (names < HASHED) == frequent
+                before, other = _before(names)[pick], names[pick]
+                keys, first, counts = np.unique(common.pair_keys(before, other), return_index=True, return_counts=True)
                 before, other = before[first], other[first]
-                if frequent:
-                    yield _dealt(common.pair_place(keys, before), common.buckets, keys, before,
-                                 common.counts[at[pick][first]], counts)
-                else:
-                    yield _dealt(common.place(other), common.buckets, keys, before, other, counts)
+                place = common.pair_place(keys, before) if frequent else common.place(other)
+                yield _dealt(place, common.buckets, before, other, np.zeros(len(keys), np.int64), counts)
 
         return texts.mapInArrow(count, _COUNTS)
 
     def add_word_counts(batches):
-        for _, keys, counts, before, other in _groups(batches):
+        for _, keys, before, other, _, counts in _groups(batches, common.pair_keys):
             nth = np.unique(other, return_inverse=True)[1]
             words = np.bincount(nth, counts).astype(np.int64)[nth]
-            yield _dealt(common.pair_place(keys, before), common.buckets, keys, before, words, counts)
+            yield _dealt(common.pair_place(keys, before), common.buckets, before, other, words, counts)
 
     def add(batches):
-        for bucket, keys, counts, before, other in _groups(batches):
-            yield _batch([(bucket, *(c.tobytes() for c in (keys, before, other, counts)))], _COUNTS)
+        for bucket, _, before, other, words, counts in _groups(batches, common.pair_keys):
+            known = other < HASHED
+            words[known] = common.counts[other[known].astype(np.int64)]
+            yield _batch([(bucket, *map(_pack, (before, other, words, counts)))], _COUNTS)
 
     rare = _summed(counted(False)).mapInArrow(add_word_counts, _COUNTS)
     return stored(_summed(counted(True).unionByName(rare)).mapInArrow(add, _COUNTS), "pair-counts")
 
 
 def _unpacked(batches):
-    """Rows of a pair count table: bucket, keys, words before, counts of the second words, counts."""
+    """Rows of a pair count table: bucket, names of both words, counts of the second words, counts."""
     for batch in batches:
-        for bucket, keys, before, other, counts in zip(*batch.columns):
-            yield (bucket.as_py(), np.frombuffer(keys.as_buffer(), np.uint64), np.frombuffer(before.as_buffer(), np.uint64),
-                   np.frombuffer(other.as_buffer(), np.int64), np.frombuffer(counts.as_buffer(), np.int64))
+        for bucket, before, other, words, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            yield (bucket, _unpack(before, np.uint64), _unpack(other, np.uint64), _unpack(words, np.int64),
+                   _unpack(counts, np.int64))
 
 
 def good_turing(times: np.ndarray) -> np.ndarray:
@@ -267,12 +289,12 @@ def _frequent_contexts(pairs: DataFrame, common: Common) -> Common:
     """Fills in the figures of frequent words as contexts, whose pairs are spread over all buckets."""
 
     def sums(batches):
-        for _, _, before, other, counts in _unpacked(batches):
-            at, known = _found(common.words, before)
-            names, nth = np.unique(at[known], return_inverse=True)
+        for _, before, _, words, counts in _unpacked(batches):
+            known = before < HASHED
+            names, nth = np.unique(before[known].astype(np.int64), return_inverse=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names), *(pa.array(np.bincount(nth, w[known], len(names)).astype(float))
-                                    for w in (counts, common.kept(counts), common.single(other)))],
+                                    for w in (counts, common.kept(counts), common.single(words)))],
                 ["word", "total", "kept", "seen"])
 
     # One row for each frequent word at most.
@@ -291,17 +313,17 @@ def _figures(pairs: DataFrame, common: Common, least: float) -> DataFrame:
     """
 
     def derive(batches):
-        for bucket, keys, before, other, counts in _unpacked(batches):
-            kept, single = common.kept(counts), common.single(other)
-            found = _found(common.words, before)
+        for bucket, before, other, words, counts in _unpacked(batches):
+            keys, kept, single = common.pair_keys(before, other), common.kept(counts), common.single(words)
+            rare = before >= HASHED
+            found = np.where(rare, 0, before).astype(np.int64), ~rare
             context, backoff = _values(common.context, found), _values(common.backoff, found)
-            rare = ~found[1]
             names, nth = np.unique(before[rare], return_inverse=True)
             total, weight = context_figures(*(np.bincount(nth, w[rare], len(names)) for w in (counts, kept, single)))
             context[rare], backoff[rare] = total[nth], weight[nth]
             gains = np.log10(kept / context / (backoff * single))
             often = counts >= least
-            yield _batch([(bucket, turn, k.tobytes(), v.tobytes()) for turn, k, v in (
+            yield _batch([(bucket, turn, _pack(k, True), _pack(v)) for turn, k, v in (
                 (_CONTEXTS, names, np.log10(weight)), (_PAIRS, keys, gains.astype(np.float32)),
                 (_OFTEN_PAIRS, keys[often], gains[often]))], _TABLE)
 
@@ -322,8 +344,8 @@ def trained(docs: DataFrame, often: float = OFTEN, bucket_bytes: int = BUCKET_BY
     def rows(batches):
         for batch in batches:
             for keys, counts in zip(batch.column("keys"), batch.column("figures")):
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(keys.as_buffer(), np.int64)),
-                                                  pa.array(np.frombuffer(counts.as_buffer(), np.int64))], ["word", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(_unpack(keys.as_py(), np.uint64, True).view(np.int64)),
+                                                  pa.array(_unpack(counts.as_py(), np.int64))], ["word", "n"])
 
     each = words.mapInArrow(rows, "word long, n long")
     total, types = each.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -336,8 +358,8 @@ def trained(docs: DataFrame, often: float = OFTEN, bucket_bytes: int = BUCKET_BY
     common = _frequent_contexts(pairs, replace(common, discounts=_discounts(pairs)))
     figures = _figures(pairs, common, least)
     top = figures.where(F.col("turn") == _OFTEN_PAIRS).select("keys", "figures").toArrow()
-    names, gains = (np.frombuffer(b"".join(top.column(c).to_pylist()), kind)
-                    for c, kind in (("keys", np.uint64), ("figures", float)))
+    names, gains = (np.concatenate([np.zeros(0, kind), *(_unpack(x, kind, up) for x in top.column(c).to_pylist())])
+                    for c, kind, up in (("keys", np.uint64, True), ("figures", float, False)))
     order = np.argsort(names)
     return KatzModel(words.unionByName(figures.where(F.col("turn") != _OFTEN_PAIRS)),
                      replace(common, pairs=names[order], gains=gains[order]))
@@ -352,7 +374,7 @@ def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
     """
     common = model.common
     shared = docs.sparkSession.sparkContext.broadcast(common)
-    schema = f"{_TABLE}, words int, texts binary, docs binary"
+    schema = f"{_TABLE}, words int, texts binary, docs binary, missing binary"
 
     def ask(batches):
         """What is known at once about each text, and n-grams to look up: words first, then pairs, with their texts."""
@@ -362,16 +384,18 @@ def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
 
         def packed(ids, missing, sums, lookups):
             ids, missing = np.concatenate(ids), np.concatenate(missing)
-            numbers = lambda at: np.where(missing[at], np.int64(-1), ids[at]).tobytes() + missing[at].tobytes()
+            numbers = lambda at: (_pack(ids[at], True), _pack(missing[at]))
             out = [(int(ids[0]) % common.buckets, _SUMS, b"", np.concatenate(sums).tobytes(), 0, b"",
-                    numbers(np.arange(len(ids))))]
+                    *numbers(np.arange(len(ids))))]
             keys, place, rows = (np.concatenate([part[i] for kind in lookups for part in kind]) for i in range(3))
             words = sum(len(part[0]) for part in lookups[0])
-            for b, at in _by_place(place, common.buckets):
+            order = np.argsort(keys)
+            order = np.append(order[order < words], order[order >= words])
+            for b, at in _by_place(place[order], common.buckets):
+                at = order[at]
                 owners = np.flatnonzero(np.bincount(rows[at], minlength=len(ids)))
                 nth = np.searchsorted(owners, rows[at]).astype(np.uint16 if len(owners) <= 1 << 16 else np.uint32)
-                out.append((b, _ASKED, keys[at].tobytes(), b"", int(np.searchsorted(at, words)), nth.tobytes(),
-                            numbers(owners)))
+                out.append((b, _ASKED, _pack(keys[at], True), b"", int((at < words).sum()), _pack(nth), *numbers(owners)))
             return _batch(out, schema)
 
         for batch in batches:
@@ -380,9 +404,10 @@ def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
             ids, missing, sums, lookups, rows, size = [], [], [], ([], []), 0, 0
             for first, words, ends in _texts(batch.column(1)):
                 local = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-                before = _before(words)
-                keys, found = pair_keys(before, words), _found(common.words, words)
-                known, seen = found[1], _found(common.pairs, keys)
+                names = common.named(words)
+                before, known = _before(names), names < HASHED
+                keys, found = common.pair_keys(before, names), (np.where(known, names, 0).astype(np.int64), known)
+                seen = _found(common.pairs, keys)
                 tally = lambda w, of=local, n=len(ends): np.bincount(of, w, n)
                 sums.append(np.stack([tally(None), tally(known), tally(_values(logs, found)),
                                       tally(_values(own, found) + _values(common.gains, seen))], 1))
@@ -404,19 +429,18 @@ def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
         kinds = {_WORDS: np.int64, _CONTEXTS: float, _PAIRS: np.float32}
         nothing = np.zeros(0, np.uint64), np.zeros(0)
         for batch in batches:
-            for bucket, turn, keys, figures, words, texts, docs in zip(*(c.to_pylist() for c in batch.columns)):
+            for bucket, turn, keys, figures, words, texts, docs, missing in zip(*(c.to_pylist() for c in batch.columns)):
                 if bucket != now:
                     now, tables = bucket, {}
                 if turn in kinds:
-                    tables[turn] = np.frombuffer(keys, np.uint64), np.frombuffer(figures, kinds[turn])
+                    tables[turn] = _unpack(keys, np.uint64, True), _unpack(figures, kinds[turn])
                     continue
-                ids = np.frombuffer(docs, np.int64, len(docs) // 9)
-                missing = np.frombuffer(docs, bool, offset=8 * len(ids))
+                ids, missing = _unpack(docs, np.int64, True), _unpack(missing, bool)
                 if turn == _SUMS:
                     sums = np.frombuffer(figures, float).reshape(-1, 4)
                 else:
-                    nth = np.frombuffer(texts, np.uint16 if len(ids) <= 1 << 16 else np.uint32)
-                    asked = np.frombuffer(keys, np.uint64)
+                    nth = _unpack(texts, np.uint16 if len(ids) <= 1 << 16 else np.uint32)
+                    asked = _unpack(keys, np.uint64, True)
                     value = lambda turn, keys: _values((t := tables.get(turn, nothing))[1], _found(t[0], keys))
                     tally = lambda of, w: np.bincount(of, w, len(ids))
                     counts = value(_WORDS, asked[:words])
@@ -427,7 +451,7 @@ def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(ids, mask=missing), *(pa.array(c) for c in sums.T)],
                                                  ["doc_id", "n_tokens", "n_known", "logs", "score"])
 
-    tables = model.tables.withColumns({"words": F.lit(0), "texts": F.lit(b""), "docs": F.lit(b"")})
+    tables = model.tables.withColumns({"words": F.lit(0), **{c: F.lit(b"") for c in ("texts", "docs", "missing")}})
     asked = text_rows(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(ask, schema)
     sums = (tables.unionByName(asked).repartition("bucket").sortWithinPartitions("bucket", "turn")
             .mapInArrow(answer, "doc_id long, n_tokens double, n_known double, logs double, score double")
