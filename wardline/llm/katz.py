@@ -16,6 +16,7 @@ a fixed share of all tokens are known to every task, and pairs after such a word
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.streams import stored, text_rows, whole_groups
 from wardline.llm.words import mixed, word_hashes
+from wardline.session import fresh_run_folder
 
 DISCOUNTED = 5
 #: N-grams with at least this share of all tokens are known to every task; there cannot be more than 1 / OFTEN of them.
@@ -40,6 +42,7 @@ END = HASHED | np.uint64(1)
 _COUNTS = "bucket long, before binary, other binary, words binary, counts binary"
 _TABLE = "bucket long, turn int, keys binary, figures binary"
 _WORDS, _CONTEXTS, _PAIRS, _OFTEN_PAIRS, _SUMS, _ASKED = range(6)
+_KINDS = {_WORDS: np.int64, _CONTEXTS: np.float32, _PAIRS: np.float32}
 
 
 def _no(kind: type = float):
@@ -309,7 +312,7 @@ def _frequent_contexts(pairs: DataFrame, common: Common) -> Common:
 def _figures(pairs: DataFrame, common: Common, least: float) -> DataFrame:
     """Logs of back-off weights of all other words, and what each pair seen adds to its words' own figures.
 
-    The latter are kept in single precision, which changes a text's score by less than 1e-6 a token.
+    They are kept in single precision, which changes a text's score by less than 1e-6 a token.
     """
 
     def derive(batches):
@@ -324,10 +327,18 @@ def _figures(pairs: DataFrame, common: Common, least: float) -> DataFrame:
             gains = np.log10(kept / context / (backoff * single))
             often = counts >= least
             yield _batch([(bucket, turn, _pack(k, True), _pack(v)) for turn, k, v in (
-                (_CONTEXTS, names, np.log10(weight)), (_PAIRS, keys, gains.astype(np.float32)),
+                (_CONTEXTS, names, np.log10(weight).astype(np.float32)), (_PAIRS, keys, gains.astype(np.float32)),
                 (_OFTEN_PAIRS, keys[often], gains[often]))], _TABLE)
 
-    return stored(pairs.mapInArrow(derive, _TABLE), "back-off")
+    return pairs.mapInArrow(derive, _TABLE)
+
+
+def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
+    """Saves rows as a table in the shared folder, bucketed so that lookups never shuffle it."""
+    spark, name = rows.sparkSession, f"katz_{uuid4().hex}"
+    (rows.write.bucketBy(buckets, "bucket").option("path", fresh_run_folder(spark, "katz-model"))
+     .saveAsTable(name, format="parquet"))
+    return spark.table(name)
 
 
 def trained(docs: DataFrame, often: float = OFTEN, bucket_bytes: int = BUCKET_BYTES) -> KatzModel:
@@ -356,13 +367,12 @@ def trained(docs: DataFrame, often: float = OFTEN, bucket_bytes: int = BUCKET_BY
     common = Common(buckets, total, types, names[order], top.column("n").to_numpy()[order])
     pairs = _pair_counts(texts, common)
     common = _frequent_contexts(pairs, replace(common, discounts=_discounts(pairs)))
-    figures = _figures(pairs, common, least)
-    top = figures.where(F.col("turn") == _OFTEN_PAIRS).select("keys", "figures").toArrow()
+    tables = _bucketed(words.unionByName(_figures(pairs, common, least)), buckets)
+    top = tables.where(F.col("turn") == _OFTEN_PAIRS).select("keys", "figures").toArrow()
     names, gains = (np.concatenate([np.zeros(0, kind), *(_unpack(x, kind, up) for x in top.column(c).to_pylist())])
                     for c, kind, up in (("keys", np.uint64, True), ("figures", float, False)))
     order = np.argsort(names)
-    return KatzModel(words.unionByName(figures.where(F.col("turn") != _OFTEN_PAIRS)),
-                     replace(common, pairs=names[order], gains=gains[order]))
+    return KatzModel(tables.where(F.col("turn") != _OFTEN_PAIRS), replace(common, pairs=names[order], gains=gains[order]))
 
 
 def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -423,39 +433,39 @@ def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
             if ids:
                 yield packed(ids, missing, sums, lookups)
 
-    def answer(batches):
-        """Looks n-grams up in their bucket's tables, which come first, and sums up for each text."""
-        common, now, tables = shared.value, None, {}
-        kinds = {_WORDS: np.int64, _CONTEXTS: float, _PAIRS: np.float32}
+    def answer(asked: pa.Table, tables: pa.Table) -> pa.Table:
+        """Looks the n-grams of a bucket up in its tables and sums up for each text."""
+        common = shared.value
+        figures = {turn: (_unpack(keys, np.uint64, True), _unpack(values, _KINDS[turn]))
+                   for turn, keys, values in zip(*(tables.column(c).to_pylist() for c in ("turn", "keys", "figures")))}
         nothing = np.zeros(0, np.uint64), np.zeros(0)
-        for batch in batches:
-            for bucket, turn, keys, figures, words, texts, docs, missing in zip(*(c.to_pylist() for c in batch.columns)):
-                if bucket != now:
-                    now, tables = bucket, {}
-                if turn in kinds:
-                    tables[turn] = _unpack(keys, np.uint64, True), _unpack(figures, kinds[turn])
-                    continue
-                ids, missing = _unpack(docs, np.int64, True), _unpack(missing, bool)
-                if turn == _SUMS:
-                    sums = np.frombuffer(figures, float).reshape(-1, 4)
-                else:
-                    nth = _unpack(texts, np.uint16 if len(ids) <= 1 << 16 else np.uint32)
-                    asked = _unpack(keys, np.uint64, True)
-                    value = lambda turn, keys: _values((t := tables.get(turn, nothing))[1], _found(t[0], keys))
-                    tally = lambda of, w: np.bincount(of, w, len(ids))
-                    counts = value(_WORDS, asked[:words])
-                    logs = np.log10(counts + 0.1)
-                    own = logs - np.log10(common.mass) + value(_CONTEXTS, asked[:words])
-                    sums = np.column_stack([np.zeros(len(ids)), tally(nth[:words], counts > 0), tally(nth[:words], logs),
-                                            tally(nth[:words], own) + tally(nth[words:], value(_PAIRS, asked[words:]))])
-                yield pa.RecordBatch.from_arrays([pa.array(ids, mask=missing), *(pa.array(c) for c in sums.T)],
-                                                 ["doc_id", "n_tokens", "n_known", "logs", "score"])
-
-    tables = model.tables.withColumns({"words": F.lit(0), **{c: F.lit(b"") for c in ("texts", "docs", "missing")}})
+
+        def value(turn, keys):
+            names, values = figures.get(turn, nothing)
+            return _values(values, _found(names, keys))
+
+        out = []
+        for turn, keys, known, words, texts, docs, missing in zip(*(c.to_pylist() for c in asked.columns[1:])):
+            ids, missing = _unpack(docs, np.int64, True), _unpack(missing, bool)
+            if turn == _SUMS:
+                sums = np.frombuffer(known, float).reshape(-1, 4)
+            else:
+                nth = _unpack(texts, np.uint16 if len(ids) <= 1 << 16 else np.uint32)
+                keys = _unpack(keys, np.uint64, True)
+                tally = lambda of, w: np.bincount(of, w, len(ids))
+                counts = value(_WORDS, keys[:words])
+                logs = np.log10(counts + 0.1)
+                own = logs - np.log10(common.mass) + value(_CONTEXTS, keys[:words])
+                sums = np.column_stack([np.zeros(len(ids)), tally(nth[:words], counts > 0), tally(nth[:words], logs),
+                                        tally(nth[:words], own) + tally(nth[words:], value(_PAIRS, keys[words:]))])
+            out.append(pa.table([pa.array(ids, mask=missing), *(pa.array(c) for c in sums.T)], names))
+        return pa.concat_tables(out) if out else pa.table([pa.array([], pa.int64()), *[pa.array([], pa.float64())] * 4], names)
+
+    names = ["doc_id", "n_tokens", "n_known", "logs", "score"]
     asked = text_rows(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(ask, schema)
-    sums = (tables.unionByName(asked).repartition("bucket").sortWithinPartitions("bucket", "turn")
-            .mapInArrow(answer, "doc_id long, n_tokens double, n_known double, logs double, score double")
-            .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "logs", "score"))))
+    sums = (asked.groupBy("bucket").cogroup(model.tables.groupBy("bucket"))
+            .applyInArrow(answer, "doc_id long, n_tokens double, n_known double, logs double, score double")
+            .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in names[1:])))
     return sums.select(
         "doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), F.col("n_known").cast("long").alias("n_known"),
         F.lit(common.total).cast("long").alias("train_tokens"),
