@@ -21,6 +21,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ HASHED = np.uint64(1 << 63)
 END = HASHED | np.uint64(1)
 _COUNTS = "bucket long, before binary, other binary, words binary, counts binary"
 _TABLE = "bucket long, turn int, keys binary, figures binary"
-_WORDS, _CONTEXTS, _PAIRS, _OFTEN_PAIRS, _SUMS, _ASKED = range(6)
+_WORDS, _CONTEXTS, _PAIRS, _OFTEN_PAIRS = range(4)
 _KINDS = {_WORDS: np.int64, _CONTEXTS: np.float32, _PAIRS: np.float32}
 
 
@@ -380,11 +381,13 @@ def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     Tokens are words in lower case (A-Z) and one end per text; ``n_known`` of them occur in the training texts.
     ``base_score`` comes from single words with 0.1 added to each count, ``score`` from the back-off model. A null text
-    counts as empty. Rows that repeat a doc_id are scored as one, and so are all rows without one.
+    counts as empty. Rows that repeat a doc_id are scored as one, and so are all rows without one. Pass a stored table,
+    which a repeated task reads in the same order: partial sums go by a text's position in its batch.
     """
     common = model.common
     shared = docs.sparkSession.sparkContext.broadcast(common)
-    schema = f"{_TABLE}, words int, texts binary, docs binary, missing binary"
+    schema = "bucket long, batch long, keys binary, words int, texts binary, sums binary, docs binary, missing binary"
+    answers = "batch long, texts binary, sums binary, docs binary, missing binary"
 
     def ask(batches):
         """What is known at once about each text, and n-grams to look up: words first, then pairs, with their texts."""
@@ -392,26 +395,25 @@ def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
         logs = np.log10(common.counts + 0.1)
         own = logs - np.log10(common.mass) + np.log10(common.backoff)
 
-        def packed(ids, missing, sums, lookups):
+        def packed(number, ids, missing, sums, lookups):
             ids, missing = np.concatenate(ids), np.concatenate(missing)
-            numbers = lambda at: (_pack(ids[at], True), _pack(missing[at]))
-            out = [(int(ids[0]) % common.buckets, _SUMS, b"", np.concatenate(sums).tobytes(), 0, b"",
-                    *numbers(np.arange(len(ids))))]
+            out = [(number % common.buckets, number, b"", 0, b"", _pack(np.concatenate(sums).ravel()), _pack(ids, True),
+                    _pack(missing))]
             keys, place, rows = (np.concatenate([part[i] for kind in lookups for part in kind]) for i in range(3))
             words = sum(len(part[0]) for part in lookups[0])
             order = np.argsort(keys)
             order = np.append(order[order < words], order[order >= words])
             for b, at in _by_place(place[order], common.buckets):
                 at = order[at]
-                owners = np.flatnonzero(np.bincount(rows[at], minlength=len(ids)))
-                nth = np.searchsorted(owners, rows[at]).astype(np.uint16 if len(owners) <= 1 << 16 else np.uint32)
-                out.append((b, _ASKED, _pack(keys[at], True), b"", int((at < words).sum()), _pack(nth), *numbers(owners)))
+                out.append((b, number, _pack(keys[at], True), int((at < words).sum()), _pack(rows[at].astype(np.uint32)),
+                            b"", b"", b""))
             return _batch(out, schema)
 
+        number = TaskContext.get().partitionId() << 32
+        ids, missing, sums, lookups, rows, size = [], [], [], ([], []), 0, 0
         for batch in batches:
             missing_ids = batch.column(0).is_null().to_numpy(zero_copy_only=False)
             doc_ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
-            ids, missing, sums, lookups, rows, size = [], [], [], ([], []), 0, 0
             for first, words, ends in _texts(batch.column(1)):
                 local = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
                 names = common.named(words)
@@ -428,10 +430,11 @@ def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
                 missing.append(missing_ids[first:first + len(ends)])
                 rows, size = rows + len(ends), size + len(words)
                 if size >= SENT_TOKENS:
-                    yield packed(ids, missing, sums, lookups)
+                    yield packed(number, ids, missing, sums, lookups)
+                    number += 1
                     ids, missing, sums, lookups, rows, size = [], [], [], ([], []), 0, 0
-            if ids:
-                yield packed(ids, missing, sums, lookups)
+        if ids:
+            yield packed(number, ids, missing, sums, lookups)
 
     def answer(asked: pa.Table, tables: pa.Table) -> pa.Table:
         """Looks the n-grams of a bucket up in its tables and sums up for each text."""
@@ -445,26 +448,36 @@ def scored(docs: DataFrame, model: KatzModel) -> DataFrame:
             return _values(values, _found(names, keys))
 
         out = []
-        for turn, keys, known, words, texts, docs, missing in zip(*(c.to_pylist() for c in asked.columns[1:])):
-            ids, missing = _unpack(docs, np.int64, True), _unpack(missing, bool)
-            if turn == _SUMS:
-                sums = np.frombuffer(known, float).reshape(-1, 4)
-            else:
-                nth = _unpack(texts, np.uint16 if len(ids) <= 1 << 16 else np.uint32)
-                keys = _unpack(keys, np.uint64, True)
-                tally = lambda of, w: np.bincount(of, w, len(ids))
+        for number, keys, words, texts, sums, docs, missing in zip(*(c.to_pylist() for c in asked.columns[1:])):
+            if not docs:
+                keys, (owners, nth) = _unpack(keys, np.uint64, True), np.unique(_unpack(texts, np.uint32), return_inverse=True)
+                tally = lambda of, w: np.bincount(of, w, len(owners))
                 counts = value(_WORDS, keys[:words])
                 logs = np.log10(counts + 0.1)
                 own = logs - np.log10(common.mass) + value(_CONTEXTS, keys[:words])
-                sums = np.column_stack([np.zeros(len(ids)), tally(nth[:words], counts > 0), tally(nth[:words], logs),
-                                        tally(nth[:words], own) + tally(nth[words:], value(_PAIRS, keys[words:]))])
-            out.append(pa.table([pa.array(ids, mask=missing), *(pa.array(c) for c in sums.T)], names))
-        return pa.concat_tables(out) if out else pa.table([pa.array([], pa.int64()), *[pa.array([], pa.float64())] * 4], names)
+                found = np.column_stack([
+                    np.zeros(len(owners)), tally(nth[:words], counts > 0), tally(nth[:words], logs),
+                    tally(nth[:words], own) + tally(nth[words:], value(_PAIRS, keys[words:]))])
+                texts, sums = _pack(owners, True), _pack(found.ravel())
+            out.append((number, texts, sums, docs, missing))
+        return pa.Table.from_batches([_batch(out, answers)])
+
+    def add(batches):
+        """Adds up the partial sums of each batch of texts."""
+        for table, edges in whole_groups(batches, "batch"):
+            rows = list(zip(*(c.to_pylist() for c in table.columns[1:])))
+            for a, b in zip(edges[:-1], edges[1:]):
+                ids, missing = next((_unpack(r[2], np.int64, True), _unpack(r[3], bool)) for r in rows[a:b] if r[2])
+                total = np.zeros((len(ids), 4))
+                for texts, sums, docs, _ in rows[a:b]:
+                    total[slice(None) if docs else _unpack(texts, np.uint32, True)] += _unpack(sums, float).reshape(-1, 4)
+                yield pa.RecordBatch.from_arrays([pa.array(ids, mask=missing), *(pa.array(c) for c in total.T)], names)
 
     names = ["doc_id", "n_tokens", "n_known", "logs", "score"]
     asked = text_rows(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(ask, schema)
-    sums = (asked.groupBy("bucket").cogroup(model.tables.groupBy("bucket"))
-            .applyInArrow(answer, "doc_id long, n_tokens double, n_known double, logs double, score double")
+    sums = (asked.groupBy("bucket").cogroup(model.tables.groupBy("bucket")).applyInArrow(answer, answers)
+            .repartition("batch").sortWithinPartitions("batch")
+            .mapInArrow(add, "doc_id long, n_tokens double, n_known double, logs double, score double")
             .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in names[1:])))
     return sums.select(
         "doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), F.col("n_known").cast("long").alias("n_known"),
