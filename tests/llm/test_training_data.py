@@ -95,6 +95,26 @@ def test_edited_copies_join_their_text(spark):
     assert sizes[0] == sizes[1] and sizes[0][-1] >= 297
 
 
+def test_edited_copies_stay_together_in_a_large_group(spark):
+    rng, base = random.Random(12), words(20, 200)
+    texts = [" ".join(base)]
+    for i in range(60):
+        shift = rng.randrange(25)
+        texts.append(" ".join(f"edit{i}x{at}" if at % 25 == shift else w
+                              for at, w in enumerate(base)))
+    others = [" ".join(words(i, 30)) for i in range(1000, 3000)]
+    table = spark.createDataFrame(list(enumerate([*texts, *others])), "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(table).collect()}
+    # One word in 25 differs. A copy may share no bucket with any text that it is like.
+    assert sum(classes[i] == 0 for i in range(61)) >= 57 and all(classes[i] == i for i in range(61, len(classes)))
+
+
+def test_a_repeated_line_does_not_make_texts_alike(spark):
+    line = " ".join(words(30, 12)) + "\n"
+    table = spark.createDataFrame([(i, " ".join(words(i, 150)) + "\n" + line * 80) for i in range(40, 60)], "doc_id long, text string")
+    assert near_dedup.near_duplicate_classes(table).where("class_id != doc_id").isEmpty()
+
+
 def test_shared_passage_stays_once(docs, empty):
     found = stored(substring_dedup.repeated_passages(docs), "test")
     rows = {r.doc_id: r for r in found.collect()}

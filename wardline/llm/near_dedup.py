@@ -1,7 +1,8 @@
 """Near-duplicate documents by improved consistent weighted sampling (ICWS) over TF-IDF shingles.
 
 A text is a weighted set of five-word shingles; two texts are near duplicates if the weighted Jaccard similarity
-of their sets reaches a threshold. ICWS draws samples that agree with exactly that probability. Texts that agree in all
+of their sets reaches a threshold. A text with one word in twenty changed still shares more than 0.6 of its shingles.
+ICWS draws samples that agree with exactly that probability. Texts that agree in all
 samples of a band meet in a bucket, and the exact similarity decides there. A text is compared with all texts of its
 bucket that are not linked to it yet, so classes are those that a check of every pair in every bucket would give,
 while a group of copies takes few comparisons. Large buckets are linked part by part. Then the texts outside
@@ -9,6 +10,8 @@ a bucket's largest class so far meet all its parts.
 
 Document frequencies come from counts in 2**20 hashed places. The expected share of other shingles in a place, with
 three deviations, is taken off, so rare shingles weigh the same and frequent ones as much less as they should.
+Only shingles in a notable share of all texts, such as licence lines, weigh less. Otherwise the text of a large group of
+copies would count for less than the edits in them, and the group would fall apart as it grows.
 """
 
 from __future__ import annotations
@@ -25,14 +28,18 @@ from wardline.llm.streams import stored, text_rows, whole_groups
 from wardline.llm.words import PLAIN_WORDS, mixed, shingles, word_hashes
 from wardline.operators.identity import component_labels
 
-WORDS, SIMILARITY = 5, 0.8
-BANDS, BAND_ROWS = 10, 4
+WORDS, SIMILARITY = 5, 0.6
+SAMPLES, BANDS = 40, 30
+#: The samples of each band. Any two bands have at most one in common, so they find pairs almost independently.
+_BAND_SAMPLES = (np.arange(BANDS)[:, None] + np.array([0, 1, 4, 13])) % SAMPLES
+#: Shingles in fewer texts than this share of all weigh about the same.
+COMMON = 0.01
 PLACES, SEGMENT = 1 << 20, 1 << 12
 #: About so many shingles are compared in one place. Classes do not depend on it.
 CELL = 1 << 18
 #: Up to so many ids (16 MB) go to every task to pick their texts out; more are joined by a shuffle.
 SENT_IDS = 2_000_000
-_SEEDS = mixed(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+_SEEDS = mixed(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _sets(texts: pa.Array, words: int):
@@ -93,7 +100,13 @@ def shingle_weights(docs: DataFrame, words: int = WORDS) -> np.ndarray:
     rows, counts = int(counts[PLACES]), counts[:PLACES].astype(float)
     others = counts.mean()
     frequency = np.maximum(counts - others - 3 * np.sqrt(others), 1)
-    return (np.log((1 + rows) / (1 + np.minimum(frequency, rows))) + 1).astype(np.float32)
+    share = np.minimum(frequency / max(rows, 1), 1)
+    return (np.log((1 + COMMON) / (share + COMMON)) + 1).astype(np.float32)
+
+
+def _tf_idf(found: np.ndarray, times: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weight of each shingle in a text. Repeats add little, so a line that fills a text does not decide alone."""
+    return (1 + np.log(times)) * weights[found & np.uint64(PLACES - 1)]
 
 
 def weighted_samples(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -134,10 +147,9 @@ def _sketched(docs: DataFrame, weights: Broadcast, words: int) -> DataFrame:
             bands, sizes, keep = [], [], []
             for i, (found, times) in enumerate(_sets(batch.column(1), words)):
                 if len(found):
-                    samples = weighted_samples(found, times * weights.value[found & np.uint64(PLACES - 1)])
-                    keys = samples.reshape(BANDS, BAND_ROWS)
+                    samples = weighted_samples(found, _tf_idf(found, times, weights.value))
                     key = mixed(np.arange(BANDS, dtype=np.uint64))
-                    for column in keys.T:
+                    for column in samples[_BAND_SAMPLES].T:
                         key = mixed(key + column)
                     keep.append(i)
                     bands.append(key.view(np.int64))
@@ -195,7 +207,7 @@ def _links(cells: DataFrame, texts: DataFrame, weights: Broadcast, words: int, s
             out = []
             for a, b in zip(edges[:-1], edges[1:]):
                 if b - a > 1:
-                    sets = [(found, times * weights.value[found & np.uint64(PLACES - 1)].astype(float))
+                    sets = [(found, _tf_idf(found, times, weights.value))
                             for found, times in _sets(table.column("text").slice(a, b - a), words)]
                     out += [(nodes[a + i], nodes[a + j])
                             for i, j in joining_pairs(sets, classes[a:b], asks[a:b], similarity)]
@@ -267,6 +279,8 @@ def one_of_each_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
     Documents without a doc_id cannot be named; one row of each of their texts stays.
     """
-    kept = classes.select(F.explode(F.array("class_id", F.lit(None))).alias("_id")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-            .withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text"))
+    docs = docs.withColumn("_text", F.xxhash64("text"))
+    # The join deals rows by doc_id, so that repeats are found without moving the texts again.
+    named = docs.join(classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    unnamed = docs.where("doc_id IS NULL").dropDuplicates(["_text"])
+    return named.dropDuplicates(["doc_id", "_text"]).unionByName(unnamed).select(docs.columns).drop("_text")
