@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from wardline.llm import language, mixing, near_dedup, queries, substring_dedup
 from wardline.llm.streams import stored
 
+#: The classifier aims at 1 for a text's own language and at 0 for the others.
+LEAST_SCORE = 0.5
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without text or without a letter, and fills in the language of those that have no label."""
-    found = language.identified(docs, language.train(docs)).where(F.col("text").rlike(r"\p{L}"))
-    known = F.when(F.col("lang_pred") != language.UNDETERMINED, F.col("lang_pred"))
-    return found.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
+    """Drops documents whose language cannot be told, and labels the others with the language found.
+
+    These are texts without a letter, and those that are no more like one language than like the rest. If no document
+    has a label to learn from, all texts with a letter stay, without a language.
+    """
+    model = language.train(docs)
+    found = language.identified(docs, model).where(F.col("text").rlike(r"\p{L}"))
+    if model:
+        found = found.where(F.col("score") >= LEAST_SCORE).withColumn("lang", F.col("lang_pred"))
+    return found.select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +37,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes documents, some of them twice, so that sources reach their target weights."""
-    return mixing.take_copies(docs, mixing.mixed_documents(docs))
+    """Takes documents, some of them twice, so that each language of each source reaches its target weight."""
+    return mixing.take_copies(docs, mixing.mixed_documents(docs.withColumn("source", F.concat_ws("/", "lang", "source"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

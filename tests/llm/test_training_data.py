@@ -233,6 +233,17 @@ def test_pipeline_keeps_unlabelled_texts_and_labels_them(docs, spark):
     assert len(kept) == 60 and all(r.lang == ("en", "de")[r.doc_id % 2] for r in kept)
 
 
+def test_identified_languages_decide_what_the_pipeline_takes(spark):
+    rows = [(i, " ".join(words(i, 40, ("abcde", "vwxyz")[i % 2])), ("en", "de")[i % 2] if i < 100 else None, "a", 0, 0)
+            for i in range(600)]
+    unclear = [(600, " ".join(words(600, 40, "klmno")), None, "a", 0, 0)]
+    kept = stored(corpus_pipeline.keep_identified_languages(spark, spark.createDataFrame([*rows, *unclear], DOCS), ""), "test")
+    assert kept.count() == 600 and kept.where("doc_id = 600").isEmpty()
+    taken = {r.lang: r["count"] for r in corpus_pipeline.mix_sources(spark, kept, "").groupBy("lang").count().collect()}
+    # German has three times the weight, but no text is taken more than twice.
+    assert abs(taken["de"] - 600) <= 3 and abs(taken["en"] - 300) <= 3
+
+
 def test_mix_comes_near_its_targets(empty, spark):
     rows = [(i, " ".join("w" * (1 + i % 50)), None, ("a", "b", None)[i % 3], 0, 0) for i in range(3000)]
     mix = mixing.mixed_documents(spark.createDataFrame(rows, DOCS)).toPandas()
