@@ -4,6 +4,7 @@ import collections
 import hashlib
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -213,6 +214,20 @@ def test_scores_of_odd_rows(docs, empty, spark):
     assert katz.scored(docs, katz.trained(empty)).where("n_known > 0").count() == 0
 
 
+def test_pair_figures_take_little_memory():
+    rng, size = np.random.default_rng(3), 1 << 20
+    common = katz.Common(1, 10 * size, size, discounts=np.append(np.arange(1, 6) / 6, 1.0))
+    before, other = (rng.integers(0, size // 4, size).astype(np.uint64) * np.uint64(977) | katz.HASHED for _ in range(2))
+    words, counts = rng.integers(1, 99, size), rng.integers(1, 9, size)
+    at_once = katz.pair_figures(common, before, other, words, counts, at_once=2 * size)
+    tracemalloc.start()
+    in_parts = katz.pair_figures(common, before, other, words, counts, at_once=size // 16)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(np.array_equal(a, b) for a, b in zip(at_once, in_parts))
+    assert peak < 48 * size
+
+
 def test_languages_of_held_out_texts(docs, empty, spark):
     rows = [(i, " ".join(words(i, 40, ("abcde", "vwxyz")[i % 2])), ("en", "de")[i % 2], None, 0, 0) for i in range(80)]
     table = spark.createDataFrame(rows, DOCS)

@@ -34,6 +34,8 @@ DISCOUNTED = 5
 OFTEN = 1 / 200_000
 #: Tokens that a task counts, or sends to be looked up, at once.
 COUNTED_TOKENS, SENT_TOKENS = 1 << 21, 1 << 20
+#: About so many pairs of a bucket get their figures at once, to save memory. The figures do not depend on it.
+WEIGHED_PAIRS = 1 << 18
 #: Bytes of text for each bucket of the tables, and how many buckets there are at most.
 BUCKET_BYTES, MOST_BUCKETS = 16 << 20, 1 << 16
 #: Word hashes have this bit, so that they differ from the positions that stand for frequent words.
@@ -87,8 +89,12 @@ class Common:
     def pair_keys(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
         """One number for two names: small for frequent words, else a hash of 48 bits above those numbers."""
         size = np.uint64(len(self.words))
-        hashed = mixed(mixed(before) + words) >> np.uint64(16) | np.uint64(1 << 48)
-        return np.where((before < size) & (words < size), before * size + words, hashed)
+        keys = mixed(mixed(before) + words)
+        keys >>= np.uint64(16)
+        keys |= np.uint64(1 << 48)
+        both = (before < size) & (words < size)
+        keys[both] = before[both] * size + words[both]
+        return keys
 
     def pair_place(self, keys: np.ndarray, before: np.ndarray) -> np.ndarray:
         """The bucket of the word before; pairs after a frequent word are spread."""
@@ -193,9 +199,13 @@ def _groups(batches, keys_of):
                 for c, kind in (("before", np.uint64), ("other", np.uint64), ("words", np.int64), ("counts", np.int64)))
             keys = keys_of(before, other)
             order = np.argsort(keys)
-            first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-            at = order[first]
-            yield int(names[a]), keys[at], before[at], other[at], words[at], np.add.reduceat(counts[order], first)
+            keys = keys[order]
+            first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            counts = np.add.reduceat(counts[order], first)
+            # The unsummed columns go before the caller works on the sums.
+            keys, order = keys[first], order[first]
+            before, other, words = before[order], other[order], words[order]
+            yield int(names[a]), keys, before, other, words, counts
 
 
 def _word_counts(texts: DataFrame, common: Common) -> DataFrame:
@@ -310,6 +320,36 @@ def _frequent_contexts(pairs: DataFrame, common: Common) -> Common:
     return replace(common, context=context, backoff=backoff)
 
 
+def _weighed(common: Common, before: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What each pair adds, and the rare words before them with their back-off weights."""
+    kept, single = common.kept(counts), common.single(words)
+    rare = before >= HASHED
+    found = np.where(rare, 0, before).astype(np.int64), ~rare
+    context, backoff = _values(common.context, found), _values(common.backoff, found)
+    names, nth = np.unique(before[rare], return_inverse=True)
+    total, weight = context_figures(*(np.bincount(nth, w[rare], len(names)) for w in (counts, kept, single)))
+    context[rare], backoff[rare] = total[nth], weight[nth]
+    return np.log10(kept / context / (backoff * single)), names, weight
+
+
+def pair_figures(common: Common, before: np.ndarray, other: np.ndarray, words: np.ndarray, counts: np.ndarray,
+                 at_once: int = WEIGHED_PAIRS) -> tuple[np.ndarray, ...]:
+    """The key of each pair and what it adds, then the sorted rare words before them with their back-off weights.
+
+    All pairs after a word are weighed together, and about ``at_once`` pairs at a time.
+    """
+    keys, gains, contexts = np.empty_like(before), np.empty(len(before)), []
+    parts = len(before) // at_once + 1
+    for part in range(parts):
+        at = np.flatnonzero(before % np.uint64(parts) == part)
+        keys[at] = common.pair_keys(before[at], other[at])
+        gains[at], *found = _weighed(common, before[at], words[at], counts[at])
+        contexts.append(found)
+    names, weight = map(np.concatenate, zip(*contexts))
+    order = np.argsort(names)
+    return keys, gains, names[order], weight[order]
+
+
 def _figures(pairs: DataFrame, common: Common, least: float) -> DataFrame:
     """Logs of back-off weights of all other words, and what each pair seen adds to its words' own figures.
 
@@ -318,14 +358,7 @@ def _figures(pairs: DataFrame, common: Common, least: float) -> DataFrame:
 
     def derive(batches):
         for bucket, before, other, words, counts in _unpacked(batches):
-            keys, kept, single = common.pair_keys(before, other), common.kept(counts), common.single(words)
-            rare = before >= HASHED
-            found = np.where(rare, 0, before).astype(np.int64), ~rare
-            context, backoff = _values(common.context, found), _values(common.backoff, found)
-            names, nth = np.unique(before[rare], return_inverse=True)
-            total, weight = context_figures(*(np.bincount(nth, w[rare], len(names)) for w in (counts, kept, single)))
-            context[rare], backoff[rare] = total[nth], weight[nth]
-            gains = np.log10(kept / context / (backoff * single))
+            keys, gains, names, weight = pair_figures(common, before, other, words, counts)
             often = counts >= least
             yield _batch([(bucket, turn, _pack(k, True), _pack(v)) for turn, k, v in (
                 (_CONTEXTS, names, np.log10(weight).astype(np.float32)), (_PAIRS, keys, gains.astype(np.float32)),
