@@ -214,6 +214,14 @@ def test_scores_of_odd_rows(docs, empty, spark):
     assert katz.scored(docs, katz.trained(empty)).where("n_known > 0").count() == 0
 
 
+def test_a_filter_on_the_language_found_does_not_predict_twice(spark):
+    docs = spark.createDataFrame([(i, f"{word} {i}", lang) for i, (word, lang) in enumerate(
+        [("the house", "en"), ("das Haus", "de")] * 9)], "doc_id long, text string, lang string").localCheckpoint()
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and kept.count() == 18
+
+
 def test_pair_figures_take_little_memory():
     rng, size = np.random.default_rng(3), 1 << 20
     common = katz.Common(1, 10 * size, size, discounts=np.append(np.arange(1, 6) / 6, 1.0))

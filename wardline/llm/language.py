@@ -126,6 +126,7 @@ def identified(docs: DataFrame, model: KernelClassifier | None) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(values)], ["lang", "score"])
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return (docs.withColumn("_guess", predict("text"))
+    # Spark would predict once more for a later filter on the result, in further Python workers, if it were free to repeat this.
+    return (docs.withColumn("_guess", predict.asNondeterministic()("text"))
             .withColumn("lang_pred", F.when(letters, F.col("_guess.lang")).otherwise(UNDETERMINED))
             .withColumn("score", F.when(letters, F.col("_guess.score")).otherwise(0.0)).drop("_guess"))
