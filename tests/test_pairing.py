@@ -59,3 +59,19 @@ def test_each_charge_comes_out_once(spark, scratch, monkeypatch):
     last = matcher.finished().where(F.col("transaction_id") == "T6").collect()
     assert [(r.matched, r.encounter_date) for r in last] == [(False, None)] and matcher.finished().count() == 7
 
+
+
+def test_each_charge_meets_one_row_of_its_encounter(spark, scratch, monkeypatch):
+    matcher = ChargeMatcher(Warehouse(spark, scratch), before=10, after=5)
+    plans, write = [], SnapshotTable.write
+
+    def noted(table, df, version, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(table, df, version, *args)
+
+    monkeypatch.setattr(SnapshotTable, "write", noted)
+    rows = [charge("T1", "E1", 10), charge("T1", "E1", 10), visit("E1", 2, "b"), visit("E1", 3, "a"), visit("E1", 30, "c")]
+    matcher._match(spark.createDataFrame(rows, BATCH), 0)
+    # Charges are neither multiplied by the join nor gathered again after it.
+    assert all("Aggregate" not in plan.split("Join LeftOuter")[0] for plan in plans[1:])
+    assert [(r.matched, r.encounter_date, r.encounter_type) for r in matcher.finished().collect()] == [(True, day(2).date(), "b")] * 2

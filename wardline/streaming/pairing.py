@@ -65,16 +65,15 @@ class ChargeMatcher:
         newest = [df.agg(F.max(c).alias("t")) for df, c in (
             (upto(known), "src_inserted_date"), (upto(done).unionByName(charges, allowMissingColumns=True), "src_insert_date"))]
         behind = newest[0].unionByName(newest[1]).agg(F.when(F.count("t") == 2, F.min("t")).alias("_behind"))
-        visits = upto(known).withColumnRenamed("encounter_id", "_id")
-        fits = (F.col("linked") & (F.col("encounter_id") == F.col("_id"))
-                & (F.col("src_inserted_date") >= F.col("src_insert_date") - _days(self.before))
-                & (F.col("src_inserted_date") <= F.col("src_insert_date") + _days(self.after)))
-        # Repeated rows fare alike: they are counted, matched once and written out again.
-        found = (charges.groupBy(*waiting.schema.fieldNames()).agg(F.count("*").cast("int").alias("_copies"))
-                 .join(visits, fits, "left").groupBy(*waiting.schema.fieldNames(), "_copies")
-                 .agg(F.min(F.when(F.col("_id").isNotNull(), F.struct("encounter_date", "encounter_type"))).alias("_visit"))
-                 .crossJoin(F.broadcast(behind))  # one row
-                 .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))))
+        # An encounter has few distinct rows, so they travel as one, and each charge meets one row at most.
+        visits = upto(known).groupBy(F.col("encounter_id").alias("_id")).agg(
+            F.collect_set(F.struct("src_inserted_date", "encounter_date", "encounter_type")).alias("_visits"))
+        fits = lambda visit: ((visit["src_inserted_date"] >= F.col("src_insert_date") - _days(self.before))
+                              & (visit["src_inserted_date"] <= F.col("src_insert_date") + _days(self.after)))
+        shown = lambda visit: F.struct(visit["encounter_date"].alias("encounter_date"), visit["encounter_type"].alias("encounter_type"))
+        found = (charges.join(visits, F.col("linked") & (F.col("encounter_id") == F.col("_id")), "left")
+                 .withColumn("_visit", F.array_min(F.transform(F.filter("_visits", fits), shown)))
+                 .crossJoin(F.broadcast(behind)))  # one row
         late = F.col("src_insert_date") + _days(self.after + self.patience) < F.col("_behind")
         over = F.col("_visit").isNotNull() | F.coalesce(late, F.lit(False))
         # ``done`` counts towards how far the feeds are, and this version of it holds none but this batch's charges.
