@@ -127,6 +127,26 @@ def test_shared_passage_stays_once(docs, empty):
     assert substring_dedup.repeated_passages(empty).count() == 0
 
 
+def test_digests_without_a_repeat_are_left_out_before_the_join(spark):
+    texts = [" ".join(words(i, 300)) for i in range(40, 60)]
+    table = spark.createDataFrame(list(enumerate([*texts, texts[3], texts[7]])), "doc_id long, text string")
+    every = substring_dedup.digests(table).collect()
+    times = collections.Counter(r.digest for r in every)
+    shared = spark.createDataFrame([(d,) for d, n in times.items() if n > 1], "digest long")
+    marks = spark.sparkContext.broadcast(substring_dedup.marked_places(shared))
+    kept = substring_dedup.digests(table, marks=marks).collect()
+    repeats = {r for r in every if times[r.digest] > 1}
+    assert {r.doc_id for r in repeats} == {3, 7, 20, 21} and repeats <= set(kept) and len(kept) <= len(repeats) + 2
+
+
+@pytest.mark.parametrize("sent", [0, 10])
+def test_passages_are_cut_alike_whether_sent_or_joined(docs, monkeypatch, sent):
+    monkeypatch.setattr(substring_dedup, "SENT_PASSAGES", sent)
+    found = stored(substring_dedup.repeated_passages(docs), "test")
+    left = {r.doc_id: r.text for r in substring_dedup.without_passages(docs, found).collect()}
+    assert 2 not in left and left[5].startswith(" ".join(words(6, 40))) and left[6] is None
+
+
 def test_known_chunks_in_a_new_order_are_no_passage(spark):
     data = " ".join(words(12, 400)).encode()
     edges = [0, *substring_dedup.cuts(np.frombuffer(data, np.uint8)).tolist(), len(data)]

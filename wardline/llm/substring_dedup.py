@@ -12,6 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +20,10 @@ from wardline.llm.streams import stored, text_rows
 from wardline.llm.words import slices, text_buffer
 
 LEAST_BYTES = 150
-#: Up to so many digests (about 50 MB) go to every executor to pick repeats out; more are joined by a shuffle.
-SENT_DIGESTS = 500_000
+#: Up to so many passages (about 50 MB) go to every executor to be cut out there; more are joined by a shuffle.
+SENT_PASSAGES = 500_000
+#: Bits of the map that tells most digests without a repeat apart (16 MB), and those that Spark's bitmaps hold.
+PLACES, SEGMENT = 1 << 27, 1 << 15
 #: A random 16-bit number for every byte.
 _GEAR = np.random.default_rng(16).integers(0, 1 << 16, 256, np.uint16)
 _WHITE = np.zeros(256, bool)
@@ -66,8 +69,22 @@ def stretches(bounds: np.ndarray, least_bytes: int) -> tuple[np.ndarray, np.ndar
     return bounds[np.concatenate([first, before])], bounds[np.concatenate([after[first], last])]
 
 
-def digests(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
-    """(digest, doc_id, start, size) of the ``stretches`` of every text, in bytes of UTF-8."""
+def marked_places(found: DataFrame) -> np.ndarray:
+    """A map of ``PLACES`` bits, with a bit set for each ``digest``."""
+    place = F.col("digest").bitwiseAND(PLACES - 1)
+    segments = (found.select(F.floor(place / SEGMENT).alias("segment"), (place % SEGMENT).alias("bit")).repartition("segment")
+                .groupBy("segment").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    marks = np.zeros((PLACES // SEGMENT, SEGMENT // 8), np.uint8)
+    for row in segments:
+        marks[row.segment] = np.frombuffer(row.bits, np.uint8)
+    return marks.ravel()
+
+
+def digests(docs: DataFrame, least_bytes: int = LEAST_BYTES, marks: Broadcast | None = None) -> DataFrame:
+    """(digest, doc_id, start, size) of the ``stretches`` of every text, in bytes of UTF-8.
+
+    With ``marks`` (see ``marked_places``), only digests whose bit is set: all that were marked, and a few others.
+    """
 
     def run(batches):
         from xxhash import xxh3_64_intdigest
@@ -85,9 +102,13 @@ def digests(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
                 row = np.repeat(rows, [len(starts) for starts, _ in found])
                 starts, ends = (np.concatenate(c) for c in zip(*found))
                 view = memoryview(part)
-                hashes = [xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+                hashes = np.array([xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], np.uint64)
+                if marks:
+                    places = (hashes & np.uint64(PLACES - 1)).astype(np.int64)
+                    kept = np.flatnonzero(marks.value[places >> 3] >> (places & 7).astype(np.uint8) & 1)
+                    hashes, row, starts, ends = hashes[kept], row[kept], starts[kept], ends[kept]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(ids[first + row]),
+                    [pa.array(hashes.view(np.int64)), pa.array(ids[first + row]),
                      pa.array((starts - edges[row]).astype(np.int32)), pa.array((ends - starts).astype(np.int32))],
                     ["digest", "doc_id", "start", "size"])
 
@@ -103,12 +124,12 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
     ``first_doc_id`` is the smallest that holds such a part. Repeats within one document are left alone, as
     are rows without a doc_id. Rows that repeat a doc_id count as one document.
     """
-    found = digests(docs, least_bytes)
-    shared = stored(found.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
+    shared = stored(digests(docs, least_bytes).groupBy("digest")
+                    .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
                     .where("first_doc_id < _last").drop("_last"), "digests")
-    if shared.count() <= SENT_DIGESTS:
-        shared = F.broadcast(shared)
-    repeats = (found.join(shared, "digest").where("doc_id > first_doc_id")
+    # Few digests have a repeat, so the others are left out before the rows are dealt to the join.
+    marks = docs.sparkSession.sparkContext.broadcast(marked_places(shared))
+    repeats = (digests(docs, least_bytes, marks).join(shared, "digest").where("doc_id > first_doc_id")
                .select("doc_id", "start", (F.col("start") + F.col("size")).alias("_end"), "first_doc_id").distinct())
     order = Window.partitionBy("doc_id").orderBy("start", "_end")
     reached = F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -123,9 +144,12 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """Cuts the passages of ``repeated_passages`` out of their documents' ``text``.
 
     All columns and rows stay, except documents that have no letter or digit left. Other texts do not change.
+    ``passages`` is read twice, so pass a stored table.
     """
     spans = passages.groupBy(F.col("doc_id").alias("_id")).agg(
         F.sort_array(F.collect_list(F.struct("start", "size"))).alias("_spans"))
+    if passages.count() <= SENT_PASSAGES:
+        spans = F.broadcast(spans)
 
     @F.pandas_udf("string")
     def rest(texts: pd.Series, spans: pd.Series) -> pd.Series:
